@@ -1,0 +1,15 @@
+"""File names of a scan. Zero-byte files yield no rows, so only a listing shows them."""
+
+from pyspark.sql import DataFrame
+
+from tinetrack.sources.records import from_records
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in the index that Spark has built for ``scan``."""
+    return from_records(scan.sparkSession, ((uri,) for uri in scan.inputFiles()), {"uri": "string"})
+
+
+def decoded(uri_part: str) -> str:
+    """SQL that undoes the percent-encoding of part of a file's URI."""
+    return f"url_decode(replace({uri_part}, '+', '%2B'))"
