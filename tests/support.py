@@ -1,9 +1,10 @@
 """Helpers shared by the tests: small tables, and comparison with DuckDB."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -72,6 +73,13 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     return _sorted(map(tuple, (rows.select(*names) if names else rows).collect()))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would start with."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,6 +1,8 @@
 """Folder lookups through Hadoop's file systems, so that any path Spark can read will do."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -24,13 +26,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def depth(spark: SparkSession, folder: str) -> int:
-    """Count the segments of the folder's absolute path."""
-    file_system, location = hadoop_path(spark, folder)
-    return file_system.makeQualified(location).depth()
-
-
 def file_size(spark: SparkSession, path: str) -> int:
     """Return the length of a file in bytes."""
     file_system, location = hadoop_path(spark, path)
     return file_system.getFileStatus(location).getLen()
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """Spell a path the way the column ``_metadata.file_path`` does."""
+    file_system, location = hadoop_path(spark, path)
+    _, absolute = hadoop_path(spark, file_system.makeQualified(location).toString())
+    return absolute.toUri().toString()
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """Count the files in the index that Spark has built for reading ``rows``."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The paths in that index. Zero-byte files yield no rows, so only the index shows them."""
+    # DataFrame.inputFiles would fetch them from the JVM one at a time.
+    uris = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles())
+    return [unquote(uri) for uri in uris.mkString("\n").split("\n") if uri]

@@ -1,27 +1,31 @@
-"""Spark ML vectors built and taken apart without leaving the JVM."""
+"""Sparse Spark ML vectors, built from and taken apart into ordinary columns."""
 
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-_SPARSE = 0
 
 
 def sparse_vector(width: int, indices: Column, values: Column) -> Column:
     """A sparse vector from arrays of ascending indices and of their values.
 
-    SQL has no constructor for vectors, but the JSON reader makes one from its fields. The ML
-    encoders are no alternative for a large fleet: they put a name per slot into the schema.
+    SQL cannot cast a struct to a vector, but in Arrow the two are the same, so handing the
+    batches back unchanged does it. Spark ML's encoders are no alternative for a large fleet:
+    they put a name for every slot into the schema.
     """
-    fields = F.struct(
-        F.lit(_SPARSE).alias("type"),
-        F.lit(width).alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
+
+    @F.arrow_udf(VectorUDT())
+    def as_vectors(structs: pa.Array) -> pa.Array:
+        return structs
+
+    return as_vectors(
+        F.struct(
+            F.lit(0).cast("tinyint").alias("type"),
+            F.lit(width).alias("size"),
+            indices.alias("indices"),
+            values.alias("values"),
+        )
     )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
 
 
 def sparse_parts(vector: str) -> Column:

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tinetrack.parallel import parallelism
+
 # Series up to this many rows are never cut: finding the cuts would cost more than it saves.
 MIN_SLICE_ROWS_SETTING = "spark.tinetrack.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -41,10 +43,9 @@ _SAMPLES_PER_SLICE = 32
 _SLICE = "_slice"
 _HOME = "_home_slice"
 
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+# Options with which timestamps survive the way through JSON to the microsecond.
+_EXACT_JSON = """map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX',
+                     'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
 
 @dataclass(frozen=True)
@@ -210,10 +211,7 @@ class OrderedRows:
 def _slice_budget(spark: SparkSession) -> tuple[int, int]:
     """Return the least number of rows in a slice and the greatest number of slices."""
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    return min_rows, min(MAX_SLICES, _SLICES_PER_PARTITION * partitions)
+    return min_rows, min(MAX_SLICES, _SLICES_PER_PARTITION * parallelism(spark))
 
 
 def _find_long_series(rows: DataFrame, key: str | None) -> _LongSeries | None:
@@ -248,46 +246,47 @@ def _assign_slices(
     if long_series is None and ordering.key:
         return rows.withColumn(_SLICE, F.lit(0))
 
+    columns = rows.columns
+    if long_series is None:
+        rows, marks = rows.withColumn("_position", ordering.position()), []
+    else:
+        positions = rows.where(long_series.predicate).select(ordering.position().alias("_position"))
+        marks = _sample_marks(positions, long_series.slice_rows, max(reach, 1))
+        rows = rows.withColumn("_position", F.when(long_series.predicate, ordering.position()))
+
     # Each cut has three marks: where the overlap begins, the cut itself and where it ends.
-    rows = rows.withColumn("_marks", _marks_passed(rows, ordering, long_series, max(reach, 1)))
-    home = "int((_marks + 1) div 3)"
+    rows = _count_marks_passed(rows, marks)
+    home = "int((_passed + 1) div 3)"
     if reach:
-        slices = "explode(sequence(int(_marks div 3), int((_marks + 2) div 3)))"
-        rows = rows.selectExpr("*", f"{home} AS {_HOME}", f"{slices} AS {_SLICE}")
+        slices = "explode(sequence(int(_passed div 3), int((_passed + 2) div 3)))"
+        rows = rows.selectExpr(*columns, f"{home} AS {_HOME}", f"{slices} AS {_SLICE}")
     else:
-        rows = rows.selectExpr("*", f"{home} AS {_SLICE}")
+        rows = rows.selectExpr(*columns, f"{home} AS {_SLICE}")
     # Input that is already partitioned by key would satisfy the window and stay in one task.
-    return rows.drop("_marks").repartition(*ordering.keys, _SLICE)
-
-
-def _marks_passed(
-    rows: DataFrame, ordering: Ordering, long_series: _LongSeries | None, margin: int
-) -> Column:
-    """The number of marks at or before a row of a long series, by binary search; else 0."""
-    position = ordering.position()
-    positions = rows.select(position.alias("position"))
-    count, marks_json, is_long = 0, "[]", F.lit(True)
-    if long_series:
-        is_long = long_series.predicate
-        positions = rows.where(is_long).select(position.alias("position"))
-        count, marks_json = _sample_marks(positions, long_series.slice_rows, margin)
-    # As JSON the marks reach the plan in one call, and are folded into one array constant.
-    marks = F.from_json(F.lit(marks_json), ArrayType(positions.schema[0].dataType), _EXACT_JSON)
-    steps = F.lit([1 << power for power in range(max(count.bit_length(), 1))][::-1])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(marks, passed + step) <= position, passed + step).otherwise(
-            passed
-        )
-
-    return F.when(is_long, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+    return rows.repartition(*ordering.keys, _SLICE)
 
 
-def _sample_marks(positions: DataFrame, slice_rows: int, margin: int) -> tuple[int, str]:
+def _sample_marks(positions: DataFrame, slice_rows: int, margin: int) -> list[str]:
     """Pick a cut about every ``slice_rows`` rows, with a mark ``margin`` samples to each side."""
     spacing = max(2 * margin + 1, min(_SAMPLES_PER_SLICE * margin, slice_rows))
-    is_mark = f"i >= {spacing - margin} AND (i + {margin}) % {spacing} IN (0, {margin}, {2 * margin})"
-    marks = positions.sample(min(1.0, spacing / slice_rows), seed=0).agg(
-        F.expr(f"filter(sort_array(collect_list(position)), (p, i) -> {is_mark})").alias("marks")
-    )
-    return tuple(marks.select(F.size("marks"), F.to_json("marks", _EXACT_JSON)).first())
+    is_mark = f"i >= {spacing - margin} AND i % {spacing} IN ({spacing - margin}, 0, {margin})"
+    marks = f"filter(sort_array(collect_list(_position)), (p, i) -> {is_mark})"
+    sample = positions.sample(min(1.0, spacing / slice_rows), seed=0)
+    return sample.selectExpr(f"transform({marks}, p -> to_json(p, {_EXACT_JSON}))").first()[0]
+
+
+def _count_marks_passed(rows: DataFrame, marks: list[str]) -> DataFrame:
+    """Add ``_passed``, the number of marks at or before ``_position``; 0 where that is null.
+
+    This is a binary search unrolled into one projection per level, so that it is compiled. The
+    marks that a level can probe reach the plan as JSON and are folded into an array constant.
+    """
+    array_type = ArrayType(rows.schema["_position"].dataType).simpleString()
+    rows = rows.withColumn("_passed", F.lit(0))
+    for level in reversed(range(max(len(marks).bit_length(), 1))):
+        step = 1 << level
+        as_json = F.lit(f"[{','.join(marks[step - 1 :: 2 * step])}]")
+        probes = F.call_function("from_json", as_json, F.lit(array_type), F.expr(_EXACT_JSON))
+        is_past = F.get(probes, "_passed") <= F.col("_position")
+        rows = rows.withColumn("_passed", F.expr("2 * _passed") + F.when(is_past, 1).otherwise(0))
+    return rows

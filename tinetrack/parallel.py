@@ -4,7 +4,6 @@ import contextvars
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +33,14 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(files) <= cores // 2:
+    if rows.isStreaming or not 0 < folders.count_input_files(rows) <= cores // 2:
         return rows
-    splits = sum(1 + folders.file_size(spark, unquote(f)) // _SMALLEST_SPLIT_BYTES for f in files)
+    sizes = [folders.file_size(spark, path) for path in folders.input_files(rows)]
+    splits = sum(1 + size // _SMALLEST_SPLIT_BYTES for size in sizes)
     return rows.repartition(cores, unique_column) if splits <= cores // 2 else rows
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that this session is set up to divide a large step into."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

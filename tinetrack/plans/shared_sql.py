@@ -120,12 +120,15 @@ valid AS (
     WHERE NOT malformed AND {" AND ".join(f"{name} IS NOT NULL" for name in STORED_READING)}
 )"""
 
+# DuckDB answers isnan() from Parquet statistics, which leave NaN out; the text tells the truth.
+_NAN_AS_NULL = "if({0}::VARCHAR IN ('nan', '-nan'), NULL, {0}) AS {0}"
+
 # ``store`` has the typed store in the analysis layout.
 CONVERTED_STORE = f"""
 store AS (
     SELECT reading_id AS row_id, ffid AS vehicle_id, loaded::INTEGER AS loaded,
         onduty::INTEGER AS on_duty, floor(epoch_us(read_at) * 0.001)::BIGINT AS ts_ms, read_at,
-        {", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in MEASUREMENTS)}
+        {", ".join(_NAN_AS_NULL.format(name) for name in MEASUREMENTS)}
     FROM stored_readings
 )"""
 

@@ -56,7 +56,6 @@ def _number_lines(located: DataFrame) -> DataFrame:
         "part_no", F.expr("try_cast(regexp_extract(part, '^part-([0-9]+)') AS BIGINT)")
     )
     series = OrderedRows.of(blocks, Ordering(None, ("part_no", "part", "block")))
-    offsets = series.with_running(lines_so_far=Running.sum(F.col("lines"))).result()
-    return located.join(offsets, ["part", "block"]).selectExpr(
-        "lines_so_far - (last_line - line) AS row_id", *READING
-    )
+    counted = series.with_running(lines_so_far=Running.sum(F.col("lines"))).result()
+    shifts = stage(counted.selectExpr("part", "block", "lines_so_far - last_line AS shift"), "blocks")
+    return located.join(shifts, ["part", "block"]).selectExpr("line + shift AS row_id", *READING)

@@ -6,10 +6,18 @@ this is how two uploads can share a name. Any other file gets a hash of its name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tinetrack.sources.listing import decoded, scanned_files
+from tinetrack import folders
+from tinetrack.parallel import parallelism
+from tinetrack.sources.records import from_records
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ID_PREFIX = "^(-?[0-9]{1,19})__"
+_NAME = "substring_index(path, '/', -1)"
+
+# Spark gives a task 32 files at most, which for typical uploads is a few milliseconds of work.
+_FILES_PER_TASK = 512
+
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,31 +31,42 @@ def read_empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return _without_content(_scan(spark, folder))
 
 
-def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the uploads that arrive in the folder and have any content."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+def watch_uploads(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the uploads that arrive in the folder and have any content.
+
+    Spark looks up each file of a batch in a task of its own. Unless the session sets a limit on
+    such tasks, this sets one.
+    """
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(_LISTING_TASKS_SETTING, parallelism(spark))
+    # By default Spark skips files whose modification time is a week behind the newest.
+    reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark skips files whose modification time is a week behind the newest.
-    return _with_content(reader.option("maxFileAge", "36500d").load(folder))
+    return _with_content(reader.schema(_FILE_SCHEMA).load(folder).coalesce(parallelism(spark)))
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
+    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
+    tasks = folders.count_input_files(files) // _FILES_PER_TASK
+    return files.coalesce(max(tasks, parallelism(spark)))
 
 
 def _with_content(files: DataFrame) -> DataFrame:
     since_epoch = "unix_micros(modificationTime)"
     return files.selectExpr(
-        *_identity("substring_index(path, '/', -1)"),
+        *_identity(_NAME),
         f"timestampadd(MICROSECOND, {since_epoch}, TIMESTAMP_NTZ '1970-01-01') AS received_at",
         "make_valid_utf8(string(content)) AS csv_text",
     )
 
 
 def _without_content(files: DataFrame) -> DataFrame:
-    listed = scanned_files(files).selectExpr(decoded("substring_index(uri, '/', -1)") + " AS name")
-    read = files.selectExpr("substring_index(path, '/', -1) AS name")
+    names = (path.rpartition("/")[2] for path in folders.input_files(files))
+    listed = from_records(files.sparkSession, zip(names), {"name": "string"})
+    read = files.selectExpr(f"{_NAME} AS name")
     return listed.join(read, "name", "left_anti").selectExpr(
         *_identity("name"), "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "'' AS csv_text"
     )

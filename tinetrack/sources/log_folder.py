@@ -6,11 +6,13 @@ Logs are scanned as lines and then typed by the declared schema of a reading
 may be usable, like overlong ones, which are not.
 """
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tinetrack import folders
 from tinetrack.schema import ddl
-from tinetrack.sources.listing import decoded, scanned_files
+from tinetrack.sources.records import from_records
 from tinetrack.sources.tables import TABLES
 
 
@@ -19,7 +21,7 @@ class LogFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._scan = spark.read.schema("raw_line string").text(path, recursiveFileLookup=True)
-        self._depth = folders.depth(spark, path)
+        self._uri = folders.uri_of(spark, path).rstrip("/") + "/"
 
     def lines(self) -> DataFrame:
         """``line_id``, ``file_name`` and ``raw_line``. Large files are read by many tasks.
@@ -28,25 +30,23 @@ class LogFolder:
         stage the result before reading it more than once.
         """
         located = self._scan.selectExpr(
-            f"{self._below_folder('_metadata.file_path')} AS path",
+            f"substr(_metadata.file_path, {len(self._uri) + 1}) AS segment",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS line",
             "raw_line",
         )
-        segment = "substr(path, length(substring_index(path, '/', 1)) + 2) AS segment"
+        name = "substring_index(segment, '/', 1)"
+        decoded = f"if(contains(segment, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
         return located.selectExpr(
-            f"struct({segment}, block, line) AS line_id", _log_name("path"), "raw_line"
+            "struct(segment, block, line) AS line_id", f"{decoded} AS file_name", "raw_line"
         )
 
     def files(self) -> DataFrame:
         """The ``file_name`` of every log, empty ones included."""
-        names = scanned_files(self._scan).selectExpr(_log_name(self._below_folder("uri")))
-        return names.distinct()
-
-    def _below_folder(self, uri: str) -> str:
-        # "file:/logs/a" has one slash before its first segment and "hdfs://host/logs/a" three.
-        slashes = f"{self._depth} + if(contains({uri}, '://'), 3, 1)"
-        return f"substr({uri}, length(substring_index({uri}, '/', {slashes})) + 2)"
+        folder = unquote(urlsplit(self._uri).netloc + urlsplit(self._uri).path)
+        below = (path.partition(folder)[2] for path in folders.input_files(self._scan))
+        names = {path.partition("/")[0] for path in below}
+        return from_records(self._scan.sparkSession, zip(names), {"file_name": "string"})
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -55,8 +55,3 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
         return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
     return reader.parquet(path)
-
-
-def _log_name(path_below_folder: str) -> str:
-    first_segment = f"substring_index({path_below_folder}, '/', 1)"
-    return f"{decoded(first_segment)} AS file_name"

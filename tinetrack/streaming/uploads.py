@@ -123,24 +123,25 @@ class HourlyActivity(StreamJob):
         concurrently(spark, self._hours.prepare, self._seen.prepare)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = stage(uploads.valid_readings(batch).select(*FIELDS).distinct(), "arrived")
-        earlier = self._seen.read(self._seen.partitions_of(arrived))
+        arrived = stage(uploads.valid_readings(batch).select(*FIELDS), "arrived")
+        key, hour = ["ffid", "hour_start"], hour_start("read_at").alias("hour_start")
+        touched = arrived.select("ffid", hour)
+        both_ends = "explode(array(hour_start, hour_start + INTERVAL '3599.999999' SECOND))"
+        earlier = self._seen.read_around(touched.selectExpr(f"{both_ends} AS read_at"))
         new = stage(unseen(arrived, earlier, FIELDS), "new")
 
-        key = ["ffid", "hour_start"]
-        hour = hour_start("read_at").alias("hour_start")
-        touched = arrived.select("ffid", hour).distinct()
-        in_touched = earlier.unionByName(new).select("*", hour).join(touched, key, "left_semi")
-        counts = in_touched.groupBy(*key).agg(
+        hours = earlier.unionByName(new).groupBy("ffid", hour)
+        counts = hours.agg(
             F.count("*").alias("readings"),
             F.count_if("onduty").alias("on_duty_readings"),
             F.count_if("loaded").alias("loaded_readings"),
             F.avg(capped("speed")).alias("mean_speed"),
         )
+        revised = counts.join(touched.distinct(), key, "left_semi")
         concurrently(
             self.spark,
             lambda: self._seen.append(new),
-            lambda: self._hours.upsert(stage(counts, "hours"), key),
+            lambda: self._hours.upsert(stage(revised, "hours"), key),
         )
 
     def read(self) -> DataFrame:
