@@ -17,11 +17,11 @@ _ARROW_TYPES = {
 
 LOG_NAMES = ["a.csv", "A.csv", "b c+d%41.csv", "ü[1]*.csv", "_x:y.csv", ".z.csv", "old.csv.gz"]
 VEHICLES = [
-    "a", "a ", " a", "A", "007", "nan", "NA ", "ä", "ä", "\U0001f69c", "～", 'say "hi"',
-    "x,y", "x;y", "back\\slash", "it's", "#1", "${x}", "﻿a", "a\rb", "tab\t", "v" * 300,
+    "a", "a ", " a", "A", "007", "nan", "NA ", "ä", "a\u0308", "\U0001f69c", "～", 'say "hi"',
+    "x,y", "x;y", "back\\slash", "it's", "#1", "${x}", "\ufeffa", "a\rb", "tab\t", "v" * 300,
 ]
 _NUMBERS = ["0", "-0.0", "2.5", "2.50", " 25e-1 ", "7.5", "21", "90", "-90.0001", "181", ".5", "5."]
-_JUNK = ["", " ", "NA", "nan", "na", "3d", "1,75", "1e999", "0x1F", "１２", "1 ", "1\t", "\0"]
+_JUNK = ["", " ", "NA", "nan", "na", "3d", "1,75", "1e999", "0x1F", "１２", "1\u2028", "1\t", "\0"]
 _TIMES = [
     "2026-03-08T02:30:00", "2026-03-08 02:30:00.000", "2026-03-08T02:59:59.999999",
     "2025-12-31T23:59:59", "0001-01-01T00:00:00", "9999-12-31T23:59:59", "1969-12-31T23:59:59.9995",
@@ -154,11 +154,11 @@ def _upload(rng):
         line = ",".join(fields[: _mostly(rng, [8], range(11), 0.1)])
         return _mostly(rng, [line], ["", "  ", "\t", '"' + line, line + '"', line + "\r", HEADER])
 
-    odd_headers = [HEADER.lower(), HEADER + ",", " " + HEADER, HEADER + "\r", "﻿" + HEADER, ""]
+    odd_headers = [HEADER.lower(), HEADER + ",", " " + HEADER, HEADER + "\r", "\ufeff" + HEADER, ""]
     header = _mostly(rng, [",".join(map(quoted, HEADER.split(",")))], odd_headers, 0.15)
     ending = rng.choice(["\n", "\r\n"])
     lines = [header, *(row() for _ in range(rng.choice([0, 1, 15, 30, 40])))]
-    text = rng.choice(["", "", "﻿", " " + ending]) + ending.join(lines) + rng.choice(["", ending])
+    text = rng.choice(["", "", "\ufeff", " " + ending]) + ending.join(lines) + rng.choice(["", ending])
     name = _mostly(rng, ["a.csv", ".csv", "dir/ü:1.csv"], ["a.CSV", "a.csv ", "a.csv\n", ""], 0.15)
     received = _START + timedelta(days=rng.randrange(15), hours=23)
-    return name, received, _mostly(rng, [text], ["", "﻿", "\n"])
+    return name, received, _mostly(rng, [text], ["", "\ufeff", "\n"])

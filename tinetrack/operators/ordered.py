@@ -174,7 +174,8 @@ class OrderedRows:
 
     def _window(self, direction: Callable[[str], Column]) -> WindowSpec:
         order = [direction(name) for name in self.ordering.by]
-        return Window.partitionBy(*self.ordering.keys, _SLICE).orderBy(*order)
+        slices = [_SLICE] if _SLICE in self.rows.columns else []
+        return Window.partitionBy(*self.ordering.keys, *slices).orderBy(*order)
 
     def _without_copies(self) -> DataFrame:
         if _HOME not in self.rows.columns:
@@ -244,7 +245,7 @@ def _assign_slices(
 ) -> DataFrame:
     """Add each row's slice, copying the rows that the neighbouring slice needs too."""
     if long_series is None and ordering.key:
-        return rows.withColumn(_SLICE, F.lit(0))
+        return rows
 
     columns = rows.columns
     if long_series is None:
