@@ -97,6 +97,7 @@ def _log_lines(rng):
 
 def _training_readings(rng):
     readings, label = [], 0
+    odd_times = [None, 0, -1, _START_MS * 1000]
     for step in range(900):
         label = 1 - label if rng.random() < (0.9 if step % 200 < 50 else 0.05) else label
         readings.append(
@@ -105,7 +106,7 @@ def _training_readings(rng):
                 _mostly(rng, [0.1 + 3 * label, 2.0, 6.7], [None, -1.0, 30.0], 0.2),
                 _mostly(rng, [label], [None, 2, -1]),
                 _mostly(rng, [1], [0, 2], 0.2),
-                _mostly(rng, [_START_MS + step // 2 * 600_000], [None, 0, -1, _START_MS * 1000], 0.1),
+                _mostly(rng, [_START_MS + step // 2 * 600_000], odd_times, 0.1),
                 _mostly(rng, [48.0, 48.5], [None, 0.0, -0.0, 999.0], 0.3),
                 _mostly(rng, [11.0], [None, 0.0, -0.0, -181.0], 0.2),
                 _mostly(rng, [0.0, 3.5, 20.0], [None, -2.0, 140.0], 0.2),
@@ -158,7 +159,8 @@ def _upload(rng):
     header = _mostly(rng, [",".join(map(quoted, HEADER.split(",")))], odd_headers, 0.15)
     ending = rng.choice(["\n", "\r\n"])
     lines = [header, *(row() for _ in range(rng.choice([0, 1, 15, 30, 40])))]
-    text = rng.choice(["", "", "\ufeff", " " + ending]) + ending.join(lines) + rng.choice(["", ending])
+    text = rng.choice(["", "", "\ufeff", " " + ending])
+    text += ending.join(lines) + rng.choice(["", ending])
     name = _mostly(rng, ["a.csv", ".csv", "dir/ü:1.csv"], ["a.CSV", "a.csv ", "a.csv\n", ""], 0.15)
     received = _START + timedelta(days=rng.randrange(15), hours=23)
     return name, received, _mostly(rng, [text], ["", "\ufeff", "\n"])

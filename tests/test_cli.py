@@ -24,8 +24,9 @@ def test_from_logs_and_uploads_to_predictions(spark, tmp_path, capsys):
     assert "macro avg" in run("train @clean/forklifts_combined @models --trees 3 --max-depth 2")
     assert "accepted" in run("ingest @landing @store @reports")
     assert "accepted" in run("watch @landing @store @watched")
-    run("score @models @store @predictions")
-    assert column(spark.read.parquet(f"{tmp_path}/predictions"), "prediction", "ffid") == [1, 0]
+    run("score @models @store @scores")
+    predictions = spark.read.parquet(f"{tmp_path}/scores/predictions")
+    assert column(predictions, "prediction", "ffid") == [1, 0]
 
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
     assert "high" in run("ingest-database @landing jdbc:derby:memory:cli --option create=true")

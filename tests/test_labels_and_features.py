@@ -55,7 +55,8 @@ def settle(values):
 
 def every_short_history(spark):
     """All label sequences of length 7, a vehicle each, and one vehicle that flickers for long."""
-    histories = [*map(list, product([0, 1, None], repeat=7)), [0, 1] * 300 + [2] + [1, 0] * 99 + [1]]
+    flickering = [0, 1] * 300 + [2] + [1, 0] * 99 + [1]
+    histories = [*map(list, product([0, 1, None], repeat=7)), flickering]
     vehicles = [str(number) for number, history in enumerate(histories) for _ in history]
     return histories, labelled(spark, sum(histories, []), vehicle_id=vehicles)
 
@@ -77,7 +78,8 @@ def test_short_run_removal_equals_measuring_each_run(spark, min_run):
 
 def test_a_trip_longer_than_many_slices_stays_one_trip(spark, as_if_large):
     readings = labelled(spark, [0, 0] + [1] * 500 + [0, 0], latitude=[None] * 3 + [1.0] * 501)
-    found = tuples(activity.trips(readings), "trip_no", "readings", "start_latitude", "end_latitude")
+    trips = activity.trips(readings)
+    found = tuples(trips, "trip_no", "readings", "start_latitude", "end_latitude")
     assert found == [(1, 500, None, 1.0)]
 
 

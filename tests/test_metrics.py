@@ -12,7 +12,8 @@ from tinetrack.sources.records import from_records
 
 
 def counts_of(spark, pairs):
-    return metrics.outcome_counts(from_records(spark, pairs, {"loaded": "int", "prediction": "int"}))
+    predictions = from_records(spark, pairs, {"loaded": "int", "prediction": "int"})
+    return metrics.outcome_counts(predictions)
 
 
 def test_measures(spark):
@@ -34,7 +35,8 @@ def test_a_class_that_never_occurs_scores_zero_and_has_no_auc(spark):
 def test_auc_equals_the_share_of_pairs_in_the_right_order(spark, both_layouts):
     rng = random.Random(2)
     ones, zeros = ([round(rng.gauss(centre, 1), 1) for _ in range(150)] for centre in (1, 0))
-    records = [("mixed", 1, s) for s in ones] + [("mixed", 0, s) for s in zeros] + [("pure", 1, 0.0)]
+    records = [("mixed", 1, s) for s in ones] + [("mixed", 0, s) for s in zeros]
+    records.append(("pure", 1, 0.0))
     scored = from_records(spark, records, {"curve": "string", "loaded": "int", "score": "double"})
     expected = mean((a > b) + (a == b) / 2 for a, b in product(ones, zeros))
     assert tuples(metrics.roc_auc(scored, "curve")) == [

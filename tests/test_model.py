@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.odd_fleet import VEHICLES, write_odd_fleet
+from tests.odd_fleet import VEHICLES, write_odd_fleet, write_tables
 from tests.support import assert_matches_sql, column, data_dir, table, tuples
 from tinetrack.model import classifier
 from tinetrack.model.history import read_history
@@ -68,7 +68,8 @@ def test_runs_of_the_same_name_are_all_kept(spark, tmp_path):
     second = run_training(lifting_fleet(spark), str(tmp_path), "nightly", replace(TINY, trees=3))
     assert first.run_id != second.run_id
     assert tuples(first.record()) == first_record
-    assert tuples(first.predictions, "row_id", "split") == tuples(second.predictions, "row_id", "split")
+    first_split = column(first.predictions, "split", "row_id")
+    assert column(second.predictions, "split", "row_id") == first_split
     assert latest_model(spark, str(tmp_path), "nightly").stages[-1].getNumTrees == 3
     with pytest.raises(LookupError):
         latest_model(spark, str(tmp_path), "weekly")
@@ -112,7 +113,8 @@ def test_the_longest_cut_of_a_model_is_the_model(spark):
     model = classifier.fit(rows, replace(TINY, trees=12, max_depth=1))
     cut = classifier.scores_by_tree_count(model, rows).where("trees = 12")
     probabilities = [1 / (1 + math.exp(-2 * score)) for score in column(cut, "score", "row_id")]
-    assert probabilities == pytest.approx(column(classifier.score(model, rows), "probability", "row_id"))
+    scored = classifier.score(model, rows)
+    assert probabilities == pytest.approx(column(scored, "probability", "row_id"))
 
 
 def test_training_without_labels_says_so(spark, tmp_path):
@@ -179,13 +181,10 @@ def test_inferred_labels_match_labels_that_were_hidden(spark, tmp_path):
     readings = read_table(spark, data_dir("sf0.01"), "forklift_readings")
     is_hidden = "pmod(xxhash64(row_id), 25) = 0"
     masked = readings.withColumn("loaded", F.expr(f"if({is_hidden}, NULL, loaded)"))
-    write_odd_fleet(tmp_path)
-    masked.toPandas().astype({"loaded": "Int32", "ts_ms": "Int64"}).to_parquet(
-        tmp_path / "forklift_readings.parquet"
-    )
+    folder = write_tables(tmp_path, {"forklift_readings": masked.collect()})
 
-    inferred = models.predict_missing_labels(spark, str(tmp_path))
-    assert_matches_sql(inferred.select("row_id", "reason"), models_sql.DOUBTFUL_LABELS, str(tmp_path))
+    inferred = models.predict_missing_labels(spark, folder)
+    assert_matches_sql(inferred.select("row_id", "reason"), models_sql.DOUBTFUL_LABELS, folder)
     truth = readings.where(is_hidden).select("row_id", "loaded")
     counts = metrics.outcome_counts(inferred.drop("loaded").join(truth, "row_id"))
     assert metrics.with_measures(counts).first().f1_1 >= 0.7

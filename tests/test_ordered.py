@@ -101,7 +101,7 @@ def test_running_totals_are_exact(spark, both_layouts, ordering):
     [
         ("timestamp_ntz", [datetime(2026, 3, 8, 2) + timedelta(microseconds=n) for n in range(60)]),
         ("double", [float("-inf"), *(1 + n * 2**-52 for n in range(58)), float("inf")]),
-        ("string", sorted(f'{mark}"\\{n}' for mark in ("\n", "é", "\U0001f69c") for n in range(20))),
+        ("string", sorted(f'{mark}"\\{n}' for mark in "\né\U0001f69c" for n in range(20))),
     ],
 )
 def test_cuts_keep_every_digit_of_the_sort_key(spark, as_if_large, sql_type, values):
@@ -112,7 +112,10 @@ def test_cuts_keep_every_digit_of_the_sort_key(spark, as_if_large, sql_type, val
 
 def test_a_hot_key_without_times_is_spread_even_if_it_arrives_in_one_partition(spark):
     rows = spark.range(30_000).selectExpr("id", "'hot' AS key", "bigint(NULL) AS time")
-    settings = {MIN_SLICE_ROWS_SETTING: "500", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        MIN_SLICE_ROWS_SETTING: "500",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with configured(spark, settings):
         series = OrderedRows.of(rows.repartition("key"), BY_KEY, 1)
         placed = series.with_columns(place=F.row_number().over(series.window)).rows

@@ -6,7 +6,16 @@ import pytest
 
 from tests.support import data_dir, physical_plan
 from tinetrack.operators.features import training_features
-from tinetrack.plans import activity, evaluation, features, labels, logs, preparation, store, uploads
+from tinetrack.plans import (
+    activity,
+    evaluation,
+    features,
+    labels,
+    logs,
+    preparation,
+    store,
+    uploads,
+)
 from tinetrack.sources.tables import read_table
 
 REPORTS = [
@@ -41,7 +50,11 @@ def test_all_feature_steps_share_one_shuffle(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [preparation.stratified_split, preparation.robust_scale_features, store.preview_stored_readings],
+    [
+        preparation.stratified_split,
+        preparation.robust_scale_features,
+        store.preview_stored_readings,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_readings_are_not_shuffled_at_all(spark, job):

@@ -3,11 +3,22 @@
 import os
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import HEADER, NOON, column, csv_text, data_dir, log_line, table, tuples, upload_row
+from tests.support import (
+    HEADER,
+    NOON,
+    column,
+    csv_text,
+    data_dir,
+    log_line,
+    table,
+    tuples,
+    upload_row,
+)
 from tinetrack.model import classifier
 from tinetrack.model.settings import QUICK
 from tinetrack.operators.features import training_features
@@ -67,7 +78,8 @@ def test_ingest_accounts_for_every_file_once(spark, tmp_path):
     (landing / "2__a.csv").write_text("")
     open_job().catch_up(open_job().source(files_per_batch=1))
 
-    (landing / "3__a.csv").write_text(csv_text(upload_row("a"), upload_row("b", "1999-01-01 00:00:00")))
+    resent_and_ancient = csv_text(upload_row("a"), upload_row("b", "1999-01-01 00:00:00"))
+    (landing / "3__a.csv").write_text(resent_and_ancient)
     os.utime(landing / "3__a.csv", (1e9, 1e9))
     fail_once_then_catch_up(open_job, open_job().source())
 
@@ -90,7 +102,7 @@ def test_older_readings_never_replace_the_latest_state(spark, deliver):
         csv_text(upload_row("a", "2025-01-01T00:00:00", "3"), upload_row("b", speed="4")),
     ]
     files = table(spark, "uploads", csv_text=texts)
-    job = deliver(lambda out: LatestVehicleState(spark, out), files, "upload_id = 1", "upload_id = 2")
+    job = deliver(partial(LatestVehicleState, spark), files, "upload_id = 1", "upload_id = 2")
     assert tuples(job.read(), "ffid", "speed", "upload_id") == [("a", 1, 1), ("b", 4, 2), ("c", 1, 1)]
 
 
@@ -101,7 +113,7 @@ def test_late_readings_revise_their_hour_and_resent_ones_do_not(spark, deliver):
         csv_text(upload_row(speed="1.00"), upload_row(time="2026-01-05T12:30:00", speed="50")),
     ]
     files = table(spark, "uploads", csv_text=texts)
-    job = deliver(lambda out: HourlyActivity(spark, out), files, "upload_id = 1", "upload_id = 2")
+    job = deliver(partial(HourlyActivity, spark), files, "upload_id = 1", "upload_id = 2")
     assert tuples(job.read(), "hour_start", "readings", "mean_speed") == [
         (NOON, 3, 8.0),
         (NOON + timedelta(hours=1), 1, 1.0),
@@ -111,7 +123,7 @@ def test_late_readings_revise_their_hour_and_resent_ones_do_not(spark, deliver):
 def test_the_monitor_counts_each_arrival_once(spark, deliver):
     text = csv_text(upload_row("ü"), "bad")
     files = table(spark, "uploads", csv_text=[text, HEADER, text, ""])
-    job = deliver(lambda out: UploadMonitor(spark, out), files, "upload_id <= 2", "upload_id > 2")
+    job = deliver(partial(UploadMonitor, spark), files, "upload_id <= 2", "upload_id > 2")
     assert tuples(job.read()) == [
         (date(2026, 1, 5), "accepted", 2, 2 * len(text.encode()), 4, 2),
         (date(2026, 1, 5), "bad_header", 1, 0, 0, 0),
@@ -124,7 +136,7 @@ def test_consolidation_takes_back_lines_that_a_late_one_displaces(spark, deliver
     lines = table(spark, "log_lines", raw_line=raw_lines)
     manifest = table(spark, "fleet_manifest", category=["Forklifts"])
     job = deliver(
-        lambda out: ContinuousConsolidation(spark, manifest, out), lines, "line_id < 3", "line_id = 3"
+        partial(ContinuousConsolidation, spark, manifest), lines, "line_id < 3", "line_id = 3"
     )
     assert column(job.read(), "ts_ms") == [20, 30]
 
@@ -139,7 +151,7 @@ def test_history_outlives_restarts_and_batches_without_the_vehicle(spark, delive
         height=[1.0, 2.0, 50.0, 7.0, 60.0, 6.0, 10.0],
     )
     deliveries = ("reading_id <= 3", "reading_id = 4", "reading_id > 4")
-    job = deliver(lambda out: MotionFeatures(spark, out), stored, *deliveries)
+    job = deliver(partial(MotionFeatures, spark), stored, *deliveries)
     assert tuples(job.read(), "reading_id", "is_late", "height_delta", "height_mean") == [
         (1, False, None, 1.0),
         (2, False, 1.0, 1.5),
@@ -156,7 +168,7 @@ def test_live_scores_equal_batch_scores_of_the_punctual_readings(spark, deliver,
     model = classifier.fit(classifier.labelled_table(features), replace(QUICK, trees=2))
     stored = read_table(spark, data_dir("sf0.001"), "stored_readings")
     job = deliver(
-        lambda out: LiveScoring(spark, model, out), stored, "reading_id <= 400", "reading_id > 400"
+        partial(LiveScoring, spark, model), stored, "reading_id <= 400", "reading_id > 400"
     )
     is_late = "read_at < max(read_at) OVER (PARTITION BY ffid ORDER BY reading_id) AS is_late"
     arrivals = stored.selectExpr("*", is_late)

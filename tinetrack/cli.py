@@ -57,7 +57,9 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         replace(FULL, trees=args.trees, max_depth=args.max_depth),
         across_vehicles=not args.per_vehicle,
     )
-    counts = metrics.outcome_counts(run.predictions.where("split = 'test'"))
+    tested = run.predictions.where("split = 'test'")
+    tested.orderBy("row_id").select("row_id", "loaded", "prediction").show(10)
+    counts = metrics.outcome_counts(tested)
     metrics.confusion_matrix(counts).show()
     metrics.classification_report(counts).show()
 
@@ -65,7 +67,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     model = latest_model(spark, args.model_dir, args.run_name)
     stored = spark.read.schema(ddl(TABLES["stored_readings"])).parquet(args.store)
-    save(models.score_store(model, stored), args.output).groupBy("prediction").count().show()
+    predictions = save(models.score_store(model, stored), f"{args.output_dir}/predictions")
+    predictions.groupBy("prediction").count().show()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,14 +139,14 @@ def _parser() -> argparse.ArgumentParser:
         "predict the load state of every stored reading",
         model_dir="folder that train wrote to",
         store="folder of the typed store",
-        output="table for the predictions",
+        output_dir="folder for the predictions",
     )
     sub.add_argument("--run-name", help="use the newest run of this name, not the newest of all")
 
     landing = {"landing_dir": "folder of uploaded CSV files"}
     store = {"store": "folder of the store", "report_dir": "folder for receipts and rejects"}
     ingest = command("ingest", _ingest, "store the new readings of all uploads", **landing, **store)
-    watch = command("watch", _watch, "store uploads that are new since last time", **landing, **store)
+    watch = command("watch", _watch, "store the uploads since the last run", **landing, **store)
     for sub in (ingest, watch):
         sub.add_argument("--as-text", action="store_true", help="store the fields unparsed")
     watch.add_argument("--every", help='keep running and look at this interval, such as "1 minute"')

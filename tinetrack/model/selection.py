@@ -69,7 +69,7 @@ def tune(
     grid = sorted(product(depths, rates))
     models, results = zip(*concurrently(spark, *(partial(trial, *point) for point in grid)))
     best = max(range(len(grid)), key=lambda index: results[index].f1_1)
-    models[best].save(model_path)
+    models[best].write().overwrite().save(model_path)
     sizes = (split.train_rows, split.test_rows)
     records = [
         (*point, *sizes, r.true_pos, r.false_pos, r.false_neg, r.f1_1, index == best)
@@ -87,7 +87,8 @@ def cross_validate(features: DataFrame, settings: Boosting, folds: int = 5) -> D
     labelled = classifier.labelled_table(features)
     vehicles = stage(fit_vocabulary(labelled, "vehicle_id"), "vehicles")
     fold_of_slot = F.expr(f"slot % {folds} AS fold")
-    rows = stage(with_slot(labelled, "vehicle_id", vehicles, "slot").select("*", fold_of_slot), "folds")
+    slotted = with_slot(labelled, "vehicle_id", vehicles, "slot")
+    rows = stage(slotted.select(*labelled.columns, fold_of_slot), "folds")
     sizes = vehicles.groupBy(fold_of_slot).agg(F.count("*"), F.sum("count")).collect()
     total_rows = sum(fold_rows for _, _, fold_rows in sizes)
 

@@ -25,7 +25,7 @@ from tinetrack.model.settings import (
 )
 from tinetrack.operators import metrics
 from tinetrack.operators.split import split_by_label
-from tinetrack.parallel import concurrently
+from tinetrack.parallel import concurrently, spread
 from tinetrack.scratch import save
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ def run_training(
     fitted = classifier.fit(split.train, settings, weight)
     model = classifier.save_and_reload(fitted, f"{run_dir}/model")
 
-    scored = classifier.score(model, split.rows)
+    scored = classifier.score(model, spread(split.rows, "row_id"))
     predictions = save(
         scored.select("row_id", "vehicle_id", "loaded", "split", "probability", "prediction"),
         f"{run_dir}/predictions",

@@ -47,12 +47,13 @@ def confusion_matrix(counts: DataFrame) -> DataFrame:
 
 def classification_report(counts: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support of each class, then accuracy and both kinds of mean."""
+    weighted_sum = "({0}_0 * support_0 + {0}_1 * support_1)"
     formulas = {
         "0": ("{0}_0", "support_0"),
         "1": ("{0}_1", "support_1"),
         "accuracy": ("accuracy", "readings"),
         "macro avg": ("({0}_0 + {0}_1) / 2", "readings"),
-        "weighted avg": ("({0}_0 * support_0 + {0}_1 * support_1) / greatest(readings, 1)", "readings"),
+        "weighted avg": (weighted_sum + " / greatest(readings, 1)", "readings"),
     }
     cells = []
     for entry, (formula, support) in formulas.items():

@@ -58,9 +58,9 @@ def fit_scalings(
 
     filled = {name: scalings[name].filled(name) for name in robust if moments[name].value_count}
     if filled:
-        row_count = moments[robust[0]].row_count
-        for name, (low, median, high) in exact_quantiles(rows, filled, QUARTILES, row_count).items():
-            scalings[name] = Scaling(moments[name].mean, median, high - low or 1.0)
+        quartiles = exact_quantiles(rows, filled, QUARTILES, moments[robust[0]].row_count)
+        for name, (low, median, high) in quartiles.items():
+            scalings[name] = Scaling(moments[name].mean, median, (high - low) or 1.0)
     return scalings
 
 

@@ -143,7 +143,7 @@ def _write_categories(readings: DataFrame, output_dir: str) -> None:
     found = readings.select("category").distinct().take(MAX_CATEGORIES + 1)
     paths = {category_path(output_dir, category): category for (category,) in found}
     if len(found) > MAX_CATEGORIES or len(paths) < len(found):
-        raise ValueError(f"expected up to {MAX_CATEGORIES} categories that differ in more than case")
+        raise ValueError(f"expected up to {MAX_CATEGORIES} categories, distinct in lower case")
     writes = [
         partial(write_consolidated, readings.where(F.col("category") == category), path, _CSV_ORDER)
         for path, category in paths.items()

@@ -36,7 +36,8 @@ SELECT 'weighted avg', sum(precision_value * support) / greatest(sum(support), 1
 FROM classes
 """
 
-_MEASURES = f"""count(*) AS readings, {_ACCURACY} AS accuracy, {_PRECISION.format(1)} AS precision_1,
+_MEASURES = f"""count(*) AS readings, {_ACCURACY} AS accuracy,
+    {_PRECISION.format(1)} AS precision_1,
     {_RECALL.format(1)} AS recall_1, {_F1.format(1)} AS f1_1,
     CASE WHEN count(DISTINCT actual) = 2
          THEN ({_RECALL.format(0)} + {_RECALL.format(1)}) / 2 END AS auc"""
@@ -58,7 +59,8 @@ SENSOR_AUC = "UNION ALL".join(
             / nullif(positives * negatives, 0) AS auc
     FROM (
         SELECT loaded,
-            rank() OVER (ORDER BY {sensor}) + (count(*) OVER (PARTITION BY {sensor}) - 1) / 2 AS mid_rank
+            rank() OVER (ORDER BY {sensor})
+                + (count(*) OVER (PARTITION BY {sensor}) - 1) / 2 AS mid_rank
         FROM forklift_readings WHERE loaded IN (0, 1) AND {sensor} IS NOT NULL)
     """
     for sensor in ("height", "speed")

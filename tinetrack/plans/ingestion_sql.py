@@ -53,6 +53,7 @@ both_states AS (
     SELECT read_at, ffid, true FROM (SELECT DISTINCT {STORED_FIELDS} FROM valid)
 )
 SELECT read_at::DATE AS read_date, count(*) FILTER (NOT is_after) AS rows_before,
-    count(*) FILTER (is_after) AS rows_after, count(DISTINCT ffid) FILTER (is_after) AS vehicles_after
+    count(*) FILTER (is_after) AS rows_after,
+    count(DISTINCT ffid) FILTER (is_after) AS vehicles_after
 FROM both_states GROUP BY read_date
 """

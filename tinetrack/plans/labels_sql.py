@@ -28,8 +28,8 @@ WITH RECURSIVE passes AS (
     SELECT row_id, vehicle_id, ts_ms, loaded, if(flips, 1 - label, label),
         bool_or(flips) OVER (PARTITION BY vehicle_id)
     FROM (
-        SELECT *, (label IN (0, 1) AND lag(label) OVER vehicle = 1 - label::BIGINT
-                                   AND lead(label) OVER vehicle = 1 - label::BIGINT) IS TRUE AS flips
+        SELECT *, (label IN (0, 1) AND lag(label) OVER vehicle = 1 - label
+                                   AND lead(label) OVER vehicle = 1 - label) IS TRUE AS flips
         FROM passes WHERE changed {VEHICLE_WINDOW})
 )
 SELECT row_id, vehicle_id, loaded, label AS smoothed FROM passes WHERE NOT changed
@@ -49,13 +49,15 @@ CLEANING_REPORT = f"""
 SELECT vehicle_id, count(*) AS input_rows, count(*) - count(recorded) AS null_labels,
     count(*) FILTER (loaded != recorded) AS labels_repaired, max(run_no) AS runs,
     count(DISTINCT run_no) FILTER (run_length < 3) AS short_runs,
-    count(*) FILTER (run_length < 3) AS rows_dropped, count(*) FILTER (run_length >= 3) AS rows_kept,
+    count(*) FILTER (run_length < 3) AS rows_dropped,
+    count(*) FILTER (run_length >= 3) AS rows_kept,
     count(*) FILTER (run_length >= 3 AND loaded = 1) AS loaded_kept
 FROM {with_runs(gaps_filled(IDENTIFIED))} GROUP BY vehicle_id
 """
 
 _BALANCE = """count(*) AS row_count, count(*) FILTER (loaded = 0) AS negatives,
-    count(*) FILTER (loaded = 1) AS positives, negatives / nullif(positives, 0) AS positive_weight"""
+    count(*) FILTER (loaded = 1) AS positives,
+    negatives / nullif(positives, 0) AS positive_weight"""
 
 CLASS_BALANCE = f"""
 SELECT 'raw' AS stage, {_BALANCE} FROM forklift_readings

@@ -68,7 +68,8 @@ def train_from_store(
     readings = from_store(stored)
     forklifts = listed(with_log_name(readings), manifest.where(F.col("category") == FORKLIFTS))
     kept = stage(duty.kept_only(duty.mark_kept(forklifts, STORE_ORDER, sized_by=readings)), "kept")
-    return run_training(features.training_features(kept, STORE_ORDER), model_dir, run_name, settings)
+    table = features.training_features(kept, STORE_ORDER)
+    return run_training(table, model_dir, run_name, settings)
 
 
 def score_store(model: PipelineModel, stored: DataFrame) -> DataFrame:

@@ -52,8 +52,9 @@ def one_hot_vehicles(
     vehicle, vocabulary = concurrently(
         spark,
         lambda: categories.mode_of(training, "vehicle_id"),
-        lambda: write_output(categories.fit_vocabulary(training, "vehicle_id"), output_dir, "vehicles"),
+        lambda: categories.fit_vocabulary(training, "vehicle_id"),
     )
+    vocabulary = write_output(vocabulary, output_dir, "vehicle_vocabulary")
     filled = categories.fill_with(everything, "vehicle_id", vehicle)
     encoded = categories.one_hot(filled, "vehicle_id", vocabulary).select(*_IDENTITY, "indicator")
     vector = sparse_parts("indicator")

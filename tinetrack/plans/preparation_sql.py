@@ -39,7 +39,8 @@ readings AS (
 
 _CAPPED_TABLES = f"""{_BOTH_TABLES},
 capped AS (
-    SELECT * REPLACE ({CAPPED_HEIGHT} AS height, {CAPPED_SPEED} AS speed), {TIME_PARTS} FROM readings
+    SELECT * REPLACE ({CAPPED_HEIGHT} AS height, {CAPPED_SPEED} AS speed), {TIME_PARTS}
+    FROM readings
 ),
 fitted AS (SELECT * FROM capped WHERE origin = 'training')"""
 
@@ -70,7 +71,8 @@ SELECT origin, source_id, {", ".join(map(_robust, INTERVAL_FEATURES))} FROM capp
 
 VARIANCE_SCALED = f"""
 WITH {_CAPPED_TABLES}
-SELECT origin, source_id, {", ".join(map(_by_deviation, ("speed", "height", "weekday")))} FROM capped
+SELECT origin, source_id, {", ".join(map(_by_deviation, ("speed", "height", "weekday")))}
+FROM capped
 """
 
 MODEL_INPUTS = f"""

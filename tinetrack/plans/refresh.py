@@ -53,6 +53,7 @@ class ConsolidatedLogs:
         Lines are known by their ``line_id``, so merging them again changes nothing. That is also
         the way to complete a merge that was interrupted.
         """
+        self._kept.prepare()
         arrivals = listed(logs.usable_readings(lines), manifest).select(*_COLUMNS, _day())
         days = stage(self._days_around(arrivals), "log_days")
         months = self._days.partitions_of(days)

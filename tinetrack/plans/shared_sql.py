@@ -27,7 +27,8 @@ def typed_upload_fields(fields: str) -> str:
 
 def _number(text: str) -> str:
     return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-                      AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"""
+                      AND isfinite(try_cast({text} AS DOUBLE))
+                     THEN try_cast({text} AS DOUBLE) END"""
 
 
 def _flag(text: str) -> str:
@@ -62,7 +63,8 @@ parsed AS (
     FROM (SELECT *, string_split(raw_line, ';') AS f FROM log_lines)
 ),
 usable AS (
-    SELECT * REPLACE (coalesce(on_duty, 0) AS on_duty) FROM parsed WHERE len(f) <= 8 AND present >= 5
+    SELECT * REPLACE (coalesce(on_duty, 0) AS on_duty)
+    FROM parsed WHERE len(f) <= 8 AND present >= 5
 )"""
 
 LOG_WINDOW = "WINDOW log AS (PARTITION BY file_name ORDER BY ts_ms NULLS LAST, line_id)"
@@ -172,7 +174,8 @@ def with_motion(source: str, order: str, across_vehicles: bool = False) -> str:
         SELECT *,
             CASE WHEN east > 0 THEN 'E' WHEN east < 0 THEN 'W' ELSE '' END
                 || CASE WHEN north > 0 THEN 'N' WHEN north < 0 THEN 'S' ELSE '' END AS direction,
-            CASE WHEN north = 0 THEN if(east < 0, 180, 0) ELSE degrees(atan2(north, east)) END AS angle
+            CASE WHEN north = 0 THEN if(east < 0, 180, 0)
+                 ELSE degrees(atan2(north, east)) END AS angle
         FROM (
             SELECT *,
                 coalesce(longitude - lag(longitude) OVER vehicle, 0) AS east,

@@ -46,6 +46,7 @@ GROUP BY upload_id, files.status
 EXACT_DISTINCT_READINGS = f"""
 WITH {PARSED_UPLOADS}
 SELECT coalesce(month, 'all') AS period, count(*) AS valid_rows,
-    count(DISTINCT ({STORED_FIELDS})) AS distinct_readings, count(DISTINCT ffid) AS distinct_vehicles
+    count(DISTINCT ({STORED_FIELDS})) AS distinct_readings,
+    count(DISTINCT ffid) AS distinct_vehicles
 FROM (SELECT *, strftime(received_at, '%Y-%m') AS month FROM valid) GROUP BY ROLLUP (month)
 """

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch generates more classes than the default cache holds, and would recompile all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

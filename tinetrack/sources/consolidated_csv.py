@@ -57,5 +57,6 @@ def _number_lines(located: DataFrame) -> DataFrame:
     )
     series = OrderedRows.of(blocks, Ordering(None, ("part_no", "part", "block")))
     counted = series.with_running(lines_so_far=Running.sum(F.col("lines"))).result()
-    shifts = stage(counted.selectExpr("part", "block", "lines_so_far - last_line AS shift"), "blocks")
-    return located.join(shifts, ["part", "block"]).selectExpr("line + shift AS row_id", *READING)
+    shifts = counted.selectExpr("part", "block", "lines_so_far - last_line AS shift")
+    shifted = located.join(stage(shifts, "blocks"), ["part", "block"])
+    return shifted.selectExpr("line + shift AS row_id", *READING)

@@ -61,10 +61,11 @@ class _MotionJob(StreamJob):
             history = self.spark.read.schema(arrivals.schema).parquet(self._history(batch_id - 1))
             rows = rows.union(history.withColumn("is_new", F.lit(False)))
         derived = stage(_derive(rows), "motion")
+        recent = derived.where("is_recent").select(*arrivals.columns)
         concurrently(
             self.spark,
             lambda: self.emit(derived.where("is_new"), batch_id),
-            lambda: save(derived.where("is_recent").select(arrivals.columns), self._history(batch_id)),
+            lambda: save(recent, self._history(batch_id)),
         )
 
     def _history(self, batch_id: int) -> str:
