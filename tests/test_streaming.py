@@ -103,7 +103,8 @@ def test_older_readings_never_replace_the_latest_state(spark, deliver):
     ]
     files = table(spark, "uploads", csv_text=texts)
     job = deliver(partial(LatestVehicleState, spark), files, "upload_id = 1", "upload_id = 2")
-    assert tuples(job.read(), "ffid", "speed", "upload_id") == [("a", 1, 1), ("b", 4, 2), ("c", 1, 1)]
+    states = tuples(job.read(), "ffid", "speed", "upload_id")
+    assert states == [("a", 1, 1), ("b", 4, 2), ("c", 1, 1)]
 
 
 def test_late_readings_revise_their_hour_and_resent_ones_do_not(spark, deliver):

@@ -1,16 +1,15 @@
 """Studies that guide the choice of a model: tuning, cross-validation, size and features.
 
-Each takes a feature table. Independent fits run side by side, because one fit leaves the cluster
-idle between the levels of its trees.
+Each takes a feature table and returns a small report.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import product
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tinetrack.model import classifier
@@ -22,6 +21,8 @@ from tinetrack.parallel import concurrently
 from tinetrack.scratch import stage
 from tinetrack.sources.records import from_records
 
+_SMALL_FIT_ROWS_PER_CORE = 50_000
+
 _CANDIDATE = {
     "max_depth": "int",
     "learning_rate": "double",
@@ -67,7 +68,8 @@ def tune(
         return model, _evaluate(model, split.test)
 
     grid = sorted(product(depths, rates))
-    models, results = zip(*concurrently(spark, *(partial(trial, *point) for point in grid)))
+    trials = [partial(trial, *point) for point in grid]
+    models, results = zip(*_run_fits(spark, trials, split.train_rows))
     best = max(range(len(grid)), key=lambda index: results[index].f1_1)
     models[best].write().overwrite().save(model_path)
     sizes = (split.train_rows, split.test_rows)
@@ -98,7 +100,7 @@ def cross_validate(features: DataFrame, settings: Boosting, folds: int = 5) -> D
         counts = (fold_vehicles, total_rows - fold_rows, fold_rows)
         return fold, *counts, r.support_1, r.true_pos, r.false_pos, r.f1_1
 
-    records = concurrently(spark, *(partial(trial, *size) for size in sorted(sizes)))
+    records = _run_fits(spark, [partial(trial, *size) for size in sorted(sizes)], total_rows)
     return from_records(spark, records, _FOLD)
 
 
@@ -146,5 +148,12 @@ def feature_importance(features: DataFrame, settings: Boosting) -> DataFrame:
     return from_records(features.sparkSession, records, _IMPORTANCE)
 
 
+def _run_fits(spark: SparkSession, fits: Sequence[Callable], rows: int) -> list:
+    """Small fits leave most cores idle and run side by side; large ones would fight for memory."""
+    if rows > _SMALL_FIT_ROWS_PER_CORE * spark.sparkContext.defaultParallelism:
+        return [fit() for fit in fits]
+    return concurrently(spark, *fits)
+
+
 def _evaluate(model: PipelineModel, rows: DataFrame) -> Row:
     return metrics.with_measures(metrics.outcome_counts(classifier.score(model, rows))).first()
