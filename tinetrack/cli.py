@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tinetrack.model.settings import FULL
 from tinetrack.model.training import DEFAULT_RUN_NAME, latest_model
 from tinetrack.operators import metrics
+from tinetrack.parallel import many_small_files
 from tinetrack.plans import consolidation, ingestion, models
 from tinetrack.schema import ddl
 from tinetrack.scratch import save, scratch_scope
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tinetrack").setLevel(logging.INFO)
     spark = get_session()
-    with scratch_scope(spark):
+    with scratch_scope(spark), many_small_files(spark):
         args.job(spark, args)
 
 

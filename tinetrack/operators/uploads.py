@@ -162,8 +162,7 @@ def _judge_files(uploads: DataFrame) -> DataFrame:
                        WHEN (get(lines, 0) RLIKE r'^{_HEADER}\z') IS NOT TRUE THEN 'bad_header'
                        WHEN size(lines) = 1 THEN 'empty'
                        ELSE '{ACCEPTED}' END"""
-    files = spread(uploads, "upload_id")
-    split = files.selectExpr(*_all_but(uploads, "csv_text"), f"{lines} AS lines")
+    split = uploads.selectExpr(*_all_but(uploads, "csv_text"), f"{lines} AS lines")
     return computed_once(split.selectExpr("*", f"{status} AS status"), "status")
 
 
@@ -180,7 +179,7 @@ def _split_rows(uploads: DataFrame) -> DataFrame:
                        THEN split(raw_row, ',', {len(UPLOAD_HEADER) + 1})
                        WHEN raw_row RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'
                        THEN split(replace({separated}, '""', '"'), '\n') END"""
-    rows = rows.selectExpr(
+    rows = spread(rows, "upload_id", "row_index").selectExpr(
         *_all_but(rows, "row_index"), "row_index + 1L AS row_no", f"{fields} AS fields"
     )
     return computed_once(rows, "fields")

@@ -1,8 +1,9 @@
 """Ways to keep all cores busy when one Spark job alone would not."""
 
 import contextvars
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,9 @@ MAX_CONCURRENT_JOBS = 8
 # Spark's default lower limit for the size of an input split.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+# Opening a text file takes about as long as parsing this many bytes of it.
+_TEXT_OPEN_COST_BYTES = 32 << 10
+
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
@@ -26,7 +30,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [job.result() for job in running]
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
     An input with enough files or bytes to fill the cores by itself is not shuffled.
@@ -37,10 +41,32 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
         return rows
     sizes = [folders.file_size(spark, path) for path in folders.input_files(rows)]
     splits = sum(1 + size // _SMALLEST_SPLIT_BYTES for size in sizes)
-    return rows.repartition(cores, unique_column) if splits <= cores // 2 else rows
+    return rows.repartition(cores, *unique_key) if splits <= cores // 2 else rows
 
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that this session is set up to divide a large step into."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, divide scans of thousands of text files evenly among the cores.
+
+    By default Spark takes every file for 4 MB of work, which leaves all large files to one task
+    and gives the others next to nothing, and a stream looks up each new file in a task of its
+    own. Settings that the session already has are respected.
+    """
+    wanted = {
+        "spark.sql.files.openCostInBytes": _TEXT_OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+    }
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

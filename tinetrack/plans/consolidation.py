@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tinetrack.functions.duty import near_duty, touches_duty
 from tinetrack.operators import duty, logs
 from tinetrack.operators.readings import listed
-from tinetrack.parallel import concurrently
+from tinetrack.parallel import concurrently, many_small_files
 from tinetrack.schema import READING
 from tinetrack.scratch import save, stage
 from tinetrack.sources.consolidated_csv import write_consolidated
@@ -108,7 +108,8 @@ def category_path(output_dir: str, category: str) -> str:
 
 def _parse(lines: DataFrame) -> DataFrame:
     only_if_overlong = F.expr(f"if(defect = '{logs.TOO_MANY_FIELDS}', raw_line, NULL)")
-    return stage(logs.parse_lines(lines).withColumn("raw_line", only_if_overlong), "parsed")
+    with many_small_files(lines.sparkSession):
+        return stage(logs.parse_lines(lines).withColumn("raw_line", only_if_overlong), "parsed")
 
 
 def _mark(parsed: DataFrame, strict: bool) -> DataFrame:

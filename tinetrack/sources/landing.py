@@ -7,18 +7,12 @@ this is how two uploads can share a name. Any other file gets a hash of its name
 from pyspark.sql import DataFrame, SparkSession
 
 from tinetrack import folders
-from tinetrack.parallel import parallelism
 from tinetrack.sources.records import from_records
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ID_PREFIX = "^(-?[0-9]{1,19})__"
 _NAME = "substring_index(path, '/', -1)"
 
-# Spark gives a task 32 files at most, which for typical uploads is a few milliseconds of work.
-_FILES_PER_TASK = 512
-
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """All uploads in the folder, in the layout of the ``uploads`` table."""
@@ -34,24 +28,16 @@ def read_empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def watch_uploads(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the uploads that arrive in the folder and have any content.
-
-    Spark looks up each file of a batch in a task of its own. Unless the session sets a limit on
-    such tasks, this sets one.
-    """
-    if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
-        spark.conf.set(_LISTING_TASKS_SETTING, parallelism(spark))
+    """A stream of the uploads that arrive in the folder and have any content."""
     # By default Spark skips files whose modification time is a week behind the newest.
     reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_content(reader.schema(_FILE_SCHEMA).load(folder).coalesce(parallelism(spark)))
+    return _with_content(reader.schema(_FILE_SCHEMA).load(folder))
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
-    tasks = folders.count_input_files(files) // _FILES_PER_TASK
-    return files.coalesce(max(tasks, parallelism(spark)))
+    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
 
 
 def _with_content(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tinetrack.parallel import many_small_files
 from tinetrack.scratch import scratch_scope
 
 
@@ -31,7 +32,8 @@ class StreamJob(ABC):
 
     def catch_up(self, source: DataFrame) -> None:
         """Process whatever has arrived since the last run, then stop."""
-        self.start(source).awaitTermination()
+        with many_small_files(self.spark):
+            self.start(source).awaitTermination()
 
     def transform(self, source: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
