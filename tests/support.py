@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tinetrack.operators.ordered import MIN_SLICE_ROWS_SETTING
+from tinetrack.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tinetrack.schema import UPLOAD_HEADER
 from tinetrack.sources.records import from_records
 from tinetrack.sources.tables import TABLES

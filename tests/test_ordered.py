@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured, physical_plan, tuples
-from tinetrack.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedRows, Ordering, Running
+from tinetrack.operators.ordered import OrderedRows, Ordering, Running
+from tinetrack.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tinetrack.sources.records import from_records
 
 COLUMNS = {"id": "bigint", "key": "string", "time": "bigint", "value": "bigint"}
@@ -61,7 +62,7 @@ def test_neighbours_are_exact_when_cuts_come_from_a_sparse_sample(spark):
     records = skewed_records(20_000)
     with configured(spark, {MIN_SLICE_ROWS_SETTING: "1000"}):
         series = OrderedRows.of(from_records(spark, records, COLUMNS), BY_KEY, 2)
-    assert series.long_series
+    assert len(series.cuts.marks) > 20
     assert with_neighbours(series, 2) == neighbours(records, BY_KEY, 2)
 
 

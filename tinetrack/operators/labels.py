@@ -91,14 +91,15 @@ def judge_labels(
 
     ``loaded`` becomes the repaired label and ``recorded`` keeps the original. With
     ``across_vehicles`` a gap's neighbours are the rows next to it in ``row_id`` order, whichever
-    vehicle they belong to; runs are always per vehicle.
+    vehicle they belong to; runs are always per vehicle. The result still reaches ``MIN_RUN - 1``
+    readings to either side.
     """
     readings = readings.withColumn("recorded", F.col("loaded"))
     if across_vehicles:
         in_file = OrderedRows.of(readings, _FILE_ORDER, 1)
         repaired = in_file.with_columns(loaded=gap_filled("recorded", in_file.window))
         identified = repaired.where("vehicle_id IS NOT NULL").result()
-        series = OrderedRows.of(identified, ordering, MIN_RUN - 1, sized_by=readings)
+        series = vehicle_series(readings, MIN_RUN - 1, ordering).applied_to(identified)
     else:
         series = vehicle_series(readings, MIN_RUN, ordering)
         series = series.with_columns(loaded=gap_filled("recorded", series.window))

@@ -1,20 +1,12 @@
 """Exact window computations over series of any length.
 
 ``Window.partitionBy(vehicle)`` sends all readings of a vehicle to one task, and an order across
-the fleet sends everything to one task. :class:`OrderedRows` cuts long series into slices:
-
-1. A count per key finds the series that are too long for one task. If there are none, the plan
-   is an ordinary window.
-2. A sample of those series gives evenly spaced cut points. They compare on the whole sort key,
-   so even a mass of rows with the same or no time is divided.
-3. Rows between a cut and the ``reach``-th sampled row on either side of it go to both slices.
-   Sampled rows are real rows, so each slice is certain to get ``reach`` neighbours at both ends
-   and ``lag``, ``lead`` and sliding frames are exact. The copies are dropped afterwards.
-4. Running totals are computed within each slice and completed with the totals of the slices
-   before it.
-
-The sample only decides how work is divided; results do not depend on it. The input is read more
-than once and must give the same rows each time.
+the fleet sends everything to one task. :class:`OrderedRows` cuts the series that are too long for
+that into overlapping slices (:mod:`tinetrack.operators.slicing`). The overlap keeps ``lag``,
+``lead`` and sliding frames exact. Running totals are computed within each slice and completed
+with the totals of the other slices. If no series is too long, the plan is an ordinary window.
+
+The input is read more than once and must give the same rows each time.
 """
 
 from __future__ import annotations
@@ -22,30 +14,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from tinetrack.parallel import parallelism
-
-# Series up to this many rows are never cut: finding the cuts would cost more than it saves.
-MIN_SLICE_ROWS_SETTING = "spark.tinetrack.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-
-# Bounds the sample, the cut points and the table of slice totals, whatever the input's size.
-MAX_SLICES = 16_384
 
-_SLICES_PER_PARTITION = 4
-
-# Sampled rows per slice and unit of reach. About 2 in 32 rows of a cut series are copied.
-_SAMPLES_PER_SLICE = 32
-
-_SLICE = "_slice"
-_HOME = "_home_slice"
-
-# Options with which timestamps survive the way through JSON to the microsecond.
-_EXACT_JSON = """map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX',
-                     'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
+from tinetrack.operators.slicing import (
+    SLICE,
+    Cuts,
+    assign_slices,
+    choose_cuts,
+    find_long_series,
+    without_copies,
+)
 
 
 @dataclass(frozen=True)
@@ -96,14 +75,6 @@ class Running:
         return cls(value, F.min, F.least, from_end=True)
 
 
-@dataclass(frozen=True)
-class _LongSeries:
-    """A predicate for the rows of series that need cutting, and the slice size to aim at."""
-
-    predicate: Column
-    slice_rows: int
-
-
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows laid out so that :attr:`window` is exact and no partition of it is oversized.
@@ -114,7 +85,7 @@ class OrderedRows:
 
     rows: DataFrame
     ordering: Ordering
-    long_series: _LongSeries | None
+    cuts: Cuts
 
     @classmethod
     def of(
@@ -130,8 +101,9 @@ class OrderedRows:
         DataFrame with about as many rows per key that is cheaper to count, such as the lines
         that ``rows`` are parsed from.
         """
-        long_series = _find_long_series(rows if sized_by is None else sized_by, ordering.key)
-        return cls(_assign_slices(rows, ordering, long_series, reach), ordering, long_series)
+        long_series = find_long_series(rows if sized_by is None else sized_by, ordering.key)
+        cuts = choose_cuts(rows, ordering.position(), long_series, reach)
+        return cls(rows, ordering, cuts).applied_to(rows)
 
     @property
     def window(self) -> WindowSpec:
@@ -144,60 +116,63 @@ class OrderedRows:
 
     def where(self, condition: Column | str) -> OrderedRows:
         """Keep some rows. Their neighbours change, so this uses up the reach."""
-        return replace(self, rows=self._without_copies().where(condition))
+        return replace(self, rows=without_copies(self.rows).where(condition))
 
     def renewed(self, reach: int, by: tuple[str, ...] | None = None) -> OrderedRows:
         """Lay the rows out again with a new reach, and optionally in another order.
 
         When no series is cut this costs no shuffle.
         """
-        ordering = replace(self.ordering, by=by or self.ordering.by)
-        rows = _assign_slices(self.result(), ordering, self.long_series, reach)
-        return OrderedRows(rows, ordering, self.long_series)
+        rows, ordering = self.result(), replace(self.ordering, by=by or self.ordering.by)
+        cuts = choose_cuts(rows, ordering.position(), self.cuts.long_series, reach)
+        return OrderedRows(rows, ordering, cuts).applied_to(rows)
+
+    def applied_to(self, rows: DataFrame) -> OrderedRows:
+        """Give this layout to the same rows with other columns, without reading them first."""
+        if self.cuts.long_series or not self.ordering.key:
+            # Rows already partitioned by key would satisfy the window and stay in one task.
+            sliced = assign_slices(rows, self.ordering.position(), self.cuts)
+            rows = sliced.repartition(*self.ordering.keys, SLICE)
+        return replace(self, rows=rows)
 
     def with_running(self, **totals: Running) -> OrderedRows:
         """Add running aggregates. This uses up the reach: compute neighbours first."""
-        values = self._without_copies().withColumns({n: t.value for n, t in totals.items()})
+        values = without_copies(self.rows).withColumns({n: t.value for n, t in totals.items()})
         within_slice = {}
         for name, total in totals.items():
             window = self._window(F.desc_nulls_first if total.from_end else F.asc_nulls_last)
             frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             within_slice[name] = total.aggregate(name).over(frame)
         rows = values.withColumns(within_slice)
-        if self.long_series:
+        if self.cuts.long_series:
             rows = self._add_other_slices(rows, values, totals)
         return replace(self, rows=rows)
 
     def result(self) -> DataFrame:
         """Every row once, with the added columns."""
-        return self._without_copies().drop(_SLICE)
+        return without_copies(self.rows).drop(SLICE)
 
     def _window(self, direction: Callable[[str], Column]) -> WindowSpec:
         order = [direction(name) for name in self.ordering.by]
-        slices = [_SLICE] if _SLICE in self.rows.columns else []
+        slices = [SLICE] if SLICE in self.rows.columns else []
         return Window.partitionBy(*self.ordering.keys, *slices).orderBy(*order)
 
-    def _without_copies(self) -> DataFrame:
-        if _HOME not in self.rows.columns:
-            return self.rows
-        return self.rows.where(f"{_SLICE} = {_HOME}").drop(_HOME)
-
     def _add_other_slices(
         self, rows: DataFrame, values: DataFrame, totals: dict[str, Running]
     ) -> DataFrame:
         keys = self.ordering.keys
         per_slice = (
-            values.where(self.long_series.predicate)
-            .groupBy(*keys, _SLICE)
+            values.where(self.cuts.long_series.predicate)
+            .groupBy(*keys, SLICE)
             .agg(*(total.aggregate(name).alias(name) for name, total in totals.items()))
         )
         carried = []
         for name, total in totals.items():
-            order = F.desc(_SLICE) if total.from_end else F.asc(_SLICE)
+            order = F.desc(SLICE) if total.from_end else F.asc(SLICE)
             window = Window.partitionBy(*keys).orderBy(order)
             frame = window.rowsBetween(Window.unboundedPreceding, -1)
             carried.append(total.aggregate(name).over(frame).alias(name))
-        place = F.struct(*keys, _SLICE).alias("_place")
+        place = F.struct(*keys, SLICE).alias("_place")
         # One row per slice of a long series, so MAX_SLICES bounds the window and the broadcast.
         carries = F.broadcast(per_slice.select(place, F.struct(*carried).alias("_carry")))
         completed = {n: t.combine(F.col(n), F.col(f"_carry.{n}")) for n, t in totals.items()}
@@ -207,87 +182,3 @@ class OrderedRows:
             .withColumns(completed)
             .drop("_place", "_carry")
         )
-
-
-def _slice_budget(spark: SparkSession) -> tuple[int, int]:
-    """Return the least number of rows in a slice and the greatest number of slices."""
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return min_rows, min(MAX_SLICES, _SLICES_PER_PARTITION * parallelism(spark))
-
-
-def _find_long_series(rows: DataFrame, key: str | None) -> _LongSeries | None:
-    min_rows, max_slices = _slice_budget(rows.sparkSession)
-    if key is None:
-        total = rows.count()
-        slice_rows = max(min_rows, total // max_slices)
-        return _LongSeries(F.lit(True), slice_rows) if total > slice_rows else None
-
-    # Any series left out here is at most half the slice size that these add up to.
-    largest = (
-        rows.groupBy(key)
-        .count()
-        .where(f"count > {min_rows}")
-        .orderBy(F.desc("count"))
-        .take(2 * max_slices)
-    )
-    slice_rows = max(min_rows, sum(size for _, size in largest) // max_slices)
-    long_keys = [value for value, size in largest if size > slice_rows]
-    if not long_keys:
-        return None
-    predicate = F.col(key).isin(long_keys)
-    if None in long_keys:
-        predicate |= F.col(key).isNull()
-    return _LongSeries(predicate, slice_rows)
-
-
-def _assign_slices(
-    rows: DataFrame, ordering: Ordering, long_series: _LongSeries | None, reach: int
-) -> DataFrame:
-    """Add each row's slice, copying the rows that the neighbouring slice needs too."""
-    if long_series is None and ordering.key:
-        return rows
-
-    columns = rows.columns
-    if long_series is None:
-        rows, marks = rows.withColumn("_position", ordering.position()), []
-    else:
-        positions = rows.where(long_series.predicate).select(ordering.position().alias("_position"))
-        marks = _sample_marks(positions, long_series.slice_rows, max(reach, 1))
-        rows = rows.withColumn("_position", F.when(long_series.predicate, ordering.position()))
-
-    # Each cut has three marks: where the overlap begins, the cut itself and where it ends.
-    rows = _count_marks_passed(rows, marks)
-    home = "int((_passed + 1) div 3)"
-    if reach:
-        slices = "explode(sequence(int(_passed div 3), int((_passed + 2) div 3)))"
-        rows = rows.selectExpr(*columns, f"{home} AS {_HOME}", f"{slices} AS {_SLICE}")
-    else:
-        rows = rows.selectExpr(*columns, f"{home} AS {_SLICE}")
-    # Input that is already partitioned by key would satisfy the window and stay in one task.
-    return rows.repartition(*ordering.keys, _SLICE)
-
-
-def _sample_marks(positions: DataFrame, slice_rows: int, margin: int) -> list[str]:
-    """Pick a cut about every ``slice_rows`` rows, with a mark ``margin`` samples to each side."""
-    spacing = max(2 * margin + 1, min(_SAMPLES_PER_SLICE * margin, slice_rows))
-    is_mark = f"i >= {spacing - margin} AND i % {spacing} IN ({spacing - margin}, 0, {margin})"
-    marks = f"filter(sort_array(collect_list(_position)), (p, i) -> {is_mark})"
-    sample = positions.sample(min(1.0, spacing / slice_rows), seed=0)
-    return sample.selectExpr(f"transform({marks}, p -> to_json(p, {_EXACT_JSON}))").first()[0]
-
-
-def _count_marks_passed(rows: DataFrame, marks: list[str]) -> DataFrame:
-    """Add ``_passed``, the number of marks at or before ``_position``; 0 where that is null.
-
-    This is a binary search unrolled into one projection per level, so that it is compiled. The
-    marks that a level can probe reach the plan as JSON and are folded into an array constant.
-    """
-    array_type = ArrayType(rows.schema["_position"].dataType).simpleString()
-    rows = rows.withColumn("_passed", F.lit(0))
-    for level in reversed(range(max(len(marks).bit_length(), 1))):
-        step = 1 << level
-        as_json = F.lit(f"[{','.join(marks[step - 1 :: 2 * step])}]")
-        probes = F.call_function("from_json", as_json, F.lit(array_type), F.expr(_EXACT_JSON))
-        is_past = F.get(probes, "_passed") <= F.col("_position")
-        rows = rows.withColumn("_passed", F.expr("2 * _passed") + F.when(is_past, 1).otherwise(0))
-    return rows

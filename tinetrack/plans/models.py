@@ -141,7 +141,7 @@ def predict_missing_labels(
     learns from are described exactly like the doubtful ones.
     """
     readings = read_table(spark, data_dir, "forklift_readings")
-    judged = features.add_motion(judge_labels(readings).renewed(features.MOTION_REACH))
+    judged = features.add_motion(judge_labels(readings))
     anonymous = readings.where("vehicle_id IS NULL AND loaded IS NULL")
     anonymous = anonymous.selectExpr("*", "loaded AS recorded", "false AS trusted")
     everything = judged.unionByName(features.add_standstill(anonymous))

@@ -8,7 +8,7 @@ any. A merge judges only the days next to those that got new lines.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tinetrack.functions.times import epoch_day
+from tinetrack.functions.times import DAY_MS, epoch_day
 from tinetrack.operators import duty, logs
 from tinetrack.operators.readings import listed
 from tinetrack.parallel import concurrently
@@ -33,7 +33,7 @@ class ConsolidatedLogs:
     """The tables ``consolidated``, ``archive`` and ``log_days`` in one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        by_time = Partitioning.by_month("log_month", _date_of("ts_ms div 86400000"), "ts_ms")
+        by_time = Partitioning.by_month("log_month", _date_of(f"ts_ms div {DAY_MS}"), "ts_ms")
         by_day = Partitioning.by_month("log_month", _date_of("day"), "file_name")
         self._spark = spark
         self._kept = PartitionedTable(spark, f"{path}/consolidated", _COLUMNS, by_time)
@@ -56,23 +56,7 @@ class ConsolidatedLogs:
         self._kept.prepare()
         arrivals = listed(logs.usable_readings(lines), manifest).select(*_COLUMNS, _day())
         days = stage(self._days_around(arrivals), "log_days")
-        months = self._days.partitions_of(days)
-
-        archived = self._archive.read(months).select("*", _day()).join(days, _LOG_DAY, "left_semi")
-        new = arrivals.join(archived, "line_id", "left_anti").withColumn("is_new", F.lit(True))
-        marked = duty.mark_kept(
-            new.unionByName(archived.withColumn("is_new", F.lit(False))),
-            sized_by=lines.select("file_name").union(archived.select("file_name")),
-        )
-        change_kind = """CASE WHEN kept AND was_kept IS NULL THEN 'added'
-                              WHEN NOT kept AND was_kept THEN 'removed' END AS change_kind"""
-        outcome = stage(
-            marked.join(days.where("is_judged"), _LOG_DAY, "left_semi")
-            .join(self._kept_on(days, months), "line_id", "left")
-            .selectExpr(*_COLUMNS, "is_new", change_kind)
-            .where("is_new OR change_kind IS NOT NULL"),
-            "merge",
-        )
+        outcome = stage(self._judge(arrivals, days, lines), "merge")
         concurrently(
             self._spark,
             lambda: self._apply(outcome),
@@ -102,9 +86,27 @@ class ConsolidatedLogs:
         }
         return days.withColumns(flags).where("is_read")
 
-    def _kept_on(self, days: DataFrame, months: set[int]) -> DataFrame:
-        kept = self._kept.read(months).select("line_id", "file_name", _day())
-        return kept.join(days, _LOG_DAY, "left_semi").selectExpr("line_id", "true AS was_kept")
+    def _judge(self, arrivals: DataFrame, days: DataFrame, lines: DataFrame) -> DataFrame:
+        """The lines that are new to the archive or whose fate differs from the table's."""
+        months = self._days.partitions_of(days)
+        archived, kept = (
+            table.read(months).select("*", _day()).join(days, _LOG_DAY)
+            for table in (self._archive, self._kept)
+        )
+        old = archived.join(kept.selectExpr("line_id", "true AS was_kept"), "line_id", "left")
+        new = arrivals.join(archived, "line_id", "left_anti")
+        readings = old.selectExpr(*_COLUMNS, "false AS is_new", "is_judged", "was_kept").union(
+            new.selectExpr(*_COLUMNS, "true", "true", "NULL")
+        )
+        names = lines.select("file_name").union(archived.select("file_name"))
+        change_kind = """CASE WHEN kept AND was_kept IS NULL THEN 'added'
+                              WHEN NOT kept AND was_kept THEN 'removed' END AS change_kind"""
+        return (
+            duty.mark_kept(readings, sized_by=names)
+            .where("is_judged")
+            .selectExpr(*_COLUMNS, "is_new", change_kind)
+            .where("is_new OR change_kind IS NOT NULL")
+        )
 
     def _apply(self, outcome: DataFrame) -> None:
         self._kept.delete(outcome.where("change_kind = 'removed'"), ["line_id"])
