@@ -98,11 +98,15 @@ def test_the_model_sees_the_same_vectors_as_the_input_table(spark, tmp_path):
     )
 
 
-def test_vehicles_beyond_the_slot_limit_are_still_learnt_from(spark):
-    rows = classifier.labelled_table(lifting_fleet(spark, list("abcde")))
-    model = classifier.fit(rows, replace(TINY, max_categories=2))
+def test_vehicles_beyond_the_slot_limit_are_still_told_apart(spark):
+    names = [name for name in "abcdefgh" for _ in range(20)]
+    loaded = [int(name in "cfg") for name in names]
+    readings = table(spark, "forklift_readings", vehicle_id=names, loaded=loaded)
+    rows = classifier.labelled_table(training_features(readings))
+    model = classifier.fit(rows, replace(TINY, max_depth=4, max_categories=2))
     assert model.stages[1].vocabulary == ["vehicle_id=a", "vehicle_id=b", "direction="]
-    assert classifier.score(model, rows).where("prediction = loaded").count() == 150
+    assert classifier.score(model, rows).where("prediction = loaded").count() == len(names)
+    assert classifier.split_gains(model)["vehicle_id"] == pytest.approx(1)
 
     blank = table(spark, "forklift_readings", vehicle_id=["new"], height=[None], ts_ms=[None])
     assert 0 < classifier.score(model, unlabelled_features(blank)).first().probability < 1

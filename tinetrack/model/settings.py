@@ -19,9 +19,8 @@ class Boosting:
     """Settings of the boosted trees. The defaults are the full-size model.
 
     Spark's trees store every slot for every training row, so a slot per vehicle would cost
-    readings times vehicles. A fleet of more than ``max_categories`` vehicles therefore gives
-    slots to its busiest ones; the readings of the others are all still trained on and scored,
-    in the way of a vehicle that training never saw.
+    readings times vehicles. In a fleet of more than ``max_categories`` vehicles the busiest get
+    the slots, and ten more inputs carry a hash of the identifier that tells all others apart.
     """
 
     trees: int = 1_000

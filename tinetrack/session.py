@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A micro-batch generates more classes than the default cache holds, and would recompile all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operator takes milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -149,7 +149,10 @@ class HourlyActivity(StreamJob):
 
 
 class UploadMonitor(StreamJob):
-    """Keeps daily counts of files by validation status, and of their invalid rows."""
+    """Keeps daily counts of files by validation status, and of their invalid rows.
+
+    A stream of the ``uploads`` table includes zero-byte files; a watched folder does not.
+    """
 
     output_mode = "update"
 
