@@ -4,14 +4,14 @@ Insults often name a group, so a plain classifier learns to flag the name. Here
 sentence that names a group is paired with versions that name another, and training pays for any
 difference between their logits.
 
-The model is a logistic regression on which words, word stems and word pairs a text contains.
-Weights are never negative, so no amount of harmless text around an insult can lower its score.
+The model is a logistic regression on which words, word stems and word pairs a text contains once,
+twice or more often. Weights are never negative, so no amount of harmless text around an insult can
+lower its score.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tinetrack.llm.frames import bounded_sample, present_labels, whole_text
 from tinetrack.llm.identity_terms import IDENTITY_GROUPS, IdentitySwapper
 from tinetrack.llm.logistic import Incidence, fit_paired_logistic, sigmoid
-from tinetrack.llm.ragged import GOLDEN, as_lists, distinct, mix
+from tinetrack.llm.ragged import GOLDEN, as_lists, mix, owners
 from tinetrack.llm.tasks import Batches, batch_udf, map_batches
 from tinetrack.llm.words import chunks, letter_words, read_bytes
 from tinetrack.parallel import concurrently
@@ -29,23 +29,26 @@ from tinetrack.scratch import stage
 
 THRESHOLD = 0.7
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 _FILTER_BITS = 20
 
+# The last bits of a term's hash tell which of its first occurrences in a text is meant.
+_OCCURRENCES = 4
+
 
 @dataclass(frozen=True)
 class Training:
     """Settings of the fit, which uses at most ``max_per_class`` labelled documents of each class.
 
     Of the terms that are commoner in toxic documents, those with a likelihood-ratio statistic of
-    ``min_evidence`` or more become features, ``max_terms`` at most. ``sparsity`` weighs the L1
-    penalty, and ``fairness`` the mean squared change of the logit under a swap.
+    ``min_evidence`` (p = 0.001) or more become features, ``max_terms`` at most. ``sparsity`` weighs
+    the L1 penalty, and ``fairness`` the mean squared change of the logit under a swap.
     """
 
-    max_per_class: int = 10_000
+    max_per_class: int = 5_000
     max_terms: int = 4096
-    min_evidence: float = 15.0
-    sparsity: float = 2e-5
+    min_evidence: float = 10.83
+    sparsity: float = 5e-5
     fairness: float = 1.0
     identity_groups: Sequence[str] = IDENTITY_GROUPS
 
@@ -65,10 +68,11 @@ class Vocabulary:
     def _features(self, texts: pa.Array) -> pa.ListArray:
         terms, bounds = _terms(texts)
         places = np.flatnonzero(self._may_hold.take(_filter_slots(terms)))
-        feature = np.searchsorted(self.terms, terms[places])
-        known = self.terms.take(feature, mode="clip") == terms[places]
-        text = np.searchsorted(bounds, places[known], side="right") - 1
-        text, feature = np.divmod(distinct((text << 32) + feature[known]), 1 << 32)
+        text = np.searchsorted(bounds, places, side="right") - 1
+        text, terms = _number_occurrences(text, terms[places])
+        feature = np.searchsorted(self.terms, terms)
+        known = self.terms.take(feature, mode="clip") == terms
+        text, feature = text[known], feature[known]
         return as_lists(feature.astype(np.int32), np.searchsorted(text, np.arange(len(bounds))))
 
 
@@ -144,10 +148,10 @@ def _select_terms(sample: DataFrame, n_toxic: int, n_clean: int, training: Train
         for batch in batches:
             labels = batch["label"].to_numpy()
             for label in (0, 1):
-                for chunk in chunks(batch["text"].filter(labels == label), 4 << 20):
+                for chunk in chunks(batch["text"].filter(labels == label), 1 << 20):
                     terms, bounds = _terms(chunk)
-                    per_text = [distinct(terms[first:end]) for first, end in pairwise(bounds)]
-                    terms, n = np.unique(np.concatenate([terms[:0], *per_text]), return_counts=True)
+                    _, terms = _number_occurrences(owners(bounds), terms)
+                    terms, n = np.unique(terms, return_counts=True)
                     counts = {"toxic": n * label, "clean": n * (1 - label)}
                     yield pa.record_batch({"term": terms.view(np.int64), **counts})
 
@@ -226,5 +230,15 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return terms.ravel(), words.bounds * terms.shape[1]
 
 
+def _number_occurrences(text: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each text's terms, make its first occurrences distinct terms and drop the others."""
+    order = np.lexsort((terms, text))
+    text, terms, places = text[order], terms[order], np.arange(len(order))
+    is_first = (terms != np.roll(terms, 1)) | (text != np.roll(text, 1))
+    occurrence = (places - np.maximum.accumulate(places * is_first)).view(np.uint64)
+    early = occurrence < _OCCURRENCES
+    return text[early], (terms - terms % _OCCURRENCES + occurrence)[early]
+
+
 def _filter_slots(terms: np.ndarray) -> np.ndarray:
     return (terms >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
