@@ -1,6 +1,6 @@
 """Remove repeated passages: sentences covered by a span that has already occurred in the corpus.
 
-A span is a run of consecutive sentences, and one starts at every sentence. Spans are compared by
+A span is a run of consecutive sentences, sliding over the whole text. Spans are compared by
 a 64-bit hash of their lower-cased words. Only these hashes are joined across the corpus; the texts
 are shuffled once, to meet the list of their own repeats.
 """
@@ -31,10 +31,11 @@ _RESULT = pa.struct(
 
 @dataclass(frozen=True)
 class SpanRule:
-    """How far the span that starts at a sentence reaches.
+    """Which runs of sentences are spans.
 
-    It takes ``sentences`` sentences. Short ones recur by chance, so it goes on until it has
-    ``min_words`` words; long ones do not, so it stops early once it has ``enough_words``.
+    Every run of ``sentences`` sentences is one. Short sentences recur by chance, so such a run
+    goes on until it has ``min_words`` words. Long ones do not, so a run of fewer sentences is a
+    span too if it has ``enough_words``.
     """
 
     sentences: int = 3
@@ -126,13 +127,15 @@ def _find_spans(texts: pa.Array, rule: SpanRule) -> _Spans:
     sentence_bounds = np.searchsorted(first_words, words.bounds)
     text = owners(sentence_bounds)
 
-    def end_after(n_words: int) -> np.ndarray:
-        return np.searchsorted(first_words, first_words[:-1] + n_words)
+    def sentences_for(n_words: int) -> np.ndarray:
+        return np.searchsorted(first_words, first_words[:-1] + n_words) - np.arange(len(text))
 
-    usual = np.arange(len(text)) + rule.sentences
-    end = np.maximum(end_after(rule.min_words), np.minimum(usual, end_after(rule.enough_words)))
-    first = np.flatnonzero(end <= sentence_bounds[text + 1])
-    n_sentences = end[first] - first
+    sizes = np.tile(np.arange(1, rule.sentences + 1), (len(text), 1))
+    is_span = sizes >= sentences_for(rule.enough_words)[:, None]
+    sizes[:, -1], is_span[:, -1] = np.maximum(sentences_for(rule.min_words), rule.sentences), True
+    remaining = sentence_bounds[text + 1] - np.arange(len(text))
+    first, choice = np.nonzero(is_span & (sizes <= remaining[:, None]))
+    n_sentences = sizes[first, choice]
     sentences = hash_runs(words.hashes(), first_words[:-1], np.diff(first_words))
     hashes = hash_runs(sentences, first, n_sentences).view(np.int64)
     return _Spans(words, first_words, sentence_bounds, text[first], first, n_sentences, hashes)
