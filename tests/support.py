@@ -11,8 +11,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tinetrack.functions.vectors import read_vectors
 from tinetrack.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tinetrack.schema import UPLOAD_HEADER
+from tinetrack.scratch import new_folder
 from tinetrack.sources.records import from_records
 from tinetrack.sources.tables import TABLES
 
@@ -73,6 +75,13 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     return _sorted(map(tuple, (rows.select(*names) if names else rows).collect()))
 
 
+def with_vectors(rows: DataFrame, name: str) -> DataFrame:
+    """Write the rows and read their column ``name`` back as Spark ML vectors."""
+    path = new_folder(rows.sparkSession, "vectors")
+    rows.write.parquet(path)
+    return read_vectors(rows.sparkSession, path, name)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark would start with."""
     with redirect_stdout(io.StringIO()) as text:

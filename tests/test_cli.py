@@ -21,7 +21,9 @@ def test_from_logs_and_uploads_to_predictions(spark, tmp_path, capsys):
 
     assert "Forklifts" in run("consolidate @raw @clean --manifest @fleet.csv")
     assert "100.0" in run("clean @raw @strict")
-    assert "macro avg" in run("train @clean/forklifts_combined @models --trees 3 --max-depth 2")
+    options = "--trees 3 --max-depth 2 --experiment trial"
+    assert "macro avg" in run(f"train @clean/forklifts_combined @models {options}")
+    assert column(spark.read.parquet(f"{tmp_path}/models/history"), "experiment") == ["trial"]
     assert "accepted" in run("ingest @landing @store @reports")
     assert "accepted" in run("watch @landing @store @watched")
     run("score @models @store @scores")
@@ -29,4 +31,8 @@ def test_from_logs_and_uploads_to_predictions(spark, tmp_path, capsys):
     assert column(predictions, "prediction", "ffid") == [1, 0]
 
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    assert "high" in run("ingest-database @landing jdbc:derby:memory:cli --option create=true")
+    to_database = "ingest-database @landing jdbc:derby:memory:cli @answers --option create=true"
+    first = run(to_database)
+    assert "accepted" in first and run(to_database) != first
+    run("clear-database jdbc:derby:memory:cli")
+    assert run(to_database) == first

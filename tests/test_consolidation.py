@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import os
 import random
 
 import pytest
@@ -16,7 +17,7 @@ from tinetrack.plans.refresh import ConsolidatedLogs
 from tinetrack.schema import CONSOLIDATED_HEADER
 from tinetrack.scratch import stage
 from tinetrack.sources.consolidated_csv import read_consolidated, write_consolidated
-from tinetrack.sources.log_folder import LogFolder
+from tinetrack.sources.log_folder import read_logs
 
 DAY = 86_400_000
 NEW_YEAR = 1_735_689_600_000
@@ -71,7 +72,7 @@ def test_consolidation_writes_each_category_in_time_order(spark, raw_logs, tmp_p
     ]
     epoch = "1970-01-01 00:00:00"
     assert tuples(result.summary) == [("Forklifts", 2, 7, 57.1, epoch, epoch)]
-    assert tuples(result.missing_files) == [("gone.csv", "Forklifts")]
+    assert tuples(result.skipped_files) == [("gone.csv", "Forklifts", "missing", None)]
     assert tuples(result.set_aside) == [("b.csv", log_line(1, 5) + ";glued")]
 
 
@@ -92,20 +93,56 @@ def test_a_folder_without_logs_gives_only_reports(spark, tmp_path):
     manifest = manifest_of(spark, a="Forklifts")
     result = consolidate_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/out", manifest)
     assert result.summary.isEmpty()
-    assert result.missing_files.count() == 1
+    assert result.skipped_files.count() == 1
 
 
-def test_lines_keep_their_order_across_splits_segments_and_compression(spark, tmp_path):
+def test_unreadable_logs_are_skipped_whole_and_unlisted_ones_never_opened(spark, tmp_path):
+    raw, line = tmp_path / "raw", log_line(1, 5).encode() + b"\n"
+    raw.mkdir()
+    # The last three are damaged on purpose.
+    contents = {
+        "_b.csv": line,
+        "shift 12:00.csv": "\ufffd".encode() + line * 2,
+        "idle.csv": b"",
+        "late damage.csv": line * 60_000 + b"\xff",
+        "cut.gz": gzip.compress(line * 1000)[:-9],
+        "old.gz": b"not an archive",
+    }
+    for name, content in contents.items():
+        (raw / name).write_bytes(content)
+    # Opening a pipe that nobody writes to would never return.
+    os.mkfifo(raw / "unlisted.gz")
+    names = [*contents, "gone.csv", "../raw/_b.csv"]
+    manifest = table(spark, "fleet_manifest", file_name=names, category=["Forklifts"] * 8)
+
+    result = consolidate_folder(spark, str(raw), str(tmp_path), manifest)
+    outcomes = {row.file_name: row for row in result.outcomes.collect()}
+    assert [outcomes[name][2:4] for name in names] == [
+        ("consolidated", 1), ("consolidated", 2), ("no_rows", 0),
+        *[("unreadable", 0)] * 3, *[("missing", 0)] * 2,
+    ]
+    assert all(bool(row.error) == (row.outcome == "unreadable") for row in outcomes.values())
+    assert spark.read.parquet(f"{tmp_path}/skipped_files").count() == 5
+    assert len(csv_rows(tmp_path / "forklifts_combined")) == 3
+
+
+def test_a_category_that_loses_its_rows_keeps_none_of_the_old_ones(spark, raw_logs, tmp_path):
+    for manifest in (manifest_of(spark, a="TowTrucks"), manifest_of(spark, idle="TowTrucks")):
+        consolidate_folder(spark, raw_logs, str(tmp_path), manifest)
+    assert csv_rows(tmp_path / "towtrucks_combined") == []
+
+
+@pytest.mark.parametrize("split_bytes", [7, 2000])
+def test_lines_keep_their_order_across_splits_and_segments(spark, tmp_path, split_bytes):
     lines = [log_line(1, n) for n in range(600)]
     (tmp_path / "one +%.csv").write_text("\n".join(lines))
     (tmp_path / "rotated.csv").mkdir()
     (tmp_path / "rotated.csv" / "1.gz").write_bytes(gzip.compress("\n".join(lines[:50]).encode()))
     (tmp_path / "rotated.csv" / "2").write_text("\n".join(lines[50:]))
-    with configured(spark, MANY_SPLITS):
-        folder = LogFolder(spark, f"file://{tmp_path}/")
-        scanned = stage(folder.lines(), "lines")
-    assert column(folder.files(), "file_name") == ["one +%.csv", "rotated.csv"]
-    for name in column(folder.files(), "file_name"):
+    (tmp_path / "windows.csv").write_text("\ufeff" + "\r\n".join(lines) + "\r\n")
+    scanned = stage(read_logs(spark, f"file://{tmp_path}/", split_bytes=split_bytes), "lines")
+    assert scanned.count() == 3 * len(lines)
+    for name in ("one +%.csv", "rotated.csv", "windows.csv"):
         assert column(scanned.where(F.col("file_name") == name), "raw_line", "line_id") == lines
 
 
@@ -135,7 +172,7 @@ def test_a_csv_with_other_columns_is_refused(spark, tmp_path):
 
 
 def test_a_late_line_displaces_one_kept_months_away(spark, tmp_path):
-    times = [NEW_YEAR, NEW_YEAR + 200 * DAY, NEW_YEAR + 200 * DAY, NEW_YEAR + 100 * DAY]
+    times = [NEW_YEAR, NEW_YEAR + 200 * DAY, NEW_YEAR + DAY, NEW_YEAR + 100 * DAY]
     lines = table(
         spark,
         "log_lines",
@@ -145,13 +182,14 @@ def test_a_late_line_displaces_one_kept_months_away(spark, tmp_path):
     manifest = manifest_of(spark, a="Forklifts", b="Forklifts")
     consolidated = ConsolidatedLogs(spark, str(tmp_path))
     consolidated.merge(lines.where("line_id < 4"), manifest)
-    untouched = set(tmp_path.glob("consolidated/log_month=202507/*"))
+    before = set(tmp_path.glob("consolidated/*/part-*"))
 
     changes = consolidated.merge(lines.where("line_id = 4"), manifest)
     assert tuples(changes, "line_id", "change_kind") == [(1, "removed"), (4, "added")]
     assert consolidated.merge(lines, manifest).isEmpty()
     assert column(consolidated.read(), "line_id") == [2, 3, 4]
-    assert untouched and untouched == set(tmp_path.glob("consolidated/log_month=202507/*"))
+    rewritten = before - set(tmp_path.glob("consolidated/*/part-*"))
+    assert [path.parent.name for path in rewritten] == ["log_day=20250101"]
 
 
 def test_merging_in_any_order_equals_consolidating_everything(spark, tmp_path):

@@ -9,12 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.odd_fleet import VEHICLES, write_odd_fleet, write_tables
-from tests.support import assert_matches_sql, column, data_dir, table, tuples
+from tests.support import assert_matches_sql, column, data_dir, table, tuples, with_vectors
 from tinetrack.model import classifier
 from tinetrack.model.history import read_history
 from tinetrack.model.inputs import InputEncoder
 from tinetrack.model.settings import FEATURES, QUICK
-from tinetrack.model.training import history_path, latest_model, run_training
+from tinetrack.model.training import history_path, latest_model, production_model, run_training
 from tinetrack.operators import metrics
 from tinetrack.operators.features import training_features, unlabelled_features
 from tinetrack.plans import models, models_sql
@@ -90,26 +90,96 @@ def test_a_reloaded_model_predicts_the_same_on_odd_readings(spark, tmp_path):
 def test_the_model_sees_the_same_vectors_as_the_input_table(spark, tmp_path):
     features = lifting_fleet(spark, VEHICLES).withColumn("latitude", F.lit(None).cast("double"))
     rows = classifier.labelled_table(features)
-    in_model = classifier.TrainingSet.of(rows, TINY).preprocessing.transform(rows)
-    in_table = InputEncoder.fit(rows, str(tmp_path)).transform(rows)
+    in_model = classifier.TrainingSet.of(rows).preprocessing.transform(rows)
+    in_table = with_vectors(InputEncoder.fit(rows, str(tmp_path)).transform(rows), "inputs")
     np.testing.assert_allclose(
         [vector.toArray() for vector in column(in_model, "features", "row_id")],
         [vector.toArray() for vector in column(in_table, "inputs", "row_id")],
     )
 
 
-def test_vehicles_beyond_the_slot_limit_are_still_told_apart(spark):
-    names = [name for name in "abcdefgh" for _ in range(20)]
-    loaded = [int(name in "cfg") for name in names]
-    readings = table(spark, "forklift_readings", vehicle_id=names, loaded=loaded)
-    rows = classifier.labelled_table(training_features(readings))
-    model = classifier.fit(rows, replace(TINY, max_depth=4, max_categories=2))
-    assert model.stages[1].vocabulary == ["vehicle_id=a", "vehicle_id=b", "direction="]
-    assert classifier.score(model, rows).where("prediction = loaded").count() == len(names)
-    assert classifier.split_gains(model)["vehicle_id"] == pytest.approx(1)
-
-    blank = table(spark, "forklift_readings", vehicle_id=["new"], height=[None], ts_ms=[None])
-    assert 0 < classifier.score(model, unlabelled_features(blank)).first().probability < 1
+def test_every_vehicle_of_a_large_fleet_has_a_slot_and_an_unseen_one_none(spark):
+    names = [f"v{n:03}" for n in range(600)]
+    rows = classifier.labelled_table(lifting_fleet(spark, names))
+    model = classifier.fit(rows, replace(TINY, max_fit_rows=300))
+    assert model.stages[1].vocabulary == [*(f"vehicle_id={name}" for name in names), "direction="]
+    assert classifier.score(model, rows).where("prediction != loaded").isEmpty()
+
+    blank = table(spark, "forklift_readings", vehicle_id=["new", "v599"], ts_ms=[None] * 2)
+    unseen, last = column(model.transform(unlabelled_features(blank)), "features", "row_id")
+    assert unseen.size == 600 + 1 + 11 and not unseen.toArray()[:600].any()
+    assert list(np.flatnonzero(last.toArray()[:600])) == [599]
+
+
+def test_the_trees_get_a_stratified_draw_whatever_the_layout(spark):
+    rows = classifier.labelled_table(lifting_fleet(spark, "abcdefghij"))
+    training_set = classifier.TrainingSet.of(rows)
+    settings = replace(TINY, max_fit_rows=90, fit_rows_per_task=40)
+    drawn, label_rows = training_set.fit_rows(settings)
+    other, _ = replace(training_set, rows=rows.repartition(7)).fit_rows(settings)
+    layouts = [d.select(F.spark_partition_id(), "row_id").collect() for d in (drawn, other)]
+    assert label_rows == {0: 60, 1: 30} == dict(drawn.groupBy("loaded").count().collect())
+    assert layouts[0] == layouts[1] and {task for task, _ in layouts[0]} == {0, 1, 2}
+
+
+def test_the_run_record_and_the_saved_trees_have_the_settings(spark, tmp_path):
+    (record,) = models.training_run_record(spark, data_dir("sf0.001"), str(tmp_path)).collect()
+    run_dir = f"{tmp_path}/models/runs/{record.run_id}"
+    rows = spark.read.parquet(f"{run_dir}/predictions").toPandas()
+    train, test = (rows[rows["split"] == side] for side in ("train", "test"))
+    weight, hits = (1 - rows.loaded).sum() / rows.loaded.sum(), test.loaded @ test.prediction
+    held_out_f1 = 2 * hits / (test.loaded.sum() + test.prediction.sum())
+    expected = {
+        "experiment": "forklifts_experiment",
+        "run_name": "test_run_forklifts_01",
+        "run_id": record.run_id,
+        "train_rows": len(train),
+        "test_rows": len(test),
+        "feature_count": 13,
+        "learning_rate": 0.1,
+        "row_sampling": 0.8,
+        "feature_sampling": 0.8,
+        "positive_weight": weight,
+        "trees": QUICK.trees,
+        "max_depth": QUICK.max_depth,
+        "categorical_features": "vehicle_id,direction",
+        "interval_features": "latitude,longitude,hour,minute",
+        "numeric_features": "speed,height,weekday,angle,height_delta,speed_mean,height_mean",
+        "precision_1": hits / test.prediction.sum(),
+        "recall_1": hits / test.loaded.sum(),
+        "f1_1": held_out_f1,
+        "f1": held_out_f1,
+    }
+    assert list(record.asDict()) == list(expected) and record.asDict() == pytest.approx(expected)
+
+    trees = PipelineModel.load(f"{run_dir}/model").stages[-1]
+    total_weight = (1 - train.loaded).sum() + weight * train.loaded.sum()
+    assert (trees.getSubsamplingRate(), trees.getFeatureSubsetStrategy()) == (0.8, "0.8")
+    assert (trees.getLossType(), trees.getStepSize()) == ("logistic", 0.1)
+    assert trees.getMinWeightFractionPerNode() * total_weight == pytest.approx(3)
+
+
+def test_the_class_weight_decides_where_the_features_cannot(spark):
+    loaded = ([0] * 10 + [1] * 5) * 4
+    alike = table(spark, "forklift_readings", loaded=loaded, ts_ms=[1] * len(loaded))
+    training_set = classifier.TrainingSet.of(classifier.labelled_table(training_features(alike)))
+    for weight, prediction in ((1.0, 0), (8.0, 1)):
+        scored = classifier.score(training_set.boost(TINY, weight), training_set.rows)
+        assert set(column(scored, "prediction")) == {prediction}
+
+
+def test_the_better_of_two_models_is_promoted(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    report = models.promote_load_model(spark, folder, str(tmp_path), replace(QUICK, trees=3))
+    sizes = report.select("model", "experiment", "train_rows", "test_rows", "test_positives")
+    assert_matches_sql(sizes, models_sql.PROMOTION_SIZES, folder)
+    rows = report.collect()
+    (winner,) = [row for row in rows if row.promoted]
+    misses = winner.test_positives - winner.true_pos
+    assert winner.f1 == max(row.f1 for row in rows) >= 0.7
+    assert winner.f1 == pytest.approx(f1(winner.true_pos, winner.false_pos, misses))
+    saved = PipelineModel.load(f"{tmp_path}/models/runs/{winner.run_id}/model")
+    assert production_model(spark, f"{tmp_path}/models").uid == saved.uid
 
 
 def test_the_longest_cut_of_a_model_is_the_model(spark):

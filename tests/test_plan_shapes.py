@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import data_dir, physical_plan
+from tests.support import configured, data_dir, physical_plan
 from tinetrack.operators.features import training_features
+from tinetrack.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tinetrack.plans import (
     activity,
     evaluation,
@@ -67,6 +68,15 @@ def test_lines_are_split_once_and_unused_fields_are_not_parsed(spark):
     assert not re.search("height|latitude|collected_at", plan)
 
 
+@pytest.mark.parametrize("job", [logs.duty_periods, logs.compare_cleaning_modes])
+def test_a_long_log_is_not_parsed_again_for_its_cuts_and_carries(spark, job):
+    sizes = read_table(spark, data_dir("sf0.01"), "log_lines").groupBy("file_name").count()
+    longest = max(size for _, size in sizes.collect())
+    with configured(spark, {MIN_SLICE_ROWS_SETTING: str(longest - 1)}):
+        plan = plan_of(spark, job)
+    assert "_slice" in plan and plan.count("split(") == 1
+
+
 def test_checking_files_parses_no_rows(spark):
     assert "raw_row" not in plan_of(spark, uploads.validate_uploads)
 

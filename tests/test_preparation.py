@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import SparseVector
 
-from tests.support import column, data_dir, open_tables, table, tuples
+from tests.support import column, data_dir, open_tables, physical_plan, table, tuples, with_vectors
+from tinetrack.functions.vectors import read_vectors
 from tinetrack.model.inputs import InputEncoder
 from tinetrack.model.settings import SCALED_FEATURES
 from tinetrack.operators import categories, scaling
@@ -75,12 +76,13 @@ def test_scalings_use_population_statistics_and_spare_constant_features(spark):
     assert set(tuples(scaled, "same", "absent")) == {(0.1, None)}
 
 
-def test_exact_quantiles_agree_with_numpy(spark, both_layouts):
-    values = np.concatenate([np.random.default_rng(1).normal(size=700), np.zeros(300)])
+@pytest.mark.parametrize("outliers", [[], [-1.7e308, 5e-324, 1.7e308, 1.7e308, 1.7e308]])
+def test_exact_quantiles_agree_with_numpy(spark, outliers):
+    values = np.concatenate([np.random.default_rng(1).normal(size=700), np.zeros(300), outliers])
     rows = from_records(spark, zip(values.tolist()), {"x": "double"})
     probabilities = [0, 0.1, 0.25, 0.5, 0.999, 1]
     found = scaling.exact_quantiles(rows, {"x": "x"}, probabilities, len(values))
-    assert found["x"] == pytest.approx(np.quantile(values, probabilities), abs=1e-12)
+    assert found["x"] == pytest.approx(np.quantile(values, probabilities), rel=1e-12, abs=1e-12)
 
 
 def test_one_hot_gives_unseen_values_all_zeros(spark):
@@ -88,21 +90,23 @@ def test_one_hot_gives_unseen_values_all_zeros(spark):
     assert categories.mode_of(known, "vehicle_id") == "B"
     new = table(spark, "forklift_readings", vehicle_id=["b", "c", ""])
     encoded = categories.one_hot(new, "vehicle_id", categories.fit_vocabulary(known, "vehicle_id"))
-    assert column(encoded, "indicator", "row_id") == [
+    assert "Python" not in physical_plan(encoded)
+    assert column(with_vectors(encoded, "indicator"), "indicator", "row_id") == [
         SparseVector(3, {2: 1}), SparseVector(3, {}), SparseVector(3, {0: 1}),
     ]
 
 
 def test_written_vectors_have_the_reported_layout_and_the_fit_can_be_reused(spark, tmp_path):
     preparation.assemble_model_inputs(spark, data_dir("sf0.001"), str(tmp_path))
-    for row in spark.read.parquet(f"{tmp_path}/model_inputs").collect():
+    for row in read_vectors(spark, f"{tmp_path}/model_inputs", "inputs").collect():
         vector = row.inputs.toArray()
         assert len(vector) == row.width
         assert list(np.flatnonzero(vector[:-11])) == [row.vehicle_slot, row.direction_slot]
         assert list(vector[-11:]) == [row[name] for name in SCALED_FEATURES]
 
     new = unlabelled_features(table(spark, "forklift_readings", vehicle_id=["new"], speed=[None]))
-    (encoded,) = InputEncoder.load(spark, f"{tmp_path}/encoder").transform(new).collect()
+    encoder = InputEncoder.load(spark, f"{tmp_path}/encoder")
+    (encoded,) = with_vectors(encoder.transform(new), "inputs").collect()
     assert encoded.inputs.size == row.width
     assert list(np.flatnonzero(encoded.inputs.toArray()[:-11])) == [encoded.direction_slot]
     assert encoded.speed > 0

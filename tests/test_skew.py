@@ -34,7 +34,7 @@ def test_the_manifest_join_splits_a_hot_log(spark):
     )
     entries = readings.selectExpr("file_name", "'Forklifts' AS category").distinct()
     manifest = stage(entries, "manifest")
-    report = duty.retention(duty.mark_kept(listed(readings, manifest)), "category")
+    report = duty.log_totals(duty.mark_kept(listed(readings, manifest)), "category")
     assert report.collect()[0].rows_before == 30_000
     assert "skew=true" in physical_plan(report)
 

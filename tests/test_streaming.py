@@ -67,24 +67,25 @@ def deliver(spark, tmp_path):
 
 
 def test_ingest_accounts_for_every_file_once(spark, tmp_path):
-    landing = tmp_path / "landing"
-    landing.mkdir()
     store = ReadingStore.typed(spark, f"{tmp_path}/store")
+    resent_and_ancient = csv_text(upload_row("a"), upload_row("b", "1999-01-01 00:00:00"))
+    texts = [csv_text(upload_row("a"), "bad"), "", resent_and_ancient, ""]
+    files = table(spark, "uploads", csv_text=texts, file_name=["a.csv"] * 3 + ["a.txt"])
 
     def open_job():
-        return ContinuousIngest(spark, str(landing), store, f"{tmp_path}/output")
+        return ContinuousIngest(spark, f"{tmp_path}/landing", store, f"{tmp_path}/output")
 
-    (landing / "1__a.csv").write_text(csv_text(upload_row("a"), "bad"))
-    (landing / "2__a.csv").write_text("")
-    open_job().catch_up(open_job().source(files_per_batch=1))
+    landing = open_job().landing
+    landing.deliver(files.where("upload_id <= 2"))
+    open_job().catch_up(open_job().source(record_files_per_batch=1))
 
-    resent_and_ancient = csv_text(upload_row("a"), upload_row("b", "1999-01-01 00:00:00"))
-    (landing / "3__a.csv").write_text(resent_and_ancient)
-    os.utime(landing / "3__a.csv", (1e9, 1e9))
-    fail_once_then_catch_up(open_job, open_job().source())
+    landing.deliver(files.where("upload_id = 3"))
+    for record_file in tmp_path.glob("landing/deliveries/part-*"):
+        os.utime(record_file, (1e9, 1e9))
+    fail_once_then_catch_up(open_job, landing.watch())
 
-    (landing / "4__a.txt").write_text("")
-    job = fail_once_then_catch_up(open_job, open_job().source())
+    landing.deliver(files.where("upload_id = 4"))
+    job = fail_once_then_catch_up(open_job, landing.watch())
 
     assert column(job.read(), "ffid", "reading_id") == ["a", "b"]
     assert tuples(job.receipts.read().drop("file_name")) == [
@@ -107,6 +108,17 @@ def test_older_readings_never_replace_the_latest_state(spark, deliver):
     assert states == [("a", 1, 1), ("b", 4, 2), ("c", 1, 1)]
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_vehicles(spark, deliver, tmp_path):
+    texts = [csv_text(*map(upload_row, "abcdefgh")), csv_text(upload_row("a", speed="2"))]
+    files, versions = table(spark, "uploads", csv_text=texts), []
+    for delivery in ("upload_id = 1", "upload_id = 2"):
+        deliver(partial(LatestVehicleState, spark), files, delivery)
+        versions.append(set(tmp_path.glob("output/vehicles/*/part-*")))
+    assert len(versions[0]) > 5 and len(versions[0] - versions[1]) == 1
+    with pytest.raises(ValueError, match="is not a table partitioned by bucket_of_8"):
+        LatestVehicleState(spark, f"{tmp_path}/output", buckets=8)
+
+
 def test_late_readings_revise_their_hour_and_resent_ones_do_not(spark, deliver):
     last_moment, next_hour = "2026-01-05T12:59:59.999999", "2026-01-05T13:00:00"
     texts = [

@@ -8,17 +8,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tinetrack.model import training
 from tinetrack.model.settings import FULL
-from tinetrack.model.training import DEFAULT_RUN_NAME, latest_model
 from tinetrack.operators import metrics
-from tinetrack.parallel import many_small_files
 from tinetrack.plans import consolidation, ingestion, models
 from tinetrack.schema import ddl
 from tinetrack.scratch import save, scratch_scope
 from tinetrack.session import get_session
 from tinetrack.sources.consolidated_csv import read_consolidated
 from tinetrack.sources.database import DatabaseTable
-from tinetrack.sources.landing import read_uploads
+from tinetrack.sources.landing import RECORD_FILES_PER_BATCH, LandingFolder
 from tinetrack.sources.log_folder import read_manifest
 from tinetrack.sources.store import ReadingStore
 from tinetrack.sources.tables import TABLES
@@ -26,6 +25,9 @@ from tinetrack.streaming.uploads import ContinuousIngest
 
 PASSWORD_VARIABLE = "TINETRACK_DB_PASSWORD"
 
+# How often a watched folder is searched for files that were put there without a delivery.
+_LOOSE_FILE_SECONDS = 60
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names and print its report."""
@@ -33,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tinetrack").setLevel(logging.INFO)
     spark = get_session()
-    with scratch_scope(spark), many_small_files(spark):
+    with scratch_scope(spark):
         args.job(spark, args)
 
 
@@ -55,7 +57,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         _read_training_input(spark, args.readings),
         args.model_dir,
         args.run_name,
-        replace(FULL, trees=args.trees, max_depth=args.max_depth),
+        replace(FULL, trees=args.trees, max_depth=args.max_depth, max_fit_rows=args.max_fit_rows),
+        args.experiment,
         across_vehicles=not args.per_vehicle,
     )
     tested = run.predictions.where("split = 'test'")
@@ -66,12 +69,20 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    model = latest_model(spark, args.model_dir, args.run_name)
+    if args.run_name:
+        model = training.latest_model(spark, args.model_dir, args.run_name)
+    else:
+        model = training.production_model(spark, args.model_dir)
     stored = spark.read.schema(ddl(TABLES["stored_readings"])).parquet(args.store)
     predictions = save(models.score_store(model, stored), f"{args.output_dir}/predictions")
     predictions.groupBy("prediction").count().show()
 
 
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    uploads = spark.read.schema(ddl(TABLES["uploads"])).parquet(args.uploads)
+    LandingFolder(spark, args.landing_dir).deliver(uploads)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     store = _open_store(spark, args)
     _show_totals(ingestion.ingest_folder(spark, args.landing_dir, store, args.report_dir).receipts)
@@ -79,16 +90,27 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     job = ContinuousIngest(spark, args.landing_dir, _open_store(spark, args), args.report_dir)
-    job.start(job.source(args.files_per_batch), args.every).awaitTermination()
+    query = job.start(job.source(args.record_files_per_batch), args.every)
+    while not query.awaitTermination(_LOOSE_FILE_SECONDS):
+        job.landing.deliver_loose_files()
     _show_totals(job.receipts.read())
 
 
 def _ingest_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    files, table = LandingFolder(spark, args.landing_dir).read(), _open_database(spark, args)
+    table = replace(table, is_typed=not args.as_text, time_column=args.time_column)
+    _show_totals(ingestion.ingest_to_database(files, table, args.report_dir).receipts)
+
+
+def _clear_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    _open_database(spark, args).clear()
+
+
+def _open_database(spark: SparkSession, args: argparse.Namespace) -> DatabaseTable:
     options = dict(option.split("=", 1) for option in args.option)
     if PASSWORD_VARIABLE in os.environ:
         options["password"] = os.environ[PASSWORD_VARIABLE]
-    table = DatabaseTable(spark, args.url, args.table, options)
-    ingestion.ingest_to_database(read_uploads(spark, args.landing_dir), table).show(truncate=False)
+    return DatabaseTable(spark, args.url, args.table, options)
 
 
 def _read_training_input(spark: SparkSession, path: str) -> DataFrame:
@@ -129,7 +151,9 @@ def _parser() -> argparse.ArgumentParser:
         readings="consolidated CSV, or a table whose name ends in .parquet",
         model_dir="folder for models and the run history",
     )
-    sub.add_argument("--run-name", default=DEFAULT_RUN_NAME)
+    sub.add_argument("--experiment", default=training.DEFAULT_EXPERIMENT)
+    sub.add_argument("--run-name", default=training.DEFAULT_RUN_NAME)
+    sub.add_argument("--max-fit-rows", type=int, default=FULL.max_fit_rows)
     sub.add_argument("--trees", type=int, default=FULL.trees)
     sub.add_argument("--max-depth", type=int, default=FULL.max_depth)
     sub.add_argument("--per-vehicle", action="store_true", help="let no vehicle affect another")
@@ -142,24 +166,26 @@ def _parser() -> argparse.ArgumentParser:
         store="folder of the typed store",
         output_dir="folder for the predictions",
     )
-    sub.add_argument("--run-name", help="use the newest run of this name, not the newest of all")
+    sub.add_argument("--run-name", help="use the newest run of this name, not the promoted one")
 
     landing = {"landing_dir": "folder of uploaded CSV files"}
-    store = {"store": "folder of the store", "report_dir": "folder for receipts and rejects"}
+    reports = {"report_dir": "folder for receipts and rejects"}
+    store = {"store": "folder of the store", **reports}
+    command("deliver", _deliver, "land uploads as files", uploads="table of uploads", **landing)
     ingest = command("ingest", _ingest, "store the new readings of all uploads", **landing, **store)
     watch = command("watch", _watch, "store the uploads since the last run", **landing, **store)
     for sub in (ingest, watch):
         sub.add_argument("--as-text", action="store_true", help="store the fields unparsed")
     watch.add_argument("--every", help='keep running and look at this interval, such as "1 minute"')
-    watch.add_argument("--files-per-batch", type=int)
-
-    sub = command(
-        "ingest-database",
-        _ingest_database,
-        f"insert new readings into a database; the password is read from {PASSWORD_VARIABLE}",
-        **landing,
-        url="JDBC URL",
-    )
-    sub.add_argument("--table", default=DatabaseTable.name)
-    sub.add_argument("--option", action="append", default=[], help="JDBC option as name=value")
+    watch.add_argument("--record-files-per-batch", type=int, default=RECORD_FILES_PER_BATCH)
+
+    url = {"url": f"JDBC URL; the password is read from {PASSWORD_VARIABLE}"}
+    paths = {**landing, **url, **reports}
+    insert = command("ingest-database", _ingest_database, "ingest into a database", **paths)
+    insert.add_argument("--as-text", action="store_true", help="the table holds unparsed text")
+    insert.add_argument("--time-column", default=DatabaseTable.time_column)
+    clear = command("clear-database", _clear_database, "delete all rows of the table", **url)
+    for sub in (insert, clear):
+        sub.add_argument("--table", default=DatabaseTable.name)
+        sub.add_argument("--option", action="append", default=[], help="JDBC option as name=value")
     return parser

@@ -1,6 +1,7 @@
 """Folder lookups through Hadoop's file systems, so that any path Spark can read will do."""
 
-from urllib.parse import unquote
+import string
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +19,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Name the entries of a folder that has few of them; an absent folder has none."""
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    # Asking the JVM for one entry after another would take three calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def file_size(spark: SparkSession, path: str) -> int:
@@ -33,10 +43,10 @@ def file_size(spark: SparkSession, path: str) -> int:
 
 
 def uri_of(spark: SparkSession, path: str) -> str:
-    """Spell a path the way the column ``_metadata.file_path`` does."""
+    """Spell a path as a complete URI in ASCII."""
     file_system, location = hadoop_path(spark, path)
     _, absolute = hadoop_path(spark, file_system.makeQualified(location).toString())
-    return absolute.toUri().toString()
+    return quote(absolute.toUri().toString(), safe=string.punctuation)
 
 
 def count_input_files(rows: DataFrame) -> int:
@@ -45,7 +55,5 @@ def count_input_files(rows: DataFrame) -> int:
 
 
 def input_files(rows: DataFrame) -> list[str]:
-    """The paths in that index. Zero-byte files yield no rows, so only the index shows them."""
-    # DataFrame.inputFiles would fetch them from the JVM one at a time.
-    uris = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles())
-    return [unquote(uri) for uri in uris.mkString("\n").split("\n") if uri]
+    """The paths in that index, for one that is known to be short."""
+    return [unquote(uri) for uri in rows.inputFiles()]

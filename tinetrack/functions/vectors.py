@@ -1,33 +1,28 @@
-"""Sparse Spark ML vectors, built from and taken apart into ordinary columns."""
+"""Sparse Spark ML vectors, built from and taken apart into ordinary columns.
+
+SQL cannot cast a struct to a vector, but in Parquet the two are the same. So vectors are built and
+written as structs, and read back as vectors. Spark ML's encoders are no alternative for a large
+fleet: they put a name for every slot into the schema.
+"""
 
-import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def sparse_vector(width: int, indices: Column, values: Column) -> Column:
-    """A sparse vector from arrays of ascending indices and of their values.
-
-    SQL cannot cast a struct to a vector, but in Arrow the two are the same, so handing the
-    batches back unchanged does it. Spark ML's encoders are no alternative for a large fleet:
-    they put a name for every slot into the schema.
-    """
-
-    @F.arrow_udf(VectorUDT())
-    def as_vectors(structs: pa.Array) -> pa.Array:
-        return structs
-
-    return as_vectors(
-        F.struct(
-            F.lit(0).cast("tinyint").alias("type"),
-            F.lit(width).alias("size"),
-            indices.alias("indices"),
-            values.alias("values"),
-        )
+    """The stored form of a sparse vector, from arrays of ascending indices and of their values."""
+    return F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(width).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
     )
 
 
-def sparse_parts(vector: str) -> Column:
-    """A struct with the ``size``, ``indices`` and ``values`` of a sparse vector."""
-    return F.unwrap_udt(vector)
+def read_vectors(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Read a table whose ``column`` was written by :func:`sparse_vector`, for use in Spark ML."""
+    fields = spark.read.parquet(path).schema
+    typed = [StructField(column, VectorUDT()) if f.name == column else f for f in fields]
+    return spark.read.schema(StructType(typed)).parquet(path)

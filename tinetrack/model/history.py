@@ -33,9 +33,13 @@ RUN_RECORD = {
     **RUN_SUMMARY,
     "accuracy": "double",
     "auc": "double",
+    "test_positives": "bigint",
+    "true_pos": "bigint",
+    "false_pos": "bigint",
     "min_leaf_weight": "int",
     "max_bins": "int",
-    "max_categories": "int",
+    "max_fit_rows": "bigint",
+    "fit_rows_per_task": "bigint",
     "seed": "bigint",
     "model_path": "string",
     "finished_at": "timestamp",

@@ -1,8 +1,8 @@
 """The model's input vectors as a table, for inspection or for other learners.
 
 The layout is that of :mod:`tinetrack.model.classifier`: a slot per vehicle, a slot per
-direction, then the scaled features. Here the vocabularies are tables, so every vehicle has a
-slot however large the fleet is.
+direction, then the scaled features. Here the vocabularies are tables and are applied by joins.
+Write the result, and read it with :func:`tinetrack.functions.vectors.read_vectors`.
 """
 
 from dataclasses import astuple, dataclass

@@ -21,8 +21,6 @@ from tinetrack.parallel import concurrently
 from tinetrack.scratch import stage
 from tinetrack.sources.records import from_records
 
-_SMALL_FIT_ROWS_PER_CORE = 50_000
-
 _CANDIDATE = {
     "max_depth": "int",
     "learning_rate": "double",
@@ -60,7 +58,7 @@ def tune(
     """
     spark = features.sparkSession
     split = split_by_label(classifier.labelled_table(features), seed=settings.seed)
-    training_set = classifier.TrainingSet.of(split.train, settings)
+    training_set = classifier.TrainingSet.of(split.train)
     weight = classifier.positive_weight(split.label_rows)
 
     def trial(depth: int, rate: float) -> tuple[PipelineModel, Row]:
@@ -69,7 +67,7 @@ def tune(
 
     grid = sorted(product(depths, rates))
     trials = [partial(trial, *point) for point in grid]
-    models, results = zip(*_run_fits(spark, trials, split.train_rows))
+    models, results = zip(*_run_fits(spark, trials, split.train_rows, settings))
     best = max(range(len(grid)), key=lambda index: results[index].f1_1)
     models[best].write().overwrite().save(model_path)
     sizes = (split.train_rows, split.test_rows)
@@ -100,8 +98,8 @@ def cross_validate(features: DataFrame, settings: Boosting, folds: int = 5) -> D
         counts = (fold_vehicles, total_rows - fold_rows, fold_rows)
         return fold, *counts, r.support_1, r.true_pos, r.false_pos, r.f1_1
 
-    records = _run_fits(spark, [partial(trial, *size) for size in sorted(sizes)], total_rows)
-    return from_records(spark, records, _FOLD)
+    trials = [partial(trial, *size) for size in sorted(sizes)]
+    return from_records(spark, _run_fits(spark, trials, total_rows, settings), _FOLD)
 
 
 def learning_curve(features: DataFrame, settings: Boosting) -> DataFrame:
@@ -148,9 +146,10 @@ def feature_importance(features: DataFrame, settings: Boosting) -> DataFrame:
     return from_records(features.sparkSession, records, _IMPORTANCE)
 
 
-def _run_fits(spark: SparkSession, fits: Sequence[Callable], rows: int) -> list:
+def _run_fits(spark: SparkSession, fits: Sequence[Callable], rows: int, settings: Boosting) -> list:
     """Small fits leave most cores idle and run side by side; large ones would fight for memory."""
-    if rows > _SMALL_FIT_ROWS_PER_CORE * spark.sparkContext.defaultParallelism:
+    tasks = min(rows, settings.max_fit_rows) / settings.fit_rows_per_task
+    if tasks > spark.sparkContext.defaultParallelism:
         return [fit() for fit in fits]
     return concurrently(spark, *fits)
 

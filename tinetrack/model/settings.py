@@ -18,9 +18,10 @@ FEATURES = (*CATEGORICAL_FEATURES, *SCALED_FEATURES)
 class Boosting:
     """Settings of the boosted trees. The defaults are the full-size model.
 
-    Spark's trees store every slot for every training row, so a slot per vehicle would cost
-    readings times vehicles. In a fleet of more than ``max_categories`` vehicles the busiest get
-    the slots, and ten more inputs carry a hash of the identifier that tells all others apart.
+    Every training vehicle has a one-hot slot, and Spark's trees keep four bytes for every slot of
+    every row they are given. So they are given at most ``max_fit_rows`` labelled rows, a seeded
+    draw with the same label shares, in tasks of ``fit_rows_per_task``. The split, preprocessing,
+    class weight, scoring and metrics always use all their rows.
     """
 
     trees: int = 1_000
@@ -30,11 +31,12 @@ class Boosting:
     feature_sampling: float = 0.8
     min_leaf_weight: int = 3
     max_bins: int = 64
-    max_categories: int = 512
+    max_fit_rows: int = 2_000_000
+    fit_rows_per_task: int = 6_250
     seed: int = 42
 
 
 FULL = Boosting()
 
 # Spark runs one job per level of each tree. This size suits reports and comparisons.
-QUICK = Boosting(trees=6, max_depth=5)
+QUICK = Boosting(trees=6, max_depth=5, max_fit_rows=50_000)

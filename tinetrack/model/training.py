@@ -1,7 +1,7 @@
 """A recorded training run: split, fit, save, reload, evaluate.
 
-A model location holds ``history`` and, under ``runs/<run_id>``, each run's ``model``,
-``predictions``, ``confusion_matrix`` and ``classification_report``.
+A model location holds ``history``, ``promotions`` and, under ``runs/<run_id>``, each run's
+``model``, ``predictions``, ``confusion_matrix`` and ``classification_report``.
 """
 
 import logging
@@ -24,9 +24,11 @@ from tinetrack.model.settings import (
     Boosting,
 )
 from tinetrack.operators import metrics
-from tinetrack.operators.split import split_by_label
+from tinetrack.operators.split import Split, split_by_label
 from tinetrack.parallel import concurrently, spread
 from tinetrack.scratch import save
+from tinetrack.sources.ledger import Ledger
+from tinetrack.sources.records import from_records
 
 log = logging.getLogger(__name__)
 
@@ -67,12 +69,24 @@ def run_training(
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> TrainingRun:
     """Train on 80% of a feature table, evaluate the saved model on the rest and record the run."""
-    spark = features.sparkSession
+    split = split_by_label(classifier.labelled_table(features), seed=settings.seed)
+    weight = classifier.positive_weight(split.label_rows)
+    return run_on_split(split, weight, model_dir, run_name, settings, experiment)
+
+
+def run_on_split(
+    split: Split,
+    weight: float,
+    model_dir: str,
+    run_name: str,
+    settings: Boosting,
+    experiment: str,
+) -> TrainingRun:
+    """Do a recorded run on rows that are already split, with loaded readings given ``weight``."""
+    spark = split.rows.sparkSession
     run_id = uuid.uuid4().hex
     run_dir = f"{model_dir}/runs/{run_id}"
 
-    split = split_by_label(classifier.labelled_table(features), seed=settings.seed)
-    weight = classifier.positive_weight(split.label_rows)
     fitted = classifier.fit(split.train, settings, weight)
     model = classifier.save_and_reload(fitted, f"{run_dir}/model")
 
@@ -81,7 +95,8 @@ def run_training(
         scored.select("row_id", "vehicle_id", "loaded", "split", "probability", "prediction"),
         f"{run_dir}/predictions",
     )
-    counts = metrics.outcome_counts(predictions.where("split = 'test'"))
+    outcomes = metrics.outcome_counts(predictions.where("split = 'test'")).collect()
+    counts = from_records(spark, outcomes, dict.fromkeys(metrics.OUTCOMES, "bigint"))
     measures, *_ = concurrently(
         spark,
         lambda: metrics.with_measures(counts).first().asDict(),
@@ -103,12 +118,27 @@ def run_training(
         "categorical_features": ",".join(CATEGORICAL_FEATURES),
         "interval_features": ",".join(INTERVAL_FEATURES),
         "numeric_features": ",".join(NUMERIC_FEATURES),
+        "test_positives": measures["support_1"],
         "f1": measures["f1_1"],
     }
     append_run(spark, history_path(model_dir), record | asdict(settings) | measures)
     return TrainingRun(run_id, model_dir, model, predictions)
 
 
+def promote(spark: SparkSession, model_dir: str, run_id: str) -> None:
+    """Record that from now on this run's model is the one to score with."""
+    promotions = _promotions(spark, model_dir)
+    promotions.add(from_records(spark, [(datetime.now(UTC), run_id)], promotions.columns))
+
+
+def production_model(spark: SparkSession, model_dir: str) -> PipelineModel:
+    """Load the model that was promoted last, or the newest if none ever was."""
+    last = _promotions(spark, model_dir).read().orderBy(F.desc("promoted_at")).first()
+    if last is None:
+        return latest_model(spark, model_dir)
+    return PipelineModel.load(f"{model_dir}/runs/{last.run_id}/model")
+
+
 def history_path(model_dir: str) -> str:
     """Where the runs of a model location are recorded."""
     return f"{model_dir}/history"
@@ -123,3 +153,8 @@ def latest_model(spark: SparkSession, model_dir: str, run_name: str | None = Non
     if newest is None:
         raise LookupError(f"{model_dir} has no run called {run_name}")
     return PipelineModel.load(f"{model_dir}/runs/{newest.run_id}/model")
+
+
+def _promotions(spark: SparkSession, model_dir: str) -> Ledger:
+    columns = {"promoted_at": "timestamp", "run_id": "string"}
+    return Ledger(spark, f"{model_dir}/promotions", columns, list(columns))

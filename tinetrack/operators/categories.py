@@ -12,15 +12,16 @@ from tinetrack.operators.ordered import OrderedRows, Ordering, Running
 from tinetrack.scratch import stage
 
 
-def most_frequent(rows: DataFrame, column: str, limit: int = 1) -> list[str]:
-    """Up to ``limit`` values by falling frequency; ties go to the smaller by code point."""
-    counts = _value_counts(rows, column).orderBy(F.desc("count"), "value")
-    return [row.value for row in counts.take(limit)]
+def by_frequency(rows: DataFrame, column: str) -> list[str]:
+    """All values by falling frequency, for a model that must hold its whole vocabulary."""
+    counts = _value_counts(rows, column).toArrow()
+    return counts.sort_by([("count", "descending"), ("value", "ascending")])["value"].to_pylist()
 
 
 def mode_of(rows: DataFrame, column: str) -> str | None:
-    """The most frequent value, if there is any."""
-    return next(iter(most_frequent(rows, column)), None)
+    """The most frequent value, if there is any; ties go to the smaller by code point."""
+    top = _value_counts(rows, column).orderBy(F.desc("count"), "value").first()
+    return top and top.value
 
 
 def fill_with(rows: DataFrame, column: str, value: str | None) -> DataFrame:
@@ -43,7 +44,7 @@ def with_slot(rows: DataFrame, column: str, vocabulary: DataFrame, slot: str) ->
 
 
 def one_hot(rows: DataFrame, column: str, vocabulary: DataFrame) -> DataFrame:
-    """Add ``indicator``, a vector with a 1 in the value's slot; all zeros for an unseen value."""
+    """Add ``indicator``, a stored vector with a 1 in the value's slot; all zeros if unseen."""
     indicator = sparse_vector(
         vocabulary.count(),
         F.expr("if(slot IS NULL, array(), array(slot))"),

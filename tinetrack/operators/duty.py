@@ -43,27 +43,30 @@ def kept_only(marked: DataFrame) -> DataFrame:
     return marked.where("kept").drop("kept")
 
 
-def retention(marked: DataFrame, *by: str) -> DataFrame:
-    """Count each group's readings before and after the duty filter."""
-    return (
-        marked.groupBy(*by)
-        .agg(F.count("*").alias("rows_before"), F.count_if("kept").alias("rows_after"))
-        .withColumn("kept_pct", percent("rows_after", "rows_before"))
+def log_totals(marked: DataFrame, *by: str) -> DataFrame:
+    """Per log, all the counts and times that :func:`retention` and the summary are drawn from."""
+    return marked.groupBy(*by).agg(
+        F.expr("count(*) AS rows_before"),
+        F.expr("count_if(kept) AS rows_after"),
+        F.expr("count_if(on_duty = 1) AS on_duty"),
+        F.expr("min(ts_ms) FILTER (WHERE kept) AS first_ms"),
+        F.expr("max(ts_ms) FILTER (WHERE kept) AS last_ms"),
     )
 
 
-def category_summary(kept: DataFrame) -> DataFrame:
-    """Files, readings, on-duty share and time range of each category."""
-    per_file = kept.groupBy("category", "file_name").agg(
-        F.count("*").alias("readings"),
-        F.expr("count_if(on_duty = 1)").alias("on_duty"),
-        F.min("ts_ms").alias("first_ms"),
-        F.max("ts_ms").alias("last_ms"),
-    )
-    return per_file.groupBy("category").agg(
+def retention(totals: DataFrame) -> DataFrame:
+    """Each log's readings before and after the duty filter."""
+    counts = totals.drop("on_duty", "first_ms", "last_ms")
+    return counts.withColumn("kept_pct", percent("rows_after", "rows_before"))
+
+
+def category_summary(totals: DataFrame) -> DataFrame:
+    """Files, kept readings, on-duty share and time range of each category."""
+    contributing = totals.where("rows_after > 0")
+    return contributing.groupBy("category").agg(
         F.count("*").alias("file_count"),
-        F.sum("readings").alias("total_rows"),
-        percent("sum(on_duty)", "sum(readings)").alias("on_duty_pct"),
+        F.sum("rows_after").alias("total_rows"),
+        percent("sum(on_duty)", "sum(rows_after)").alias("on_duty_pct"),
         time_text("min(first_ms)").alias("first_time"),
         time_text("max(last_ms)").alias("last_time"),
     )

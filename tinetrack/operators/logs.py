@@ -27,17 +27,18 @@ _TEXT = {name: f"get(fields, {index})" for index, name in enumerate(READING)}
 _FITS = f"size(fields) <= {len(READING)}"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *, already_spread: bool = False) -> DataFrame:
     """Add the eight typed fields and ``defect``, which says why a line is not usable.
 
-    Missing and junk fields are null, except that such a duty flag counts as off duty.
+    Missing and junk fields are null, except that such a duty flag counts as off duty. Lines from a
+    small table are dealt out to all cores first, unless they are ``already_spread``.
     """
     present = " + ".join(f"int(NOT {is_missing(text)})" for text in _TEXT.values())
     defect = f"""CASE WHEN NOT {_FITS} THEN '{TOO_MANY_FIELDS}'
                       WHEN {present} < {MIN_PRESENT_FIELDS} THEN '{INCOMPLETE}' END"""
     values = {name: parse_as(text, READING[name]) for name, text in _TEXT.items()}
     values["on_duty"] = f"coalesce({values['on_duty']}, 0)"
-    return _split(lines).selectExpr(
+    return _split(lines if already_spread else spread(lines, "line_id")).selectExpr(
         *lines.columns,
         *(f"{value} AS {name}" for name, value in values.items()),
         f"{defect} AS defect",
@@ -86,7 +87,7 @@ def field_quality(lines: DataFrame) -> DataFrame:
         for name, text in _TEXT.items()
     ]
     return (
-        _split(lines)
+        _split(spread(lines, "line_id"))
         .where(_FITS)
         .groupBy("file_name")
         .agg(F.count("*").alias("lines"), F.expr(f"array({', '.join(counts)}) AS counts"))
@@ -126,4 +127,4 @@ def reconcile(manifest: DataFrame, files: DataFrame, lines: DataFrame) -> DataFr
 
 def _split(lines: DataFrame) -> DataFrame:
     fields = f"split(raw_line, ';', {len(READING) + 1}) AS fields"
-    return computed_once(spread(lines, "line_id").selectExpr("*", fields), "fields")
+    return computed_once(lines.selectExpr("*", fields), "fields")

@@ -25,6 +25,7 @@ from tinetrack.operators.slicing import (
     find_long_series,
     without_copies,
 )
+from tinetrack.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -99,9 +100,14 @@ class OrderedRows:
 
         The reaches of expressions that build on each other add up. ``sized_by`` may name a
         DataFrame with about as many rows per key that is cheaper to count, such as the lines
-        that ``rows`` are parsed from.
+        that ``rows`` are parsed from. The long series among such costly rows are computed once,
+        into a scratch table from which cuts and carries are then taken.
         """
         long_series = find_long_series(rows if sized_by is None else sized_by, ordering.key)
+        if long_series and sized_by is not None:
+            is_long = long_series.predicate
+            others = rows.where(~is_long.eqNullSafe(True))
+            rows = others.union(stage(rows.where(is_long), "long_series"))
         cuts = choose_cuts(rows, ordering.position(), long_series, reach)
         return cls(rows, ordering, cuts).applied_to(rows)
 

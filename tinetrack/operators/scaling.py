@@ -5,21 +5,24 @@ turn a constant column into zeros and fail on one without values.
 """
 
 import math
+import sys
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tinetrack.operators.ordered import OrderedRows, Ordering, Running
 from tinetrack.operators.profiles import profile
-from tinetrack.scratch import stage
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 # An estimated quartile is off by at most 1 / this of the rows.
 QUARTILE_ACCURACY = 5_000
 
+_HISTOGRAM_BUCKETS = 4_096
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -79,24 +82,12 @@ def exact_quantiles(
 ) -> dict[str, list[float]]:
     """Interpolated quantiles of named, never-null SQL ``values`` over ``row_count`` rows.
 
-    Spark's ``percentile`` gathers every distinct value in one task. Here the distinct values are
-    counted and ranked in parallel, and only the two around each quantile are fetched.
+    Spark's ``percentile`` gathers every distinct value in one task. Here only the two values around
+    each quantile are looked for, by histograms that narrow down where they lie.
     """
-    pairs = ", ".join(f"'{name}', {value}" for name, value in values.items())
-    long_form = rows.selectExpr(f"stack({len(values)}, {pairs}) AS (feature, value)")
-    histogram = long_form.groupBy("feature", "value").agg(F.count("*").alias("copies"))
-    series = OrderedRows.of(stage(histogram, "values"), Ordering("feature", ("value",)))
-    ranked = series.with_running(end=Running.sum(F.col("copies"))).result()
-
     places = [probability * (row_count - 1) for probability in probabilities]
     ranks = {rounded(place) for place in places for rounded in (math.floor, math.ceil)}
-    holds_rank = " OR ".join(f"end - copies <= {rank} AND {rank} < end" for rank in ranks)
-    value_at = {
-        (row.feature, rank): row.value
-        for row in ranked.where(holds_rank).collect()
-        for rank in ranks
-        if row.end - row.copies <= rank < row.end
-    }
+    value_at = _values_at(rows.selectExpr(*(f"{v} AS {n}" for n, v in values.items())), ranks)
 
     def interpolated(name: str, place: float) -> float:
         below, above = value_at[name, math.floor(place)], value_at[name, math.ceil(place)]
@@ -123,6 +114,40 @@ def estimated_quartiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return profile(rows, [], "feature", names, statistics)
 
 
+def _values_at(rows: DataFrame, ranks: set[int]) -> dict[tuple[str, int], float]:
+    """Each column's value at each rank, counted from 0, without a sort.
+
+    A pass counts the values in equal parts of every span that still holds a wanted rank. The next
+    span runs from the least to the greatest value of the right part, until those are the same.
+    """
+    spans = {(name, rank): (-math.inf, math.inf, rank) for name in rows.columns for rank in ranks}
+    while wide := list({(n, low, high) for (n, _), (low, high, _) in spans.items() if low < high}):
+        parts = ", ".join(f"{i}, {_part_of(*span)}, {span[0]}" for i, span in enumerate(wide))
+        placed = rows.selectExpr(f"stack({len(wide)}, {parts}) AS (span, part, value)")
+        counted = placed.where("part IS NOT NULL").groupBy("span", "part")
+        found = counted.agg(F.count("*"), F.min("value"), F.max("value")).toArrow()
+        histograms = {span: [] for span in wide}
+        for index, _, *part in sorted(zip(*found.to_pydict().values())):
+            histograms[wide[index]].append(part)
+        for (name, rank), (low, high, within) in spans.items():
+            if histogram := histograms.get((name, low, high)):
+                before = [0, *accumulate(count for count, _, _ in histogram)]
+                index = bisect_right(before, within) - 1
+                spans[name, rank] = *histogram[index][1:], within - before[index]
+    return {wanted: low for wanted, (low, _, _) in spans.items()}
+
+
+def _part_of(name: str, low: float, high: float) -> str:
+    """SQL for the part of a span that a value is in. The first pass sets the finite ones apart."""
+    if math.isinf(low):
+        limit = _double(sys.float_info.max)
+        return f"bigint({name} >= -{limit}) + int({name} > {limit}) + int(isnan({name}))"
+    unit = max(abs(low), abs(high))
+    offset = f"{name} / {_double(unit)} - {_double(low / unit)}"
+    bucket = f"floor(({offset}) * {_double(_HISTOGRAM_BUCKETS / (high / unit - low / unit))})"
+    return f"if({name} BETWEEN {_double(low)} AND {_double(high)}, {bucket}, NULL)"
+
+
 def _moments(rows: DataFrame, names: Sequence[str]) -> dict[str, Row]:
     """Counts, mean and deviation after filling, which adds rows but no squared distance."""
 

@@ -1,9 +1,9 @@
 """Validation and parsing of uploaded CSV files.
 
-The input has one row per file: ``upload_id``, ``file_name`` and ``csv_text``. Other columns pass
-through. Lines end at LF or CRLF even inside quotes, so a stray quote spoils one row and not the
-rest of its file. Spark's CSV reader is not used because it accepts headers in the wrong case and
-repairs broken quoting silently.
+The input has one row per file: ``upload_id``, ``file_name`` and ``csv_text``, which is null for a
+file that could not be read. Other columns pass through. Lines end at LF or CRLF even inside quotes,
+so a stray quote spoils one row and not the rest of its file. Spark's CSV reader is not used because
+it accepts headers in the wrong case and repairs broken quoting silently.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,24 @@ from tinetrack.schema import STORED_READING, UPLOAD_HEADER
 
 ACCEPTED = "accepted"
 
+RECEIPT = {
+    "upload_id": "bigint",
+    "file_name": "string",
+    "status": "string",
+    "rows_read": "bigint",
+    "rows_rejected": "bigint",
+    "rows_known": "bigint",
+    "rows_repeated": "bigint",
+    "rows_stored": "bigint",
+}
+REJECT = {
+    "upload_id": "bigint",
+    "row_no": "bigint",
+    "reason": "string",
+    "field_name": "string",
+    "raw_row": "string",
+}
+
 # Predicates on the output of typed_rows and text_rows.
 IS_VALID = "row_no IS NOT NULL AND reason IS NULL"
 IS_REJECTED = "row_no IS NOT NULL AND reason IS NOT NULL"
@@ -84,7 +102,7 @@ def valid(rows: DataFrame) -> DataFrame:
 
 def rejected(rows: DataFrame) -> DataFrame:
     """The refused rows as they were sent, with the reason."""
-    return rows.where(IS_REJECTED).select("upload_id", "row_no", "reason", "field_name", "raw_row")
+    return rows.where(IS_REJECTED).select(*REJECT)
 
 
 def valid_readings(uploads: DataFrame) -> DataFrame:
@@ -159,6 +177,7 @@ def _judge_files(uploads: DataFrame) -> DataFrame:
     text = f"if(startswith(csv_text, '{_BYTE_ORDER_MARK}'), substr(csv_text, 2), csv_text)"
     lines = rf"filter(split(replace({text}, '\r\n', '\n'), '\n'), line -> trim(line) != '')"
     status = rf"""CASE WHEN NOT endswith(file_name, '.csv') THEN 'bad_extension'
+                       WHEN lines IS NULL THEN 'unreadable'
                        WHEN (get(lines, 0) RLIKE r'^{_HEADER}\z') IS NOT TRUE THEN 'bad_header'
                        WHEN size(lines) = 1 THEN 'empty'
                        ELSE '{ACCEPTED}' END"""

@@ -1,6 +1,7 @@
 """From a folder of raw vehicle logs to the readings in and around duty periods.
 
-The text is scanned and parsed once; every output and report is drawn from that one pass.
+The text is scanned and parsed once, and all reports are drawn from one aggregate per log. A log
+that cannot be read is left out whole and reported; it never stops the job.
 """
 
 import logging
@@ -11,38 +12,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tinetrack import folders
 from tinetrack.functions.duty import near_duty, touches_duty
 from tinetrack.operators import duty, logs
-from tinetrack.operators.readings import listed
-from tinetrack.parallel import concurrently, many_small_files
+from tinetrack.parallel import concurrently
 from tinetrack.schema import READING
 from tinetrack.scratch import save, stage
 from tinetrack.sources.consolidated_csv import write_consolidated
-from tinetrack.sources.log_folder import LogFolder
+from tinetrack.sources.log_folder import read_logs
 
 log = logging.getLogger(__name__)
 
-# Each category gets an output and a job of its own, so a manifest may name only so many.
-MAX_CATEGORIES = 100
-
 _CSV_ORDER = ("ts_ms", "file_name", "seq_no")
+_IS_OVERLONG = f"defect = '{logs.TOO_MANY_FIELDS}'"
 
 
 @dataclass(frozen=True)
 class CleanedLogs:
-    """The kept readings, their share of each log, and the overlong lines that were set aside."""
+    """The kept readings, their share of each log, and the lines and logs that were left out."""
 
     readings: DataFrame
     retention: DataFrame
     set_aside: DataFrame
+    skipped_files: DataFrame
 
 
 @dataclass(frozen=True)
 class Consolidation(CleanedLogs):
-    """Cleaned logs with a summary per category and the listed files that do not exist."""
+    """Cleaned logs with a summary per category and the outcome of every listed log."""
 
     summary: DataFrame
-    missing_files: DataFrame
+    outcomes: DataFrame
 
 
 def consolidate_folder(
@@ -57,25 +57,21 @@ def consolidate_folder(
 
     On-duty readings are kept with one reading before and two after each duty period, whatever
     their time and position. ``strict`` cleans as :func:`clean_folder` does instead. A category
-    without readings is not written. The reports go to Parquet tables in ``output_dir``.
+    without readings gets no CSV, and one left from an earlier run is overwritten without rows.
+    The reports go to Parquet tables in ``output_dir``.
     """
-    folder = LogFolder(spark, input_dir)
-    parsed = _parse(listed(folder.lines(), manifest))
-    absent = manifest.join(folder.files(), "file_name", "left_anti")
-    marked, set_aside, missing_files = concurrently(
-        spark,
-        lambda: stage(_mark(parsed, strict), "marked"),
-        lambda: _set_aside(parsed, output_dir),
-        lambda: _report_missing(absent, output_dir),
-    )
+    paths = _category_paths(manifest, output_dir)
+    marked, set_aside, skipped = _scan(read_logs(spark, input_dir, manifest), output_dir, strict)
     readings = duty.kept_only(marked).select("category", "file_name", "seq_no", *READING)
-    retention, summary, _ = concurrently(
+    totals = stage(duty.log_totals(marked, "file_name", "category"), "log_totals")
+    retention, summary = concurrently(
         spark,
-        lambda: save(duty.retention(marked, "file_name", "category"), f"{output_dir}/retention"),
-        lambda: _report_summary(readings, output_dir),
-        lambda: _write_categories(readings, output_dir),
+        lambda: save(duty.retention(totals), f"{output_dir}/retention"),
+        lambda: save(duty.category_summary(totals), f"{output_dir}/summary"),
     )
-    return Consolidation(readings, retention, set_aside, summary, missing_files)
+    _write_categories(readings, paths, _log_summary(summary))
+    outcomes = _outcomes(manifest, skipped, totals)
+    return Consolidation(readings, retention, set_aside, skipped, summary, outcomes)
 
 
 def clean_folder(spark: SparkSession, input_dir: str, output_dir: str) -> CleanedLogs:
@@ -84,69 +80,83 @@ def clean_folder(spark: SparkSession, input_dir: str, output_dir: str) -> Cleane
     Readings with an impossible position or time go first. Of the rest, on-duty readings are kept
     with one reading on either side of each duty period.
     """
-    parsed = _parse(LogFolder(spark, input_dir).lines())
-    marked, set_aside = concurrently(
-        spark,
-        lambda: stage(_mark(parsed, strict=True), "marked"),
-        lambda: _set_aside(parsed, output_dir),
-    )
+    marked, set_aside, skipped = _scan(read_logs(spark, input_dir), output_dir, strict=True)
     kept = duty.kept_only(marked).select("file_name", "seq_no", *READING)
+    totals = duty.log_totals(marked, "file_name")
     readings, retention = concurrently(
         spark,
         lambda: save(kept, f"{output_dir}/readings"),
-        lambda: save(duty.retention(marked, "file_name"), f"{output_dir}/retention"),
+        lambda: save(duty.retention(totals), f"{output_dir}/retention"),
     )
-    return CleanedLogs(readings, retention, set_aside)
+    return CleanedLogs(readings, retention, set_aside, skipped)
 
 
 def category_path(output_dir: str, category: str) -> str:
     """Where the consolidated CSV of a category is written, such as ``forklifts_combined``."""
-    if not re.fullmatch(r"[A-Za-z0-9][\w -]*", category):
+    if not re.fullmatch(r"[A-Za-z0-9][\w -]*", category or ""):
         raise ValueError(f"category {category!r} cannot name an output folder")
     return f"{output_dir}/{category.lower()}_combined"
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    only_if_overlong = F.expr(f"if(defect = '{logs.TOO_MANY_FIELDS}', raw_line, NULL)")
-    with many_small_files(lines.sparkSession):
-        return stage(logs.parse_lines(lines).withColumn("raw_line", only_if_overlong), "parsed")
-
+def _category_paths(manifest: DataFrame, output_dir: str) -> dict[str, str]:
+    names = [name for (name,) in manifest.select("category").distinct().collect()]
+    paths = {name: category_path(output_dir, name) for name in names}
+    if len(set(paths.values())) < len(names):
+        raise ValueError("the categories must be distinct in lower case")
+    return paths
 
-def _mark(parsed: DataFrame, strict: bool) -> DataFrame:
-    readings = logs.strictly_valid(logs.usable(parsed)) if strict else logs.usable(parsed)
-    rule = touches_duty if strict else near_duty
-    return duty.mark_kept(readings, rule=rule, numbered=True, sized_by=parsed).drop("line_id")
 
+def _scan(lines: DataFrame, output_dir: str, strict: bool) -> tuple[DataFrame, ...]:
+    """The marked readings of the sound logs, their overlong lines, and the logs skipped."""
+    spark = lines.sparkSession
+    parsed = logs.parse_lines(lines, already_spread=True)
+    only_if_overlong = F.expr(f"if({_IS_OVERLONG}, raw_line, NULL)")
+    parsed = stage(parsed.withColumn("raw_line", only_if_overlong), "parsed")
 
-def _set_aside(parsed: DataFrame, output_dir: str) -> DataFrame:
-    overlong = parsed.where(f"defect = '{logs.TOO_MANY_FIELDS}'")
-    return save(overlong.select("file_name", "raw_line"), f"{output_dir}/set_aside")
+    faults = parsed.where("fault IS NOT NULL").groupBy("file_name", "category", "fault")
+    skipped = save(faults.agg(F.min("error").alias("error")), f"{output_dir}/skipped_files")
+    if count := skipped.count():
+        log.warning("skipped %d missing or unreadable logs: %s/skipped_files", count, output_dir)
+    sound = parsed.join(skipped, "file_name", "left_anti").drop("fault", "error")
 
-
-def _report_missing(absent: DataFrame, output_dir: str) -> DataFrame:
-    missing = save(absent, f"{output_dir}/missing_files")
-    if count := missing.count():
-        log.warning("skipped %d listed logs that do not exist: %s/missing_files", count, output_dir)
-    return missing
+    readings = logs.strictly_valid(logs.usable(sound)) if strict else logs.usable(sound)
+    mark = partial(duty.mark_kept, rule=touches_duty if strict else near_duty, numbered=True)
+    overlong = sound.where(_IS_OVERLONG).select("file_name", "raw_line")
+    marked, set_aside = concurrently(
+        spark,
+        lambda: stage(mark(readings).drop("line_id"), "marked"),
+        lambda: save(overlong, f"{output_dir}/set_aside"),
+    )
+    return marked, set_aside, skipped
 
 
-def _report_summary(readings: DataFrame, output_dir: str) -> DataFrame:
-    summary = save(duty.category_summary(readings), f"{output_dir}/summary")
-    for row in summary.take(MAX_CATEGORIES):
+def _log_summary(summary: DataFrame) -> list[str]:
+    """Log each category that has readings, and return their names."""
+    rows = summary.collect()
+    for row in rows:
         log.info(
             "{category}: {file_count} files, {total_rows:,} rows, {on_duty_pct}% on duty, "
             "{first_time} to {last_time}".format_map(row.asDict())
         )
-    return summary
+    return [row.category for row in rows]
 
 
-def _write_categories(readings: DataFrame, output_dir: str) -> None:
-    found = readings.select("category").distinct().take(MAX_CATEGORIES + 1)
-    paths = {category_path(output_dir, category): category for (category,) in found}
-    if len(found) > MAX_CATEGORIES or len(paths) < len(found):
-        raise ValueError(f"expected up to {MAX_CATEGORIES} categories, distinct in lower case")
+def _write_categories(readings: DataFrame, paths: dict[str, str], filled: list[str]) -> None:
+    spark = readings.sparkSession
     writes = [
         partial(write_consolidated, readings.where(F.col("category") == category), path, _CSV_ORDER)
-        for path, category in paths.items()
+        for category, path in paths.items()
+        if category in filled or folders.exists(spark, path)
     ]
-    concurrently(readings.sparkSession, *writes)
+    concurrently(spark, *writes)
+
+
+def _outcomes(manifest: DataFrame, skipped: DataFrame, totals: DataFrame) -> DataFrame:
+    key = ["file_name", "category"]
+    known = manifest.select(*key).join(skipped, key, "left").join(totals, key, "left")
+    return known.selectExpr(
+        *key,
+        "coalesce(fault, if(rows_after > 0, 'consolidated', 'no_rows')) AS outcome",
+        "coalesce(rows_after, 0) AS rows_written",
+        "error",
+    )

@@ -3,9 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tinetrack.model.settings import SCALED_FEATURES
+from tinetrack.functions.times import epoch_day
+from tinetrack.model.settings import CATEGORICAL_FEATURES, SCALED_FEATURES
 from tinetrack.operators import features, profiles
+from tinetrack.operators.drift import drift
 from tinetrack.operators.labels import LABELLED
 from tinetrack.operators.readings import STORE_ORDER, from_store
 from tinetrack.plans.outputs import write_output
@@ -62,6 +65,16 @@ def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_by_label(table.where(LABELLED), SCALED_FEATURES)
 
 
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each month's stored readings lie from those that the model learns from."""
+    training = features.training_features(read_table(spark, data_dir, "forklift_readings"))
+    stored = from_store(read_table(spark, data_dir, "stored_readings"))
+    date = F.date_from_unix_date(epoch_day("ts_ms").cast("int")).cast("string")
+    recent = features.unlabelled_features(stored, STORE_ORDER)
+    monthly = recent.withColumn("period", F.substring_index(date, "-", 2))
+    return drift(training.where(LABELLED), monthly, CATEGORICAL_FEATURES, SCALED_FEATURES)
+
+
 def sensor_clip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per vehicle how often height and speed exceed their caps."""
     return profiles.clip_report(read_table(spark, data_dir, "forklift_readings"))

@@ -1,6 +1,6 @@
 """DuckDB statements of the results of :mod:`tinetrack.plans.features`."""
 
-from tinetrack.model.settings import SCALED_FEATURES
+from tinetrack.model.settings import CATEGORICAL_FEATURES, SCALED_FEATURES
 from tinetrack.plans.shared_sql import (
     CAPPED_HEIGHT,
     CAPPED_SPEED,
@@ -55,3 +55,42 @@ SELECT vehicle_id, 'speed', count(speed), count(*) FILTER (speed > 20), max(spee
     avg(speed), avg({CAPPED_SPEED})
 FROM {IDENTIFIED} GROUP BY vehicle_id
 """
+
+_LONG_FORM = " UNION ALL ".join(
+    [f"SELECT period, '{n}', {n}, NULL::DOUBLE FROM sides" for n in CATEGORICAL_FEATURES]
+    + [f"SELECT period, '{n}', NULL, round({n}::DOUBLE, 6) FROM sides" for n in SCALED_FEATURES]
+)
+
+MONTHLY_DRIFT = f"""
+WITH {CONVERTED_STORE},
+sides AS (
+    SELECT strftime(read_at, '%Y-%m') AS period, vehicle_id, latitude, longitude, {_FEATURES}
+    FROM {with_motion("store", "read_at, row_id")}
+    UNION ALL BY NAME SELECT * FROM ({VEHICLE_FEATURES}) WHERE loaded IN (0, 1)
+),
+long_form(period, feature, text, number) AS ({_LONG_FORM}),
+counted AS (
+    SELECT months.period, feature, text, number, text IS NULL AND number IS NULL AS is_null,
+        count(*) - count(long_form.period) AS old, count(long_form.period) AS new
+    FROM (SELECT DISTINCT period FROM sides) months
+    JOIN long_form ON coalesce(long_form.period, months.period) = months.period
+    GROUP BY ALL
+),
+gaps AS (
+    SELECT period, feature, text,
+        abs(old / sum(old) OVER cell - new / sum(new) OVER cell) AS of_shares,
+        abs(sum(old) OVER (cell ORDER BY number) / sum(old) OVER cell
+            - sum(new) OVER (cell ORDER BY number) / sum(new) OVER cell) AS of_totals
+    FROM counted WHERE NOT is_null WINDOW cell AS (PARTITION BY period, feature)
+)
+SELECT period, feature, training_values, period_values, period_nulls,
+    if(training_values > 0 AND period_values > 0, distance, NULL) AS distance
+FROM (
+    SELECT period, feature, sum(if(is_null, 0, old))::BIGINT AS training_values,
+        sum(if(is_null, 0, new))::BIGINT AS period_values,
+        sum(if(is_null, new, 0))::BIGINT AS period_nulls
+    FROM counted GROUP BY ALL)
+LEFT JOIN (
+    SELECT period, feature, if(count(text) > 0, sum(of_shares) / 2, max(of_totals)) AS distance
+    FROM gaps GROUP BY ALL) USING (period, feature)
+"""

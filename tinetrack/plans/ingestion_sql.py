@@ -22,9 +22,10 @@ _TEXT_FIELDS = ", ".join(
     for place, name in enumerate(STORED_READING, start=1)
 )
 
+TEXTS = f"texts AS (SELECT upload_id, row_no, {_TEXT_FIELDS} FROM data_rows WHERE NOT malformed)"
+
 APPENDED_TEXTS = f"""
-WITH {PARSED_UPLOADS},
-texts AS (SELECT upload_id, row_no, {_TEXT_FIELDS} FROM data_rows WHERE NOT malformed)
+WITH {PARSED_UPLOADS}, {TEXTS}
 {appended("texts", "stored_text_readings", "text_id")}
 """
 

@@ -38,12 +38,12 @@ def reconcile_fleet_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each listed log how many of its readings consolidation keeps."""
-    return duty.retention(_marked_fleet_readings(spark, data_dir), "file_name", "category")
+    return duty.retention(_fleet_log_totals(spark, data_dir))
 
 
 def fleet_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the consolidated readings of each vehicle category."""
-    return duty.category_summary(duty.kept_only(_marked_fleet_readings(spark, data_dir)))
+    return duty.category_summary(_fleet_log_totals(spark, data_dir))
 
 
 def duty_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def compare_cleaning_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return duty.compare_modes(logs.usable_readings(lines), sized_by=lines)
 
 
-def _marked_fleet_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fleet_log_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "log_lines")
     readings = listed(logs.usable_readings(lines), read_table(spark, data_dir, "fleet_manifest"))
-    return duty.mark_kept(readings, sized_by=lines)
+    return duty.log_totals(duty.mark_kept(readings, sized_by=lines), "file_name", "category")

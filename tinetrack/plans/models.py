@@ -10,10 +10,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tinetrack.model import classifier, selection
+from tinetrack.model import classifier, promotion, selection
 from tinetrack.model.history import RUN_SUMMARY
 from tinetrack.model.settings import FULL, QUICK, Boosting
-from tinetrack.model.training import DEFAULT_RUN_NAME, TrainingRun, run_training
+from tinetrack.model.training import DEFAULT_EXPERIMENT, DEFAULT_RUN_NAME, TrainingRun, run_training
 from tinetrack.operators import duty, features
 from tinetrack.operators.labels import judge_labels
 from tinetrack.operators.readings import STORE_ORDER, from_store, listed, with_log_name
@@ -35,12 +35,13 @@ def train_from_readings(
     model_dir: str,
     run_name: str = DEFAULT_RUN_NAME,
     settings: Boosting = FULL,
+    experiment: str = DEFAULT_EXPERIMENT,
     *,
     across_vehicles: bool = True,
 ) -> TrainingRun:
     """Clean consolidated readings, derive their features and do a recorded training run."""
     table = features.training_features(readings, across_vehicles=across_vehicles)
-    return run_training(table, model_dir, run_name, settings)
+    return run_training(table, model_dir, run_name, settings, experiment)
 
 
 def train_from_logs(
@@ -50,11 +51,14 @@ def train_from_logs(
     manifest: DataFrame,
     run_name: str = DEFAULT_RUN_NAME,
     settings: Boosting = FULL,
+    experiment: str = DEFAULT_EXPERIMENT,
 ) -> TrainingRun:
     """Consolidate raw logs, then train on nothing but the forklift CSV that this wrote."""
-    consolidate_folder(spark, input_dir, output_dir, manifest)
+    summary = consolidate_folder(spark, input_dir, output_dir, manifest).summary
+    if summary.where(F.col("category") == FORKLIFTS).isEmpty():
+        raise ValueError("the logs hold no forklift readings to train on")
     readings = read_consolidated(spark, category_path(output_dir, FORKLIFTS))
-    return train_from_readings(readings, f"{output_dir}/models", run_name, settings)
+    return train_from_readings(readings, f"{output_dir}/models", run_name, settings, experiment)
 
 
 def train_from_store(
@@ -63,13 +67,14 @@ def train_from_store(
     model_dir: str,
     run_name: str = DEFAULT_RUN_NAME,
     settings: Boosting = FULL,
+    experiment: str = DEFAULT_EXPERIMENT,
 ) -> TrainingRun:
     """Train on the stored readings of listed forklifts that lie in and around duty periods."""
     readings = from_store(stored)
-    forklifts = listed(with_log_name(readings), manifest.where(F.col("category") == FORKLIFTS))
+    forklifts = _listed_forklifts(readings, manifest)
     kept = stage(duty.kept_only(duty.mark_kept(forklifts, STORE_ORDER, sized_by=readings)), "kept")
     table = features.training_features(kept, STORE_ORDER)
-    return run_training(table, model_dir, run_name, settings)
+    return run_training(table, model_dir, run_name, settings, experiment)
 
 
 def score_store(model: PipelineModel, stored: DataFrame) -> DataFrame:
@@ -131,6 +136,19 @@ def score_stored_readings(
     return write_output(predictions, output_dir, "predictions")
 
 
+def promote_load_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = QUICK
+) -> DataFrame:
+    """Retrain on the stored forklift readings, and promote whichever model does better now."""
+    stored = from_store(read_table(spark, data_dir, "stored_readings"))
+    forklifts = _listed_forklifts(stored, read_table(spark, data_dir, "fleet_manifest"))
+    recent = features.training_features(stage(forklifts, "forklifts"), STORE_ORDER)
+    timed = recent.join(stored.select("row_id", "ts_us"), "row_id")
+    model_dir = output_path(spark, output_dir, "models")
+    original = _vehicle_features(spark, data_dir)
+    return promotion.challenge(original, timed, STORE_ORDER.by, model_dir, settings)
+
+
 def predict_missing_labels(
     spark: SparkSession, data_dir: str, settings: Boosting = QUICK
 ) -> DataFrame:
@@ -195,5 +213,9 @@ def _train(
     return train_from_readings(readings, model_dir, settings=settings)
 
 
+def _listed_forklifts(readings: DataFrame, manifest: DataFrame) -> DataFrame:
+    return listed(with_log_name(readings), manifest.where(F.col("category") == FORKLIFTS))
+
+
 def _vehicle_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.training_features(read_table(spark, data_dir, "forklift_readings"))

@@ -43,3 +43,24 @@ UNION ALL
 SELECT row_id, 'short_run' FROM {with_runs(gaps_filled(IDENTIFIED))}
 WHERE run_length < 3 AND loaded IS NOT NULL
 """
+
+PROMOTION_SIZES = f"""
+WITH forklifts AS (
+    SELECT reading_id AS row_id, ffid AS vehicle_id, loaded::INTEGER AS loaded,
+        epoch_us(read_at) AS ts_ms
+    FROM stored_readings
+    JOIN fleet_manifest ON file_name = ffid || '.csv' AND category = 'Forklifts'
+),
+kept AS (
+    SELECT loaded,
+        row_number() OVER (ORDER BY ts_ms DESC, row_id DESC) <= ceil(count(*) OVER () / 5) AS latest
+    FROM {with_runs(gaps_filled("forklifts"))} WHERE run_length >= 3
+),
+runs(model, experiment, train_rows) AS (
+    SELECT 'current', 'forklifts_experiment', count(*) FROM {_LABELLED}
+    UNION ALL SELECT 'candidate', 'forklifts_retraining', count(*) FROM kept WHERE NOT latest
+)
+SELECT *, (SELECT count(*) FROM kept WHERE latest) AS test_rows,
+    (SELECT count(*) FROM kept WHERE latest AND loaded = 1) AS test_positives
+FROM runs
+"""

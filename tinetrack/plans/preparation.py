@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tinetrack.functions.parsing import MISSING_TEXT
-from tinetrack.functions.vectors import sparse_parts
 from tinetrack.model.inputs import InputEncoder
 from tinetrack.model.settings import FEATURES, INTERVAL_FEATURES, SCALED_FEATURES
 from tinetrack.operators import categories, scaling
@@ -57,7 +56,7 @@ def one_hot_vehicles(
     vocabulary = write_output(vocabulary, output_dir, "vehicle_vocabulary")
     filled = categories.fill_with(everything, "vehicle_id", vehicle)
     encoded = categories.one_hot(filled, "vehicle_id", vocabulary).select(*_IDENTITY, "indicator")
-    vector = sparse_parts("indicator")
+    vector = F.col("indicator")
     return write_output(encoded, output_dir, "indicators").select(
         *_IDENTITY, vector["size"].alias("width"), F.get(vector["indices"], 0).alias("slot")
     )
@@ -94,7 +93,7 @@ def assemble_model_inputs(
     encoded = encoder.transform(features).select(
         "row_id",
         "loaded",
-        sparse_parts("inputs")["size"].alias("width"),
+        F.col("inputs.size").alias("width"),
         F.col("vehicle_id_slot").alias("vehicle_slot"),
         "direction_slot",
         *SCALED_FEATURES,

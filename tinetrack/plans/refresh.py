@@ -2,9 +2,12 @@
 
 A new line can change the fate of the line before it and of the two after it, and those may lie
 months back. So all usable lines are archived, with an index of the days on which each log has
-any. A merge judges only the days next to those that got new lines.
+any. A merge reads and judges only the days next to those that got new lines, and rewrites only
+the days that lose a line.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +21,6 @@ from tinetrack.scratch import stage
 from tinetrack.sources.partitioned import PartitionedTable, Partitioning
 from tinetrack.sources.tables import read_table
 
-# Start of the last delivery of logs in the fleet's tables.
-LAST_DELIVERY = "2025-06-23"
-
 _COLUMNS = {"line_id": "bigint", "category": "string", "file_name": "string", **READING}
 _LOG_DAY = ["file_name", "day"]
 
@@ -33,14 +33,13 @@ class ConsolidatedLogs:
     """The tables ``consolidated``, ``archive`` and ``log_days`` in one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        by_time = Partitioning.by_month("log_month", _date_of(f"ts_ms div {DAY_MS}"), "ts_ms")
-        by_day = Partitioning.by_month("log_month", _date_of("day"), "file_name")
+        daily = Partitioning.by_day("log_day", _date_of(f"ts_ms div {DAY_MS}"), "file_name")
+        monthly = partial(Partitioning.by_month, "log_month", _date_of("day"))
+        archived, index = {**_COLUMNS, "day": "int"}, {"file_name": "string", "day": "int"}
         self._spark = spark
-        self._kept = PartitionedTable(spark, f"{path}/consolidated", _COLUMNS, by_time)
-        self._archive = PartitionedTable(spark, f"{path}/archive", _COLUMNS, by_time)
-        self._days = PartitionedTable(
-            spark, f"{path}/log_days", {"file_name": "string", "day": "int"}, by_day
-        )
+        self._kept = PartitionedTable(spark, f"{path}/consolidated", _COLUMNS, daily)
+        self._archive = PartitionedTable(spark, f"{path}/archive", archived, monthly("day"))
+        self._days = PartitionedTable(spark, f"{path}/log_days", index, monthly("file_name"))
         concurrently(spark, self._kept.prepare, self._archive.prepare, self._days.prepare)
 
     def read(self) -> DataFrame:
@@ -55,12 +54,13 @@ class ConsolidatedLogs:
         """
         self._kept.prepare()
         arrivals = listed(logs.usable_readings(lines), manifest).select(*_COLUMNS, _day())
+        arrivals = stage(arrivals, "arrivals")
         days = stage(self._days_around(arrivals), "log_days")
-        outcome = stage(self._judge(arrivals, days, lines), "merge")
+        outcome = stage(self._judge(arrivals, days), "merge")
         concurrently(
             self._spark,
             lambda: self._apply(outcome),
-            lambda: self._archive.append(outcome.where("is_new")),
+            lambda: self._archive.append(outcome.where("is_new").select("*", _day())),
             lambda: self._days.append(days.where("NOT is_indexed")),
         )
         return outcome.where("change_kind IS NOT NULL").drop("is_new")
@@ -70,9 +70,11 @@ class ConsolidatedLogs:
 
         Every indexed day has a line, so n days to one side reach at least n lines.
         """
+        touched_logs = arrivals.select("file_name").distinct()
+        indexed = self._days.read().join(touched_logs, "file_name", "left_semi")
         days = (
             arrivals.selectExpr(*_LOG_DAY, "true AS is_touched")
-            .union(self._days.read().selectExpr(*_LOG_DAY, "false"))
+            .union(indexed.selectExpr(*_LOG_DAY, "false"))
             .groupBy(*_LOG_DAY)
             .agg(
                 F.expr("bool_or(is_touched) AS is_touched"),
@@ -86,19 +88,21 @@ class ConsolidatedLogs:
         }
         return days.withColumns(flags).where("is_read")
 
-    def _judge(self, arrivals: DataFrame, days: DataFrame, lines: DataFrame) -> DataFrame:
+    def _judge(self, arrivals: DataFrame, days: DataFrame) -> DataFrame:
         """The lines that are new to the archive or whose fate differs from the table's."""
-        months = self._days.partitions_of(days)
-        archived, kept = (
-            table.read(months).select("*", _day()).join(days, _LOG_DAY)
-            for table in (self._archive, self._kept)
-        )
+        dates = days.selectExpr("day", f"bigint(day) * {DAY_MS} AS ts_ms").distinct()
+        places = self._archive.partitioning.value, self._kept.partitioning.value
+        wanted = dates.selectExpr("day", *places).collect()
+        day_numbers, months, kept_days = ([row[n] for row in wanted] for n in range(3))
+        archived = self._archive.read(months).where(F.col("day").isin(day_numbers))
+        archived = archived.join(days, _LOG_DAY)
+        kept = self._kept.read(kept_days).select("*", _day()).join(days, _LOG_DAY)
+        names = arrivals.select("file_name").union(archived.select("file_name"))
         old = archived.join(kept.selectExpr("line_id", "true AS was_kept"), "line_id", "left")
         new = arrivals.join(archived, "line_id", "left_anti")
         readings = old.selectExpr(*_COLUMNS, "false AS is_new", "is_judged", "was_kept").union(
             new.selectExpr(*_COLUMNS, "true", "true", "NULL")
         )
-        names = lines.select("file_name").union(archived.select("file_name"))
         change_kind = """CASE WHEN kept AND was_kept IS NULL THEN 'added'
                               WHEN NOT kept AND was_kept THEN 'removed' END AS change_kind"""
         return (
@@ -114,7 +118,7 @@ class ConsolidatedLogs:
 
 
 def refresh_consolidated_logs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = LAST_DELIVERY
+    spark: SparkSession, data_dir: str, since: str, output_dir: str | None = None
 ) -> DataFrame:
     """Consolidate the lines collected before ``since``, merge in the rest and list what changed."""
     lines = read_table(spark, data_dir, "log_lines")

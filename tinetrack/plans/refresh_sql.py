@@ -1,13 +1,13 @@
 """DuckDB statement of the result of :mod:`tinetrack.plans.refresh`."""
 
-from tinetrack.plans.refresh import LAST_DELIVERY
 from tinetrack.plans.shared_sql import LOG_WINDOW, MARKED_LOGS, NEAR_DUTY
 
+# ``{since}`` stands for the time from which lines count as newly collected.
 REFRESH_CHANGES = f"""
 WITH {MARKED_LOGS},
 earlier AS (
     SELECT line_id, {NEAR_DUTY} AS was_kept
-    FROM usable WHERE collected_at < TIMESTAMP '{LAST_DELIVERY}' {LOG_WINDOW}
+    FROM usable WHERE collected_at < TIMESTAMP '{{since}}' {LOG_WINDOW}
 )
 SELECT line_id, category, file_name, ts_ms, on_duty, if(kept, 'added', 'removed') AS change_kind
 FROM marked LEFT JOIN earlier USING (line_id)

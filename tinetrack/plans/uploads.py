@@ -1,13 +1,30 @@
-"""Reports on uploaded files. None of them changes a store."""
+"""The delivery of uploaded files, and reports on them. None of these changes a store."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tinetrack.operators import uploads
 from tinetrack.plans.ingestion import screen
-from tinetrack.plans.outputs import write_output
+from tinetrack.plans.outputs import output_path, write_output
+from tinetrack.sources.landing import LandingFolder
 from tinetrack.sources.tables import read_table
 
 
+def deliver_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land each archived upload as a file of its own, and report on it as read back from there."""
+    landing = LandingFolder(spark, output_path(spark, output_dir, "landing"))
+    landing.deliver(read_table(spark, data_dir, "uploads"))
+    landed = landing.deliveries().selectExpr(
+        "upload_id",
+        "file_name",
+        "received_at",
+        "landed_path",
+        "bigint(length(content)) AS byte_count",
+        "sha2(content, 256) AS content_sha256",
+        "string(content) AS csv_text",
+    )
+    return uploads.file_statuses(landed).drop("data_rows")
+
+
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file's extension, header and emptiness."""
     statuses = uploads.file_statuses(read_table(spark, data_dir, "uploads"))

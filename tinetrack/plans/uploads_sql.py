@@ -3,6 +3,14 @@
 from tinetrack.plans.shared_sql import PARSED_UPLOADS, STORED_FIELDS, missing
 from tinetrack.schema import STORED_READING, UPLOAD_HEADER
 
+DELIVERIES = f"""
+WITH {PARSED_UPLOADS}
+SELECT upload_id, files.file_name, files.received_at,
+    concat_ws('/', 'files', upload_id // 10000, upload_id) AS landed_path,
+    bytes AS byte_count, sha256(csv_text) AS content_sha256, status
+FROM files JOIN uploads USING (upload_id)
+"""
+
 FILE_STATUSES = f"""
 WITH {PARSED_UPLOADS}
 SELECT upload_id, file_name, status,

@@ -1,66 +1,143 @@
-"""The landing folder into which uploads are delivered, each as one complete file.
+"""The landing folder, in which every upload is a file of its own with a lasting record.
 
-A file called ``<number>__<name>`` is the upload with that ``upload_id``, sent under that name;
-this is how two uploads can share a name. Any other file gets a hash of its name as id.
+``files`` holds the uploads under their ids, so the names they were sent under may be anything and
+may repeat. ``deliveries`` is a Parquet table with a row for each, written once the file is whole.
+Streams follow that table, so a batch opens only its own files and learns of empty ones too.
+
+A file may also be put directly into the folder. It is an upload under its own name, and a new one
+whenever it changes. While it is being written, its name must start with a dot.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tinetrack import folders
-from tinetrack.sources.records import from_records
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ID_PREFIX = "^(-?[0-9]{1,19})__"
-_NAME = "substring_index(path, '/', -1)"
-
-
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """All uploads in the folder, in the layout of the ``uploads`` table."""
-    files = _scan(spark, folder)
-    return _with_content(files).unionByName(_without_content(files))
-
-
-def read_empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-byte uploads in the folder, which :func:`watch_uploads` cannot deliver."""
-    return _without_content(_scan(spark, folder))
-
-
-def watch_uploads(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the uploads that arrive in the folder and have any content."""
-    # By default Spark skips files whose modification time is a week behind the newest.
-    reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_content(reader.schema(_FILE_SCHEMA).load(folder))
-
-
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
-
-
-def _with_content(files: DataFrame) -> DataFrame:
-    since_epoch = "unix_micros(modificationTime)"
-    return files.selectExpr(
-        *_identity(_NAME),
-        f"timestampadd(MICROSECOND, {since_epoch}, TIMESTAMP_NTZ '1970-01-01') AS received_at",
-        "make_valid_utf8(string(content)) AS csv_text",
-    )
-
-
-def _without_content(files: DataFrame) -> DataFrame:
-    names = (path.rpartition("/")[2] for path in folders.input_files(files))
-    listed = from_records(files.sparkSession, zip(names), {"name": "string"})
-    read = files.selectExpr(f"{_NAME} AS name")
-    return listed.join(read, "name", "left_anti").selectExpr(
-        *_identity("name"), "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "'' AS csv_text"
-    )
-
-
-def _identity(name: str) -> list[str]:
-    given_id = f"try_cast(nullif(regexp_extract({name}, '{_ID_PREFIX}'), '') AS BIGINT)"
-    return [
-        f"coalesce({given_id}, shiftrightunsigned(xxhash64({name}), 1)) AS upload_id",
-        f"regexp_replace({name}, '{_ID_PREFIX}', '') AS file_name",
-    ]
+from tinetrack.parallel import parallelism
+from tinetrack.schema import ddl
+from tinetrack.sources.files import READ_ERRORS, Folder
+from tinetrack.sources.ledger import Ledger
+from tinetrack.tasks import Batches, map_batches
+
+DELIVERY = {
+    "upload_id": "bigint",
+    "file_name": "string",
+    "received_at": "timestamp_ntz",
+    "landed_path": "string",
+    "byte_count": "bigint",
+    "content_sha256": "string",
+}
+
+# A stream takes whole files of the record: by default a hundred, of up to a thousand uploads each.
+RECORD_FILES_PER_BATCH = 100
+_UPLOADS_PER_RECORD_FILE = 1_000
+
+_AS_SENT = ("upload_id", "file_name", "received_at")
+_IDS_PER_FOLDER = 10_000
+_BATCH_BYTES = 8 << 20
+
+
+class LandingFolder:
+    """The landing folder at ``path``. It allows one deliverer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._record = Ledger(spark, f"{path}/deliveries", DELIVERY, ["upload_id"])
+
+    def deliver(self, uploads: DataFrame) -> None:
+        """Land rows in the layout of the ``uploads`` table. An id that has landed is left alone."""
+        content = F.col("csv_text").cast("binary").alias("content")
+        self._land(self._record.unrecorded(uploads).select(*_AS_SENT, content))
+
+    def deliver_loose_files(self) -> None:
+        """Deliver a copy of each new file that lies directly in the folder, so streams see it."""
+        self._land(self._with_content(self._loose_files()))
+
+    def deliveries(self) -> DataFrame:
+        """The record, with the ``content`` of each file as it is now; null if it cannot be read."""
+        return self._with_content(self._record.read())
+
+    def read(self) -> DataFrame:
+        """All uploads, delivered or loose, in the layout of the ``uploads`` table."""
+        loose = self._loose_files()
+        delivered = self._record.read().select(loose.columns)
+        return _as_uploads(self._with_content(delivered.union(loose)))
+
+    def watch(self, record_files_per_batch: int = RECORD_FILES_PER_BATCH) -> DataFrame:
+        """A stream of the uploads that have been and will be delivered."""
+        folders.make(self._spark, self._record.path)
+        # By default Spark skips files whose modification time is a week behind the newest.
+        options = {"maxFileAge": "36500d", "maxFilesPerTrigger": record_files_per_batch}
+        reader = self._spark.readStream.schema(ddl(DELIVERY)).options(**options)
+        return _as_uploads(self._with_content(reader.parquet(self._record.path)))
+
+    def _loose_files(self) -> DataFrame:
+        entries = Folder.at(self._spark, self._path).entries(self._spark)
+        files = entries.where("is_file AND NOT startswith(name, '.')").selectExpr(
+            "shiftrightunsigned(xxhash64(name, size, changed_ns), 1) AS upload_id",
+            "name AS file_name",
+            "timestampadd(MICROSECOND, changed_ns div 1000, TIMESTAMP_NTZ '1970') AS received_at",
+            "name AS landed_path",
+        )
+        return files.join(self._record.read(), "upload_id", "left_anti")
+
+    def _land(self, uploads: DataFrame) -> None:
+        """A task that is run again writes the same bytes to the same paths."""
+        folders.make(self._spark, self._path)
+        folder = Folder.at(self._spark, self._path)
+
+        def write(batches: Batches) -> Batches:
+            file_system, root = folder.open()
+            for batch in batches:
+                paths = [f"{root}/{path}" for path in batch["landed_path"].to_pylist()]
+                for subfolder in {path.rpartition("/")[0] for path in paths}:
+                    file_system.create_dir(subfolder)
+                for path, content in zip(paths, batch["content"]):
+                    with file_system.open_output_stream(path) as stream:
+                        stream.write(content.as_buffer())
+                yield batch.select(list(DELIVERY))
+
+        dealt = uploads.dropna(subset="content").repartition(parallelism(self._spark), "upload_id")
+        described = dealt.dropDuplicates(["upload_id"]).selectExpr(
+            *_AS_SENT,
+            f"concat_ws('/', 'files', upload_id div {_IDS_PER_FOLDER}, upload_id) AS landed_path",
+            "bigint(length(content)) AS byte_count",
+            "sha2(content, 256) AS content_sha256",
+            "content",
+        )
+        writer = map_batches(described, write, ddl(DELIVERY)).write.mode("append")
+        writer.option("maxRecordsPerFile", _UPLOADS_PER_RECORD_FILE).parquet(self._record.path)
+
+    def _with_content(self, files: DataFrame) -> DataFrame:
+        folder = Folder.at(self._spark, self._path)
+
+        def read(batches: Batches) -> Batches:
+            for batch in batches:
+                for contents in _contents(folder, batch["landed_path"].to_pylist()):
+                    done, batch = batch[: len(contents)], batch[len(contents) :]
+                    yield done.append_column("content", pa.array(contents, pa.binary()))
+
+        dealt = files.repartition(parallelism(self._spark), "upload_id")
+        return map_batches(dealt, read, ddl({**dict(files.dtypes), "content": "binary"}))
+
+
+def _contents(folder: Folder, paths: list[str]) -> Iterator[list[bytes | None]]:
+    """The bytes of each file, or None if it cannot be read, a few megabytes at a time."""
+    (file_system, root), contents, size = folder.open(), [], 0
+    for path in paths:
+        try:
+            with file_system.open_input_file(f"{root}/{path}") as stream:
+                contents.append(stream.read())
+            size += len(contents[-1])
+        except READ_ERRORS:
+            contents.append(None)
+        if size >= _BATCH_BYTES:
+            yield contents
+            contents, size = [], 0
+    yield contents
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
+    return files.selectExpr(*_AS_SENT, "make_valid_utf8(string(content)) AS csv_text")

@@ -6,47 +6,77 @@ Logs are scanned as lines and then typed by the declared schema of a reading
 may be usable, like overlong ones, which are not.
 """
 
-from urllib.parse import unquote, urlsplit
+import io
+import sys
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
-from tinetrack import folders
+from tinetrack.parallel import parallelism
 from tinetrack.schema import ddl
-from tinetrack.sources.records import from_records
+from tinetrack.sources.files import READ_ERRORS, Folder, batch_of, children
 from tinetrack.sources.tables import TABLES
+from tinetrack.tasks import Batches, map_batches
 
+MISSING, UNREADABLE = "missing", "unreadable"
 
-class LogFolder:
-    """The logs that were in a folder when this object was made."""
+SPLIT_BYTES = 32 << 20
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._scan = spark.read.schema("raw_line string").text(path, recursiveFileLookup=True)
-        self._uri = folders.uri_of(spark, path).rstrip("/") + "/"
+_BLOCK_BYTES = 1 << 20
+_COMPRESSED = ("gz", "bz2", "lz4", "zst")
 
-    def lines(self) -> DataFrame:
-        """``line_id``, ``file_name`` and ``raw_line``. Large files are read by many tasks.
+_LOG = dict.fromkeys(("file_name", "category", "fault", "error", "segment"), pa.string())
+_SPLIT = pa.schema({**_LOG, "start": pa.int64(), "end": pa.int64()})
+_BLOCK = pa.schema({**_LOG, "block": pa.int64(), "text": pa.string()})
 
-        ``line_id`` orders a log's lines, but its values depend on how the scan was split, so
-        stage the result before reading it more than once.
-        """
-        located = self._scan.selectExpr(
-            f"substr(_metadata.file_path, {len(self._uri) + 1}) AS segment",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line",
-            "raw_line",
-        )
-        name = "substring_index(segment, '/', 1)"
-        decoded = f"if(contains(segment, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
-        return located.selectExpr(
-            "struct(segment, block, line) AS line_id", f"{decoded} AS file_name", "raw_line"
-        )
 
-    def files(self) -> DataFrame:
-        """The ``file_name`` of every log, empty ones included."""
-        folder = unquote(urlsplit(self._uri).netloc + urlsplit(self._uri).path)
-        below = (path.partition(folder)[2] for path in folders.input_files(self._scan))
-        names = {path.partition("/")[0] for path in below}
-        return from_records(self._scan.sparkSession, zip(names), {"file_name": "string"})
+def read_logs(
+    spark: SparkSession,
+    path: str,
+    manifest: DataFrame | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """``line_id``, ``file_name``, ``category`` and ``raw_line`` of the listed logs, or of all.
+
+    Tasks look the listed names up, so no other file is opened, and they share a large file in
+    splits. A log that is :data:`MISSING`, or :data:`UNREADABLE` because it fails or is not UTF-8,
+    has rows with that ``fault`` and an ``error`` in place of a line. The lines of its sound splits
+    are there too, so stage the result and then leave the log out.
+    """
+    folder = Folder.at(spark, path)
+    if manifest is None:
+        manifest = folder.entries(spark).selectExpr("name AS file_name", "string(NULL) AS category")
+
+    def find(batches: Batches) -> Batches:
+        file_system, root = folder.open()
+        for batch in batches:
+            rows = [
+                (name, category, *split)
+                for name, category in zip(*batch.to_pydict().values())
+                for split in _splits(file_system, root, name, split_bytes)
+            ]
+            yield batch_of(rows, _SPLIT)
+
+    def read(batches: Batches) -> Batches:
+        file_system, root = folder.open()
+        for batch in batches:
+            for name, category, fault, error, *split in zip(*batch.to_pydict().values()):
+                log = f"{root}/{name}"
+                for block in [_fault(fault, error)] if fault else _blocks(file_system, log, *split):
+                    yield batch_of([(name, category, *block)], _BLOCK)
+
+    names = manifest.select("file_name", "category").hint("rebalance")
+    splits = map_batches(names, find, _SPLIT)
+    dealt = splits.repartition(parallelism(spark), "file_name", "segment", "start")
+    lines = r"split(replace(replace(text, '\r\n', '\n'), '\r', '\n'), '\n')"
+    return (
+        map_batches(dealt, read, _BLOCK)
+        .selectExpr(*_LOG, "block", f"posexplode_outer({lines}) AS (line, raw_line)")
+        .selectExpr("struct(segment, block, line) AS line_id", "raw_line", *_LOG)
+        .drop("segment")
+    )
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -55,3 +85,41 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
         return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
     return reader.parquet(path)
+
+
+def _splits(file_system: FileSystem, root: str, name: str | None, size: int) -> Iterator[tuple]:
+    """The byte ranges of a log's segments. A compressed segment is one range without an end."""
+    try:
+        is_plain = name and "/" not in name and name not in (".", "..")
+        log = file_system.get_file_info(f"{root}/{name}") if is_plain else None
+        if log is None or log.type == FileType.NotFound:
+            yield _fault(MISSING)
+            return
+        for segment in [log] if log.is_file else children(file_system, log.path):
+            step = sys.maxsize if segment.extension in _COMPRESSED else size
+            for start in range(0, segment.size if segment.is_file else 1, step):
+                yield None, None, segment.path.removeprefix(log.path), start, start + step
+    except READ_ERRORS as error:
+        yield _fault(UNREADABLE, f"{type(error).__name__}: {error}")
+
+
+def _blocks(
+    file_system: FileSystem, log: str, segment: str, start: int, end: int
+) -> Iterator[tuple]:
+    """The text of the lines that begin in a byte range, a megabyte or so at a time."""
+    try:
+        opener = file_system.open_input_file if start else file_system.open_input_stream
+        with io.BufferedReader(opener(log + segment)) as stream:
+            if start:
+                start = stream.seek(start - 1) + len(stream.readline())
+            while start < end and (block := stream.read(min(_BLOCK_BYTES, end - start))):
+                block += b"" if block.endswith(b"\n") else stream.readline()
+                text = block.decode("utf-8" if start else "utf-8-sig")
+                yield None, None, segment, start, text.removesuffix("\n").removesuffix("\r")
+                start += len(block)
+    except READ_ERRORS as error:
+        yield _fault(UNREADABLE, f"{type(error).__name__}: {error}")
+
+
+def _fault(kind: str, error: str | None = None) -> tuple:
+    return kind, error, None, None, None

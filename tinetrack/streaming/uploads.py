@@ -1,4 +1,4 @@
-"""Jobs on a stream of uploads, such as :func:`tinetrack.sources.landing.watch_uploads` gives."""
+"""Jobs on a stream of uploads, such as :meth:`LandingFolder.watch` gives."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,29 +11,12 @@ from tinetrack.parallel import concurrently
 from tinetrack.plans.ingestion import UPLOAD_ORDER, screen_for
 from tinetrack.schema import STORED_READING
 from tinetrack.scratch import stage
-from tinetrack.sources.landing import read_empty_uploads, watch_uploads
+from tinetrack.sources.landing import RECORD_FILES_PER_BATCH, LandingFolder
 from tinetrack.sources.partitioned import PartitionedTable, Partitioning
 from tinetrack.sources.store import BY_READING_MONTH, FIELDS, ReadingStore
 from tinetrack.streaming.batch_log import BatchLog
 from tinetrack.streaming.job import StreamJob
 
-_RECEIPT = {
-    "upload_id": "bigint",
-    "file_name": "string",
-    "status": "string",
-    "rows_read": "bigint",
-    "rows_rejected": "bigint",
-    "rows_known": "bigint",
-    "rows_repeated": "bigint",
-    "rows_stored": "bigint",
-}
-_REJECT = {
-    "upload_id": "bigint",
-    "row_no": "bigint",
-    "reason": "string",
-    "field_name": "string",
-    "raw_row": "string",
-}
 _VEHICLE_STATE = {**STORED_READING, "upload_id": "bigint", "row_no": "bigint"}
 _HOUR = {
     "ffid": "string",
@@ -52,27 +35,25 @@ _ARRIVALS = {
     "invalid_rows": "bigint",
 }
 
-_BY_VEHICLE = Partitioning("vehicle_bucket", "int(pmod(xxhash64(ffid), 4))", "ffid")
-
 
 class ContinuousIngest(StreamJob):
     """Stores each reading that arrives in a landing folder exactly once."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, store: ReadingStore, output_dir: str):
         super().__init__(spark, output_dir)
-        self.landing_dir = landing_dir
+        self.landing = LandingFolder(spark, landing_dir)
         self.store = store
-        self.receipts = BatchLog(spark, f"{output_dir}/receipts", _RECEIPT)
-        self.rejects = BatchLog(spark, f"{output_dir}/rejects", _REJECT)
+        self.receipts = BatchLog(spark, f"{output_dir}/receipts", uploads.RECEIPT)
+        self.rejects = BatchLog(spark, f"{output_dir}/rejects", uploads.REJECT)
 
-    def source(self, files_per_batch: int | None = None) -> DataFrame:
-        """The stream of the landing folder's files."""
-        return watch_uploads(self.spark, self.landing_dir, files_per_batch)
+    def source(self, record_files_per_batch: int = RECORD_FILES_PER_BATCH) -> DataFrame:
+        """The stream of the folder's deliveries, with the files that lie loose in it by now."""
+        stream = self.landing.watch(record_files_per_batch)
+        self.landing.deliver_loose_files()
+        return stream
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        empty_files = read_empty_uploads(self.spark, self.landing_dir)
-        unreported = empty_files.join(self.receipts.read(before=batch_id), "upload_id", "left_anti")
-        screened = screen_for(unreported.unionByName(batch), self.store)
+        screened = screen_for(batch, self.store)
         # Receipts go first: on a replay, the batch's own readings would count as known.
         concurrently(
             self.spark,
@@ -86,14 +67,17 @@ class ContinuousIngest(StreamJob):
 
 
 class LatestVehicleState(StreamJob):
-    """Keeps one row per vehicle: its newest reading, whenever that was uploaded."""
+    """Keeps one row per vehicle: its newest reading, whenever that was uploaded.
+
+    A batch rewrites only the ``buckets`` of its vehicles, so a larger fleet wants more of them.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, buckets: int = 64):
         super().__init__(spark, output_dir)
-        path = f"{output_dir}/vehicles"
-        self._vehicles = PartitionedTable(spark, path, _VEHICLE_STATE, _BY_VEHICLE).prepare()
+        path, by_vehicle = f"{output_dir}/vehicles", Partitioning.by_hash("ffid", buckets)
+        self._vehicles = PartitionedTable(spark, path, _VEHICLE_STATE, by_vehicle).prepare()
 
     def transform(self, source: DataFrame) -> DataFrame:
         precedence = ("read_at", *UPLOAD_ORDER)
@@ -117,8 +101,8 @@ class HourlyActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        by_hour = Partitioning.by_month("read_month", "hour_start", "hour_start")
-        self._hours = PartitionedTable(spark, f"{output_dir}/hours", _HOUR, by_hour)
+        by_day = Partitioning.by_day("read_day", "hour_start", "hour_start")
+        self._hours = PartitionedTable(spark, f"{output_dir}/hours", _HOUR, by_day)
         self._seen = PartitionedTable(spark, f"{output_dir}/seen", STORED_READING, BY_READING_MONTH)
         concurrently(spark, self._hours.prepare, self._seen.prepare)
 
@@ -130,14 +114,14 @@ class HourlyActivity(StreamJob):
         earlier = self._seen.read_around(touched.selectExpr(f"{both_ends} AS read_at"))
         new = stage(unseen(arrived, earlier, FIELDS), "new")
 
-        hours = earlier.unionByName(new).groupBy("ffid", hour)
-        counts = hours.agg(
+        readings = earlier.unionByName(new).select("*", hour)
+        hours = readings.join(touched.distinct(), key, "left_semi").groupBy(*key)
+        revised = hours.agg(
             F.count("*").alias("readings"),
             F.count_if("onduty").alias("on_duty_readings"),
             F.count_if("loaded").alias("loaded_readings"),
             F.avg(capped("speed")).alias("mean_speed"),
         )
-        revised = counts.join(touched.distinct(), key, "left_semi")
         concurrently(
             self.spark,
             lambda: self._seen.append(new),
@@ -149,10 +133,7 @@ class HourlyActivity(StreamJob):
 
 
 class UploadMonitor(StreamJob):
-    """Keeps daily counts of files by validation status, and of their invalid rows.
-
-    A stream of the ``uploads`` table includes zero-byte files; a watched folder does not.
-    """
+    """Keeps daily counts of files by validation status, and of their invalid rows."""
 
     output_mode = "update"
 
