@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tinetrack.llm.benchmark_index import BenchmarkIndex, Matching
 from tinetrack.llm.frames import with_fields
 from tinetrack.llm.ragged import as_lists
-from tinetrack.llm.tasks import batch_udf
 from tinetrack.llm.words import chunks
+from tinetrack.tasks import batch_udf
 
 BLOCK_BYTES = 2 << 20
 

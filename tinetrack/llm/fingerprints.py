@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tinetrack.llm.frames import quoted
 from tinetrack.llm.ragged import as_lists, bounds_of
-from tinetrack.llm.tasks import batch_udf
 from tinetrack.llm.words import SHINGLE_WORDS, shingle_sets
+from tinetrack.tasks import batch_udf
 
 SKETCH_SIZE = 128
 

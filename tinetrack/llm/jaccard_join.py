@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tinetrack.llm.components import component_roots
 from tinetrack.llm.frames import join_group_summary, whole_text
 from tinetrack.llm.lsh_forest import Forest
-from tinetrack.llm.tasks import batch_udf
 from tinetrack.llm.words import SHINGLE_WORDS, shingle_sets
 from tinetrack.scratch import stage
+from tinetrack.tasks import batch_udf
 
 _SHINGLES_PER_PRODUCT = 4096
 

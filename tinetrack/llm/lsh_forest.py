@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tinetrack.llm.frames import join_group_summary
 from tinetrack.llm.ragged import from_binary, mix
-from tinetrack.llm.tasks import Batches, batch_udf, map_batches
 from tinetrack.scratch import stage
+from tinetrack.tasks import Batches, batch_udf, map_batches
 
 _SHINGLES_AT_ONCE = 256
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tinetrack.llm.frames import bounded_sample, present_labels, uniform
 from tinetrack.llm.ragged import GOLDEN, sums
-from tinetrack.llm.tasks import Batches, batch_udf, map_batches
 from tinetrack.llm.words import chunks, words_and_symbols
 from tinetrack.parallel import concurrently
 from tinetrack.scratch import stage
+from tinetrack.tasks import Batches, batch_udf, map_batches
 
 BUCKET_BITS = 14
 MAX_TARGET_DOCUMENTS = 200_000

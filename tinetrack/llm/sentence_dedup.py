@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tinetrack.llm.frames import join_group_summary, with_fields
 from tinetrack.llm.ragged import GOLDEN, bounds_of, hash_runs, owners, ranges
-from tinetrack.llm.tasks import Batches, batch_udf, map_batches
 from tinetrack.llm.words import LETTER, SYMBOL, Words, chunks, letter_words, read_bytes
 from tinetrack.scratch import stage
+from tinetrack.tasks import Batches, batch_udf, map_batches
 
 # Marks that end a sentence unless a letter or digit follows, and marks that always do.
 _STOPS = ".!?"

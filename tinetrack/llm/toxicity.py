@@ -22,10 +22,10 @@ from tinetrack.llm.frames import bounded_sample, present_labels, whole_text
 from tinetrack.llm.identity_terms import IDENTITY_GROUPS, IdentitySwapper
 from tinetrack.llm.logistic import Incidence, fit_paired_logistic, sigmoid
 from tinetrack.llm.ragged import GOLDEN, as_lists, mix, owners
-from tinetrack.llm.tasks import Batches, batch_udf, map_batches
 from tinetrack.llm.words import chunks, letter_words, read_bytes
 from tinetrack.parallel import concurrently
 from tinetrack.scratch import stage
+from tinetrack.tasks import Batches, batch_udf, map_batches
 
 THRESHOLD = 0.7
 
