@@ -101,7 +101,7 @@ def test_the_model_sees_the_same_vectors_as_the_input_table(spark, tmp_path):
 def test_every_vehicle_of_a_large_fleet_has_a_slot_and_an_unseen_one_none(spark):
     names = [f"v{n:03}" for n in range(600)]
     rows = classifier.labelled_table(lifting_fleet(spark, names))
-    model = classifier.fit(rows, replace(TINY, max_fit_rows=300))
+    model = classifier.fit(rows, replace(TINY, max_fit_rows=300, feature_sampling=1.0))
     assert model.stages[1].vocabulary == [*(f"vehicle_id={name}" for name in names), "direction="]
     assert classifier.score(model, rows).where("prediction != loaded").isEmpty()
 

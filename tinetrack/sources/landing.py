@@ -53,7 +53,8 @@ class LandingFolder:
 
     def deliver_loose_files(self) -> None:
         """Deliver a copy of each new file that lies directly in the folder, so streams see it."""
-        self._land(self._with_content(self._loose_files()))
+        if not (loose := self._loose_files()).isEmpty():
+            self._land(self._with_content(loose))
 
     def deliveries(self) -> DataFrame:
         """The record, with the ``content`` of each file as it is now; null if it cannot be read."""
