@@ -57,8 +57,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     in the cluster's shared folder, and is read from there by the next.
 
     Null and empty texts are copies of each other, so one of them stays at most, as does one of
-    any repeated rows. A null id ranks last, other nulls change nothing, extra columns are carried
-    up to the packing, and an empty corpus gives no piece.
+    any repeated rows. A null id ranks last, other nulls change nothing, and an empty corpus gives
+    no piece. A stage that is given extra columns carries them along; packing drops them.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
