@@ -1,11 +1,12 @@
 """Find and remove documents that contain a benchmark item, verbatim or lightly edited.
 
-The benchmark is indexed in blocks of bounded size, and each block is searched for in every whole
-text where that text lies. The corpus is never shuffled.
+The benchmark is indexed in blocks of bounded size, and one block at a time is searched for in every
+whole text where that text lies. With a single block nothing is shuffled. With more, the finds of
+the earlier blocks are written out and joined back to their rows.
 """
 
 import math
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tinetrack.llm.benchmark_index import BenchmarkIndex, Matching
-from tinetrack.llm.frames import with_fields
+from tinetrack.llm.frames import row_key, with_fields
 from tinetrack.llm.ragged import as_lists
 from tinetrack.llm.words import chunks
+from tinetrack.scratch import stage
 from tinetrack.tasks import batch_udf
 
 BLOCK_BYTES = 2 << 20
@@ -35,10 +37,9 @@ def find_leaks(
     benchmark row counts once; equal items under different ids are all reported. With an empty
     benchmark nothing is contaminated.
     """
-    leaks = _leaks(benchmark, matching, block_bytes)
-    return with_fields(
-        docs, F.struct((F.size(leaks) > 0).alias("contaminated"), leaks.alias("leaks"))
-    )
+    rows, leaks = _search_all(docs, benchmark, matching, block_bytes)
+    result = F.struct((F.size(leaks) > 0).alias("contaminated"), leaks.alias("leaks"))
+    return with_fields(rows, result, source="row")
 
 
 def drop_contaminated(
@@ -48,32 +49,42 @@ def drop_contaminated(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_leaks` finds nothing."""
-    return docs.where(F.size(_leaks(benchmark, matching, block_bytes)) == 0)
+    rows, leaks = _search_all(docs, benchmark, matching, block_bytes)
+    return rows.where(F.size(leaks) == 0).select("row.*")
 
 
-def _leaks(benchmark: DataFrame, matching: Matching, block_bytes: int) -> Column:
-    context = benchmark.sparkSession.sparkContext
-
-    def search(items: pa.Table) -> Column:
-        index = BenchmarkIndex(items["text"].combine_chunks(), matching)
-        block = context.broadcast((items["item_id"].combine_chunks(), index))
-
-        @batch_udf("array<struct<item_id: bigint, distance: bigint>>")
-        def search_block(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_search(*block.value, chunk) for chunk in chunks(texts)])
-
-        return search_block("text")
-
-    return F.sort_array(F.concat(*map(search, _blocks(benchmark, block_bytes))))
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """Fetch the items in blocks of about ``block_bytes``, one block at a time."""
+def _search_all(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int
+) -> tuple[DataFrame, Column]:
+    """The documents, each packed into the struct ``row``, and an expression for their leaks."""
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    for block in range(n_blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        yield chosen.toArrow().sort_by("text")
+    block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    *earlier, last = (items.where(block_of_item == block) for block in range(n_blocks))
+
+    rows = docs.select(F.struct("*").alias("row"), row_key())
+    finds = [
+        stage(rows.select("row_key", F.explode(_leaks(block, matching)).alias("leak")), "leaks")
+        for block in earlier
+    ]
+    leaks = _leaks(last, matching)
+    if finds:
+        by_row = reduce(lambda a, b: a.union(b), finds).groupBy("row_key")
+        rows = rows.join(by_row.agg(F.collect_set("leak").alias("earlier")), "row_key", "left")
+        leaks = F.concat(leaks, F.coalesce("earlier", F.array()))
+    return rows, F.sort_array(leaks)
+
+
+def _leaks(block: DataFrame, matching: Matching) -> Column:
+    items = block.toArrow().sort_by("text")
+    index = BenchmarkIndex(items["text"].combine_chunks(), matching)
+    shared = block.sparkSession.sparkContext.broadcast((items["item_id"].combine_chunks(), index))
+
+    @batch_udf("array<struct<item_id: bigint, distance: bigint>>")
+    def search_block(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_search(*shared.value, chunk) for chunk in chunks(texts)])
+
+    return search_block("row.text")
 
 
 def _search(item_ids: pa.Array, index: BenchmarkIndex, texts: pa.Array) -> pa.ListArray:

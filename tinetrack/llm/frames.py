@@ -33,12 +33,18 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def row_key() -> Column:
+    """Identifies a row by its id and text, so that ids need be neither unique nor present."""
+    return F.unhex(F.md5(F.format_string("%s %s", "doc_id", F.md5(whole_text())))).alias("row_key")
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the text, and keep ``n_chars`` true where the table has it."""
     edited = docs.withColumn("text", text)
     if "n_chars" not in docs.columns:
         return edited
-    return edited.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    unchanged = F.col("n_chars").try_cast("bigint")
+    return edited.withColumn("n_chars", F.coalesce(F.length("text"), unchanged))
 
 
 def with_fields(rows: DataFrame, result: Column, source: str | None = None) -> DataFrame:
