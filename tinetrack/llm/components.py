@@ -9,25 +9,28 @@ from tinetrack.scratch import stage
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``vertex`` to ``root``, the least vertex of its component. Roots get no row.
 
-    ``edges`` has ``vertex`` and a lesser ``root``. In each pass, every vertex takes its least
-    neighbour as its parent. The edge to the parent moves on to the grandparent, and every other
-    edge moves to the parents of its ends. The number of edges never grows, and long paths halve.
+    ``edges`` is a written table that links each ``vertex`` with some lesser one, called ``root``.
+    In a pass, every vertex takes its least neighbour as its parent. The edge to the parent moves
+    on to the grandparent, and every other edge moves to the parents of its ends. The number of
+    edges never grows, and long paths halve.
     """
-    edges = stage(edges.select("vertex", "root").distinct(), "edges")
-    while not _is_settled(edges):
-        parents = edges.groupBy("vertex").agg(F.min("root").alias("parent"))
-        # Written out, the parents are a plain table that Spark can split for a crowded root.
-        parents = stage(parents, "parents")
+    edges = edges.select("vertex", "root")
+    while True:
+        inspected = stage(_parents(edges), "parents")
+        parents = inspected.select("vertex", "parent")
+        if not inspected.where("NOT is_settled").count():
+            return parents.toDF("vertex", "root")
         ends = edges.join(parents, "vertex").join(parents.toDF("root", "beyond"), "root", "left")
         near = F.when(F.col("root") == F.col("parent"), F.col("vertex")).otherwise(F.col("parent"))
         far = F.coalesce("beyond", "root")
         moved = ends.where(near != far).select(F.greatest(near, far), F.least(near, far))
-        edges = stage(moved.toDF("vertex", "root").distinct(), "edges")
-    return edges
+        edges = stage(moved.toDF("vertex", "root"), "edges")
 
 
-def _is_settled(edges: DataFrame) -> bool:
-    """Tell whether every vertex that has a root has just one, and is no root itself."""
-    ends = edges.selectExpr("stack(2, vertex, true, root, false) AS (id, has_root)")
-    uses = ends.groupBy("id").agg(F.count("*").alias("n"), F.max("has_root").alias("has_root"))
-    return uses.where("has_root AND n > 1").count() == 0
+def _parents(edges: DataFrame) -> DataFrame:
+    """Each vertex's parent. It ``is_settled`` if that is its only neighbour."""
+    ends = edges.selectExpr("stack(2, vertex, root, root, vertex) AS (vertex, neighbour)")
+    inspected = ends.groupBy("vertex").agg(
+        F.expr("min(neighbour) AS parent"), F.expr("min(neighbour) = max(neighbour) AS is_settled")
+    )
+    return inspected.where("parent < vertex")

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tinetrack.llm.components import component_roots
-from tinetrack.llm.frames import join_group_summary, whole_text
+from tinetrack.llm.frames import join_group_summary, row_key, whole_text
 from tinetrack.llm.lsh_forest import Forest
 from tinetrack.llm.words import SHINGLE_WORDS, shingle_sets
 from tinetrack.scratch import stage
@@ -53,9 +53,18 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     only share an id are compared by their texts. A null id ranks last, so ``class_id`` is null
     only for a class without any id. An empty table gives an empty result.
     """
-    signed, classes = _classify(docs, similarity)
-    members = signed.select("doc_id", "set_key").join(classes, "set_key")
-    return members.select("doc_id", F.col("head.doc_id").alias("class_id"), "n_links")
+    signed, sets, verified, roots = _link(docs, similarity)
+    evidence = (
+        sets.where("copies > 1")
+        .selectExpr("first", "copies - 1 AS partners", "first AS root")
+        .union(verified)
+        .union(roots.selectExpr("vertex", "0", "root"))
+    )
+    linked = evidence.groupBy("first").agg(F.sum("partners"), F.min("root")).toDF(*verified.columns)
+    members = signed.join(linked, F.col("set_key") == F.col("first.set_key"), "left")
+    return members.selectExpr(
+        "doc_id", "coalesce(root.doc_id, doc_id) AS class_id", "coalesce(partners, 0) AS n_links"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -63,42 +72,32 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     It is the one with the least id. Among rows with the same id, a digest of the text decides.
     """
-    _, classes = _classify(docs, similarity)
-    heads = classes.where(F.col("first") == F.col("head")).select("head.row_key")
-    rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
+    _, sets, _, roots = _link(docs, similarity)
+    heads = sets.select("first.*").join(roots.select("vertex.*"), "row_key", "left_anti")
+    rows = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
     return rows.join(heads, "row_key", "left_semi").select("row.*")
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's shingle set, and for each set its links, its first row and that of its class."""
+def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """The signed rows, their distinct sets, the verified links and the roots of the classes.
+
+    From the verification on, a set goes by its ``first`` row, so a root is its class's first row.
+    """
     signed = stage(_sign(docs, similarity), "signatures")
-    first = F.min(F.struct(F.isnull("doc_id").alias("unranked"), "doc_id", "row_key", "n_bytes"))
+    row = F.struct(F.isnull("doc_id").alias("unranked"), "doc_id", "row_key", "set_key")
     sets = signed.groupBy("set_key").agg(
         F.min("row_number").alias("vertex"),
+        F.min(row).alias("first"),
         F.count("*").alias("copies"),
-        first.alias("first"),
+        F.max("n_bytes").alias("n_bytes"),
         F.any_value("signature").alias("signature"),
     )
-    sets = stage(sets, "shingle-sets")
+    sets = stage(sets.drop("set_key"), "shingle-sets")
 
     nodes = similarity.forest.shared_nodes(sets, similarity.threshold, similarity.target_recall)
     verified = stage(_verify(docs, _meetings(sets, nodes, similarity), similarity), "links")
-    roots = component_roots(verified.where(F.col("root") < F.col("vertex")))
-    partners = verified.groupBy("vertex").agg(F.sum("partners").alias("partners"))
-
-    linked = sets.join(partners, "vertex", "left").join(roots, "vertex", "left")
-    linked = linked.select(
-        "set_key",
-        "first",
-        F.coalesce("root", "vertex").alias("root"),
-        (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    return signed, join_group_summary(linked, "root", "set_key", F.min("first").alias("head"))
-
-
-def _row_key() -> Column:
-    """Identifies a row by its id and text, so that ids need be neither unique nor present."""
-    return F.unhex(F.md5(F.format_string("%s %s", "doc_id", F.md5(whole_text())))).alias("row_key")
+    edges = verified.where("root < first").withColumnRenamed("first", "vertex")
+    return signed, sets, verified, component_roots(edges)
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -111,7 +110,7 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.array(rows, pa.struct({"set_key": pa.binary(), "signature": pa.binary()}))
 
     n_bytes = F.octet_length(whole_text()).alias("n_bytes")
-    signed = docs.select("doc_id", _row_key(), n_bytes, sign("text").alias("set"))
+    signed = docs.select("doc_id", row_key(), n_bytes, sign("text").alias("set"))
     row_number = F.monotonically_increasing_id().alias("row_number")
     return signed.select("doc_id", "row_key", "n_bytes", "set.*", row_number)
 
@@ -127,42 +126,48 @@ def _meetings(sets: DataFrame, nodes: DataFrame, similarity: Similarity) -> Data
     followers = shared.groupBy("vertex").agg(
         F.min("least").alias("leader"), F.collect_list("node").alias("nodes")
     )
-    followers = followers.join(sets.select("vertex", "copies", "first.*"), "vertex")
+    followers = stage(followers.join(sets.drop("signature"), "vertex"), "followers")
     load = F.greatest(F.col("n_bytes") / similarity.cell_bytes, F.lit(1 / similarity.cell_texts))
-    n_cells = F.ceil(F.sum(load)).alias("n_cells")
-    members = join_group_summary(stage(followers, "followers"), "leader", "vertex", n_cells)
-    members = stage(members, "cells")
-
-    placed = members.select("vertex", "leader", "n_cells", F.explode("nodes").alias("node"))
-    hosts = placed.select("node", "leader", "n_cells").distinct().toDF("node", "host", "host_cells")
-    visits = placed.select("vertex", "node").join(stage(hosts, "hosts"), "node").drop("node")
-    visits = visits.distinct().join(members, "vertex")
-    visits = visits.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("host_cells") - 1)))
-
+    crowded = followers.groupBy("leader").agg(F.ceil(F.sum(load)).alias("n_cells"))
+    crowded = stage(crowded.where("n_cells > 1"), "crowded")
+
+    member = ["vertex", "leader", "first", "copies"]
+    placed = followers.select(*member, F.explode("nodes").alias("node"))
+    hosts = placed.select("node", F.col("leader").alias("host")).distinct()
+    visits = (
+        placed.join(hosts, "node")
+        .select(*member, "host")
+        .distinct()
+        .join(crowded, "leader", "left")
+        .join(crowded.toDF("host", "host_cells"), "host", "left")
+        .fillna(1, ["n_cells", "host_cells"])
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("host_cells") - 1)))
+    )
     own = F.xxhash64("leader", F.pmod(F.xxhash64("vertex"), "n_cells"))
     other = F.xxhash64("host", "slice")
     low, high = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
-    return visits.select(low, high, own.alias("cell"), "vertex", "copies", "row_key")
+    return visits.select(low, high, own.alias("cell"), "first", "copies", "first.row_key")
 
 
 def _verify(docs: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per pair of cells and linked vertex: the rows it is linked with, and its ``root`` there."""
+    """Per pair of cells and linked set: the rows it is linked with, and its ``root`` there."""
 
     def compare(cells: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("vertex")
-        vertex, cell, copies = (rows[name].to_numpy() for name in ("vertex", "cell", "copies"))
+        rows = rows.sort_by("first")
+        first, cell, copies = rows["first"], rows["cell"].to_numpy(), rows["copies"].to_numpy()
         left, right = (np.flatnonzero(cell == side.as_py()) for side in cells)
         sets = list(shingle_sets(rows["text"].combine_chunks(), similarity.shingle_words))
         a, b = np.nonzero(_jaccard(sets, left, right) >= similarity.threshold)
         links = np.zeros((len(rows), len(rows)), bool)
         links[left[a], right[b]] = links[right[b], left[a]] = left[a] != right[b]
         partners = links @ copies
-        result = pa.table({"vertex": vertex, "partners": partners, "root": vertex[_roots(links)]})
+        result = pa.table({"first": first, "partners": partners, "root": first.take(_roots(links))})
         return result.filter(partners > 0)
 
-    texts = docs.select(_row_key(), "text").dropDuplicates(["row_key"])
+    texts = docs.select(row_key(), "text").dropDuplicates(["row_key"])
     work = meetings.join(texts, "row_key").drop("row_key").groupBy("low", "high")
-    return work.applyInArrow(compare, "vertex bigint, partners bigint, root bigint")
+    row = meetings.schema["first"].dataType.simpleString()
+    return work.applyInArrow(compare, f"first {row}, partners bigint, root {row}")
 
 
 def _jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:

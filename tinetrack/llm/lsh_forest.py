@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tinetrack.llm.frames import join_group_summary
 from tinetrack.llm.ragged import from_binary, mix
 from tinetrack.scratch import stage
-from tinetrack.tasks import Batches, batch_udf, map_batches
+from tinetrack.tasks import Batches, map_batches
 
 _SHINGLES_AT_ONCE = 256
 
@@ -69,59 +68,48 @@ class Forest:
         worst_case = np.array([threshold]), np.ones(1)
         shortest = self.prefix_for(*worst_case, target_recall)
         tries = stage(self._pruned_tries(sets, shortest), "tries")
-        observed = self._weakest_links(tries, sets, shortest, threshold)
+        observed = self._weakest_links(tries, shortest, threshold)
         prefix = self.prefix_for(*map(np.append, observed, worst_case), target_recall)
-        return tries.select(_node(prefix), "vertex")
+        return tries.select(F.xxhash64(F.substring("path", 1, prefix + 1)).alias("node"), "vertex")
 
     def _pruned_tries(self, sets: DataFrame, prefix: int) -> DataFrame:
-        """The sorted paths, each led by its tree's number, whose prefix is not theirs alone."""
+        """The sorted paths, each led by its tree's number, whose prefix is not theirs alone.
+
+        ``sibling`` is the vertex before under the same node. A range sort spreads a crowded node
+        over many tasks, so the paths at the ends of a batch are kept in any case.
+        """
 
         def path(tree: Column) -> Column:
             labels = F.substring("signature", tree * self.depth + 1, self.depth)
             return F.concat(F.encode(F.char(tree), "US-ASCII"), labels)
 
+        def prune(batches: Batches) -> Batches:
+            for batch in batches:
+                paths = from_binary(batch["path"], np.uint8)[0].reshape(len(batch), -1)
+                together = (paths[1:] == paths[:-1])[:, : prefix + 1].all(axis=1)
+                before = np.roll(batch["vertex"].to_numpy(), 1)
+                siblings = pa.array(before, mask=~np.append(False, together))
+                kept = np.append(True, together) | np.append(together, True)
+                yield batch.append_column("sibling", siblings).filter(kept)
+
         trees = F.sequence(F.lit(0), F.lit(self.trees - 1))
-        paths = sets.select("vertex", F.explode(F.transform(trees, path)).alias("path"))
-        size = F.count("*").alias("size")
-        shared = join_group_summary(
-            paths.select("*", _node(prefix)), "node", "vertex", size, having=F.col("size") > 1
-        )
-        return shared.select("path", "vertex").orderBy("path", "vertex")
+        paths = sets.select(F.explode(F.transform(trees, path)).alias("path"), "vertex")
+        schema = "path binary, vertex bigint, sibling bigint"
+        return map_batches(paths.orderBy("path", "vertex"), prune, schema)
 
     def _weakest_links(
-        self, tries: DataFrame, sets: DataFrame, prefix: int, threshold: float
+        self, tries: DataFrame, prefix: int, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """A histogram of the sets by their least similar neighbour that may still be a match.
+        """A histogram of the sets by their least similar sibling that may still be a match.
 
-        Counting sets and not pairs keeps one huge group of close copies from deciding for all.
+        The share of trees in which two sets are siblings estimates their similarity to the power
+        ``prefix``. A third set can come between them, so the estimate errs on the safe side.
         """
-        width = self.trees * self.depth
-
-        def neighbours(batches: Batches) -> Batches:
-            for batch in batches:
-                nodes = _matrix(batch["path"], self.depth + 1)[:, : prefix + 1]
-                vertices, together = batch["vertex"].to_numpy(), (nodes[1:] == nodes[:-1]).all(1)
-                yield pa.record_batch({"a": vertices[:-1][together], "b": vertices[1:][together]})
-
-        @batch_udf("bigint")
-        def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
-            return pa.array((_matrix(a, width) == _matrix(b, width)).sum(axis=1))
-
-        signatures = sets.select("vertex", "signature")
-        pairs = map_batches(tries, neighbours, "a bigint, b bigint").distinct()
-        for side in "ab":
-            pairs = pairs.join(signatures.toDF(side, f"of_{side}"), side)
-        plausible = width * threshold - 2 * math.sqrt(width * threshold * (1 - threshold))
-        agreed = pairs.select("b", agreement("of_a", "of_b").alias("labels"))
-        weakest = F.min(F.when(F.col("labels") >= plausible, F.col("labels"))).alias("labels")
-        histogram = agreed.groupBy("b").agg(weakest).dropna().groupBy("labels").count().collect()
-        labels, counts = np.array(histogram, float).reshape(-1, 2).T
-        return np.maximum(labels / width, threshold), counts
-
-
-def _node(prefix: int) -> Column:
-    return F.xxhash64(F.substring("path", 1, prefix + 1)).alias("node")
-
-
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    return from_binary(column, np.uint8)[0].reshape(-1, width)
+        rate = threshold**prefix
+        plausible = self.trees * rate - 2 * math.sqrt(self.trees * rate * (1 - rate))
+        met = tries.dropna().groupBy("vertex").agg(F.collect_list("sibling").alias("met"))
+        trees = "transform(array_distinct(met), a -> size(filter(met, b -> a = b)))"
+        weakest = met.selectExpr(f"array_min(filter({trees}, n -> n >= {plausible})) AS trees")
+        histogram = weakest.dropna().groupBy("trees").count().collect()
+        trees, counts = np.array(histogram, float).reshape(-1, 2).T
+        return np.maximum((trees / self.trees) ** (1 / prefix), threshold), counts
