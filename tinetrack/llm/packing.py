@@ -19,9 +19,6 @@ from tinetrack.tasks import Batches, map_batches
 
 ID_BYTES = 4
 
-# A block holds whole documents worth about this many windows.
-_WINDOWS_PER_BLOCK = 32
-
 _BLOCK = (
     "part int, part_offset bigint, n_tokens bigint,"
     " doc_ids array<bigint>, doc_tokens array<bigint>, ids binary"
@@ -50,7 +47,7 @@ def pack_sequences(
     """
     spark = docs.sparkSession
     encoder = broadcast_encoder(spark, vocabulary_path, end_id)
-    blocks = stage(_encode_blocks(docs, encoder, _WINDOWS_PER_BLOCK * length), "token-blocks")
+    blocks = stage(_encode_blocks(docs, encoder), "token-blocks")
     part_starts = spark.sparkContext.broadcast(_part_starts(blocks))
 
     in_order = F.array_sort(F.collect_list(F.struct("offset", "input_ids", "pieces")))
@@ -78,22 +75,21 @@ def unpack_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.select("sequence_id", *_PIECE_FIELDS, ids.alias("ids"))
 
 
-def _encode_blocks(docs: DataFrame, encoder: Broadcast, block_tokens: int) -> DataFrame:
+def _encode_blocks(docs: DataFrame, encoder: Broadcast) -> DataFrame:
+    """One row for each run of whole documents that the encoder yields, some dozen windows long."""
+
     def encode(batches: Batches) -> Batches:
         part, part_offset = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows, ids, bounds in encoder.value.encode(batch["text"]):
-                cuts = np.flatnonzero(np.diff(bounds[:-1] // block_tokens)) + 1
-                doc_bounds = np.concatenate([[0], cuts, [len(bounds) - 1]])
-                id_bounds = bounds[doc_bounds]
                 yield pa.record_batch(
                     {
-                        "part": np.full(len(cuts) + 1, part, np.int32),
-                        "part_offset": part_offset + id_bounds[:-1],
-                        "n_tokens": np.diff(id_bounds),
-                        "doc_ids": as_lists(batch["doc_id"][rows], doc_bounds),
-                        "doc_tokens": as_lists(np.diff(bounds), doc_bounds),
-                        "ids": as_binary(ids.astype(np.min_scalar_type(ids.max())), id_bounds),
+                        "part": np.array([part], np.int32),
+                        "part_offset": [part_offset],
+                        "n_tokens": [len(ids)],
+                        "doc_ids": as_lists(batch["doc_id"][rows], [0, len(bounds) - 1]),
+                        "doc_tokens": [np.diff(bounds)],
+                        "ids": [ids.astype(np.min_scalar_type(ids.max())).tobytes()],
                     }
                 )
                 part_offset += len(ids)

@@ -4,25 +4,26 @@ import json
 import os
 import re
 import string
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tinetrack.llm.ragged import as_binary, bounds_of, from_binary
-from tinetrack.llm.words import chunks
+from tinetrack.llm.ragged import GOLDEN, bounds_of, from_binary, ranges
+from tinetrack.llm.words import PADDING, chunks, read_bytes
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
-_CHUNK_BYTES = 8 << 20
-_MAX_MEMO_BYTES = 48 << 20
-_ID_LISTS = pa.list_(pa.int32())
+# A memo holds words of up to three times eight bytes. At this many ids it has about 100 MB.
+_KEY_LIMBS = 3
+_SLOT_BITS = 23
+_MAX_MEMO_IDS = 6_000_000
 
 # The settings of a tokenizer that ignores case and white space and encodes word by word.
 _WORDWISE_SETTINGS = {
@@ -63,6 +64,60 @@ _FLAGGED = {
 }
 _FLAGS = bytes(sum(f for f, members in _FLAGGED.items() if chr(b) in members) for b in range(256))
 
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+class _Memo:
+    """The ids of the words met so far, in a direct-mapped cache that NumPy can search.
+
+    A key is the word's own bytes, so a hit is never wrong. Entry 0 stands for a free slot.
+    """
+
+    def __init__(self):
+        self._entry_at = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._keys = [array("Q", [0]) for _ in range(_KEY_LIMBS)]
+        self._bounds, self.ids = array("q", [0, 0]), array("i")
+
+    def look_up(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, encode: Callable[[str], list]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and bounds of the words ``data[start:end]``. ``encode`` gets the new ones."""
+        lengths = ends - starts
+        # No UTF-8 byte is 0xFF, so none is 0 when inverted, and a key tells its word's length.
+        inverted, keys = ~data, np.zeros((_KEY_LIMBS, len(starts)), np.uint64)
+        hashes = np.zeros(len(starts), np.uint64)
+        for limb, key in enumerate(keys):
+            long = np.flatnonzero(lengths > 8 * limb) if limb else slice(None)
+            key[long] = read_bytes(inverted, starts[long] + 8 * limb, lengths[long] - 8 * limb)
+            hashes[long] = (hashes[long] ^ (hashes[long] >> np.uint64(32)) ^ key[long]) * GOLDEN
+        slots = (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        entries = self._entry_at.take(slots).astype(np.int64)
+
+        is_new = too_long = lengths > 8 * _KEY_LIMBS
+        for known, key in zip(self._keys, keys):
+            is_new = is_new | (np.frombuffer(known, np.uint64).take(entries) != key)
+        new = np.flatnonzero(is_new)
+        content = data.tobytes()
+        words = [content[start:end] for start, end in zip(starts[new].tolist(), ends[new].tolist())]
+        entries[new] = self._add(words, keys[:, new], encode)
+        findable = new[~too_long[new]]
+        self._entry_at[slots[findable]] = entries[findable]
+
+        bounds = np.frombuffer(self._bounds, np.int64)
+        firsts = bounds.take(entries)
+        counts = bounds[1:].take(entries) - firsts
+        return np.frombuffer(self.ids, np.int32).take(ranges(firsts, counts)), bounds_of(counts)
+
+    def _add(self, words: list[bytes], keys: np.ndarray, encode: Callable[[str], list]) -> list:
+        places = dict(zip(words, range(len(words))))
+        entry_of = {word: entry for entry, word in enumerate(places, start=len(self._bounds) - 1)}
+        for known, key in zip(self._keys, keys[:, list(places.values())]):
+            known.frombytes(key.tobytes())
+        for word in places:
+            self.ids.fromlist(encode(word.decode()))
+            self._bounds.append(len(self.ids))
+        return [entry_of[word] for word in words]
+
 
 class Encoder:
     """Gives exactly the tokenizer's ids for each text, followed by ``end_id``.
@@ -74,8 +129,8 @@ class Encoder:
 
     def __init__(self, vocabulary: str, end_id: int):
         self._vocabulary = vocabulary
+        self._memo: _Memo | None = None
         self.end_id = end_id
-        self._forget()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -94,46 +149,45 @@ class Encoder:
             and not settings["model"].get("dropout")
         )
 
+    @cached_property
+    def _latin_spellings(self) -> dict[int, str]:
+        """What normaliser and pre-tokenizer make of each Latin letter, whatever its neighbours."""
+        normalise, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer
+        letters = filter(_LATIN_WORD.match, map(chr, range(256)))
+        return {ord(letter): split.pre_tokenize_str(normalise(letter))[0][0] for letter in letters}
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one run of rows after another, yield those rows, their ids and each row's bounds."""
         first = 0
-        for chunk in chunks(texts, _CHUNK_BYTES):
-            if self._is_wordwise:
-                pieces, first_pieces = _pieces(chunk)
-                lists = self._remembered(pieces)
-            else:
-                lists, first_pieces = self._tokenize(chunk), np.arange(len(chunk) + 1)
-            bounds = bounds_of(lists.value_lengths().to_numpy())[first_pieces]
-            ids = np.insert(lists.flatten().to_numpy(), bounds[1:], self.end_id)
-            yield slice(first, first + len(chunk)), ids, bounds + np.arange(len(bounds))
+        for chunk in chunks(texts):
+            ids, bounds = self._by_word(chunk) if self._is_wordwise else self._by_text(chunk)
+            ended = np.insert(ids, bounds[1:], self.end_id)
+            yield slice(first, first + len(chunk)), ended, bounds + np.arange(len(bounds))
             first += len(chunk)
 
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        parts = []
-        for chunk in chunks(texts, 1 << 16):
-            encoded = self._tokenizer.encode_batch_fast(chunk.to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encoded], _ID_LISTS))
-        return pa.concat_arrays(parts)
-
-    def _remembered(self, pieces: pa.Array) -> pa.ListArray:
-        if self._known.nbytes + self._known_ids.nbytes > _MAX_MEMO_BYTES:
-            self._forget()
-        coded = pieces.dictionary_encode()
-        code_of_known = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
-        used = np.flatnonzero(code_of_known >= 0)
-        slots = np.full(len(coded.dictionary), -1, np.int32)
-        slots[code_of_known[used]] = used
-
-        new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._known) + np.arange(len(new))
-        new_pieces = coded.dictionary.take(new)
-        new_ids = self._tokenize(new_pieces.cast(pa.string()))
-        self._known = pa.concat_arrays([self._known, new_pieces])
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        return self._known_ids.take(slots).take(coded.indices)
-
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
+    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = [np.array(self._text_ids(text), np.int32) for text in texts.to_pylist()]
+        return np.concatenate(lists), bounds_of(list(map(len, lists)))
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._memo is None or len(self._memo.ids) > _MAX_MEMO_IDS:
+            self._memo = _Memo()
+        merge, spellings = self._tokenizer.model.tokenize, self._latin_spellings
+
+        def word_ids(word: str) -> list[int]:
+            # A plain word goes straight to the merges, which are a third of the tokenizer's work.
+            if _LATIN_WORD.fullmatch(word):
+                return [token.id for token in merge(word.translate(spellings))]
+            return self._text_ids(word)
+
+        values, text_bounds = from_binary(texts, np.uint8)
+        data = np.append(values, np.full(PADDING, ord(" "), np.uint8))
+        starts, ends = _cut_into_words(data, text_bounds)
+        ids, bounds = self._memo.look_up(data, starts, ends, word_ids)
+        return ids, bounds[np.searchsorted(starts, text_bounds)]
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def broadcast_encoder(spark: SparkSession, vocabulary_path: str, end_id: int) -> Broadcast:
@@ -147,25 +201,22 @@ def broadcast_encoder(spark: SparkSession, vocabulary_path: str, end_id: int) ->
     return spark.sparkContext.broadcast(Encoder(path.read_text(encoding="utf-8"), end_id))
 
 
-def _pieces(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    """Cut texts where no token can cross, and give the number of each text's first piece.
+def _cut_into_words(data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of stretches that no token crosses.
 
-    Cuts lie before white space and between an ASCII letter and ASCII punctuation. Blanks become
-    spaces and initials small letters, so that a word is the same piece wherever it stands. An
-    initial that an accent might follow is left alone, because case changes how the two compose.
+    Cuts lie at blanks and between an ASCII letter and ASCII punctuation. Initials are made small
+    in ``data``, so that a word is the same wherever it stands. One that an accent might follow is
+    left alone, because case changes how the two compose.
     """
-    values, text_bounds = from_binary(texts, np.uint8)
-    content = bytearray(values)
-    data = np.frombuffer(content, np.uint8)
-    flags = np.frombuffer((b" " + content + b" ").translate(_FLAGS), np.uint8)
-    before, own, after = flags[:-2], flags[1:-1], flags[2:]
-
-    capitals = np.flatnonzero(own & _CAPITAL != 0)
-    data[capitals[(before[capitals] == _BLANK) & (after[capitals] != 0)]] += ord("a") - ord("A")
-    data[np.flatnonzero((own == _BLANK) & (data != ord(" ")))] = ord(" ")
-
-    ends_word = (own == _PUNCTUATION) & (before & _ALPHANUMERIC != 0)
-    is_cut = np.append((own == _BLANK) | ends_word, True)
+    flags = np.frombuffer((b" " + data.tobytes()).translate(_FLAGS), np.uint8)
+    before, own = flags[:-1], flags[1:]
+    is_cut = (own == _BLANK) != (before == _BLANK)
+    is_cut |= (own == _PUNCTUATION) & (before & _ALPHANUMERIC != 0)
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return as_binary(data, cuts), np.searchsorted(cuts, text_bounds)
+    opening = np.flatnonzero(own.take(cuts) != _BLANK)
+    starts = cuts.take(opening)
+
+    capitals = starts[own.take(starts) & _CAPITAL != 0]
+    data[capitals[own[capitals + 1] != 0]] += ord("a") - ord("A")
+    return starts, cuts[1:].take(opening)
