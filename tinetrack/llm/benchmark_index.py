@@ -22,7 +22,7 @@ from tinetrack.llm.words import LETTER, letter_words, read_bytes
 log = logging.getLogger(__name__)
 
 # A key that depends on fewer symbols than this would match everyday phrases.
-_MIN_SYMBOLS = 14
+_MIN_SYMBOLS = 12
 
 _GRAM = 4
 _TRIAL_COPIES = 2000

@@ -10,9 +10,9 @@ truncated, and started at many offsets of the indexed string instead.
 import numpy as np
 
 # A walk has this many steps, of which a key samples some, and reads at most ``REACH`` bytes.
-STEPS = 36
+STEPS = 30
 SAMPLED_STEPS = 24
-REACH = 20
+REACH = 16
 
 # Bytes are folded into 32 symbols, which keeps the small letters and the space apart.
 SYMBOLS = 32
