@@ -61,7 +61,8 @@ def fit_scalings(
 
     filled = {name: scalings[name].filled(name) for name in robust if moments[name].value_count}
     if filled:
-        quartiles = exact_quantiles(rows, filled, QUARTILES, moments[robust[0]].row_count)
+        extents = {name: (moments[name].low, moments[name].high) for name in filled}
+        quartiles = exact_quantiles(rows, filled, QUARTILES, moments[robust[0]].row_count, extents)
         for name, (low, median, high) in quartiles.items():
             scalings[name] = Scaling(moments[name].mean, median, (high - low) or 1.0)
     return scalings
@@ -78,16 +79,22 @@ def scale(rows: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
 
 
 def exact_quantiles(
-    rows: DataFrame, values: Mapping[str, str], probabilities: Sequence[float], row_count: int
+    rows: DataFrame,
+    values: Mapping[str, str],
+    probabilities: Sequence[float],
+    row_count: int,
+    extents: Mapping[str, tuple[float, float]] | None = None,
 ) -> dict[str, list[float]]:
     """Interpolated quantiles of named, never-null SQL ``values`` over ``row_count`` rows.
 
     Spark's ``percentile`` gathers every distinct value in one task. Here only the two values around
-    each quantile are looked for, by histograms that narrow down where they lie.
+    each quantile are looked for, by histograms that narrow down where they lie. Knowing the least
+    and greatest values, as ``extents``, saves one pass.
     """
     places = [probability * (row_count - 1) for probability in probabilities]
     ranks = {rounded(place) for place in places for rounded in (math.floor, math.ceil)}
-    value_at = _values_at(rows.selectExpr(*(f"{v} AS {n}" for n, v in values.items())), ranks)
+    columns = rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+    value_at = _values_at(columns, ranks, extents or dict.fromkeys(values, (-math.inf, math.inf)))
 
     def interpolated(name: str, place: float) -> float:
         below, above = value_at[name, math.floor(place)], value_at[name, math.ceil(place)]
@@ -114,13 +121,15 @@ def estimated_quartiles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return profile(rows, [], "feature", names, statistics)
 
 
-def _values_at(rows: DataFrame, ranks: set[int]) -> dict[tuple[str, int], float]:
+def _values_at(
+    rows: DataFrame, ranks: set[int], extents: Mapping[str, tuple[float, float]]
+) -> dict[tuple[str, int], float]:
     """Each column's value at each rank, counted from 0, without a sort.
 
     A pass counts the values in equal parts of every span that still holds a wanted rank. The next
     span runs from the least to the greatest value of the right part, until those are the same.
     """
-    spans = {(name, rank): (-math.inf, math.inf, rank) for name in rows.columns for rank in ranks}
+    spans = {(name, rank): (*extents[name], rank) for name in rows.columns for rank in ranks}
     while wide := list({(n, low, high) for (n, _), (low, high, _) in spans.items() if low < high}):
         parts = ", ".join(f"{i}, {_part_of(*span)}, {span[0]}" for i, span in enumerate(wide))
         placed = rows.selectExpr(f"stack({len(wide)}, {parts}) AS (span, part, value)")
@@ -138,8 +147,8 @@ def _values_at(rows: DataFrame, ranks: set[int]) -> dict[tuple[str, int], float]
 
 
 def _part_of(name: str, low: float, high: float) -> str:
-    """SQL for the part of a span that a value is in. The first pass sets the finite ones apart."""
-    if math.isinf(low):
+    """SQL for the part of a span that a value is in. An endless span sets finite values apart."""
+    if not (math.isfinite(low) and math.isfinite(high)):
         limit = _double(sys.float_info.max)
         return f"bigint({name} >= -{limit}) + int({name} > {limit}) + int(isnan({name}))"
     unit = max(abs(low), abs(high))
@@ -160,6 +169,8 @@ def _moments(rows: DataFrame, names: Sequence[str]) -> dict[str, Row]:
             F.expr(f"count({name}) AS value_count"),
             F.expr(f"if({constant}, min({name}), avg({name})) AS mean"),
             F.expr(f"if({constant}, 0, sqrt({variance})) AS deviation"),
+            F.expr(f"least(min({name}), avg({name})) AS low"),
+            F.expr(f"greatest(max({name}), avg({name})) AS high"),
         ]
 
     values = rows.selectExpr(*(f"nanvl(double({name}), NULL) AS {name}" for name in names))
