@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 from tests.llm.corpus import ODD_ROWS, assert_only_adds, documents, odd_documents, prose
 from tests.support import column, data_dir
@@ -11,21 +12,23 @@ THREE_SENTENCES = SpanRule(sentences=3, min_words=1, enough_words=10**6)
 
 
 def brute_force(texts: list[str], rule: SpanRule) -> list[str]:
+    def is_full(run: tuple) -> bool:
+        return len(run) >= rule.sentences and sum(map(len, run)) >= rule.min_words
+
+    def is_span(run: tuple) -> bool:
+        if len(run) < rule.sentences:
+            return sum(map(len, run)) >= rule.enough_words
+        return is_full(run) and not (is_full(run[1:]) and is_full(run[:-1]))
+
     seen, kept = set(), []
     for text in texts:
         sentences = re.findall(r"[^.\n]+[.\n]*\s*", text)
-        words = [tuple(re.findall(r"\w+", sentence.lower())) for sentence in sentences]
+        words = tuple(tuple(re.findall(r"\w+", sentence.lower())) for sentence in sentences)
         covered = set()
-        for first in range(len(words)):
-            for end in range(first + 1, len(words) + 1):
-                span = tuple(words[first:end])
-                size = sum(map(len, span))
-                is_full = len(span) >= rule.sentences and size >= rule.min_words
-                if is_full or size >= rule.enough_words:
-                    covered.update(range(first, end) if span in seen else ())
-                    seen.add(span)
-                if is_full:
-                    break
+        for first, end in combinations(range(len(words) + 1), 2):
+            if is_span(run := words[first:end]):
+                covered.update(range(first, end) if run in seen else ())
+                seen.add(run)
         kept.append("".join(s for place, s in enumerate(sentences) if place not in covered))
     return kept
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tinetrack.llm.frames import join_group_summary, with_fields
-from tinetrack.llm.ragged import GOLDEN, bounds_of, hash_runs, owners, ranges
+from tinetrack.llm.ragged import GOLDEN, bounds_of, distinct, hash_runs, owners, ranges
 from tinetrack.llm.words import LETTER, SYMBOL, Words, chunks, letter_words, read_bytes
 from tinetrack.scratch import stage
 from tinetrack.tasks import Batches, batch_udf, map_batches
@@ -33,9 +33,9 @@ _RESULT = pa.struct(
 class SpanRule:
     """Which runs of sentences are spans.
 
-    Every run of ``sentences`` sentences is one. Short sentences recur by chance, so such a run
-    goes on until it has ``min_words`` words. Long ones do not, so a run of fewer sentences is a
-    span too if it has ``enough_words``.
+    Every run of ``sentences`` sentences is one. Short sentences recur by chance, so a run
+    with fewer than ``min_words`` words is extended to that many, once onwards and once backwards.
+    Long sentences do not, so a run of fewer is a span too if it has ``enough_words``.
     """
 
     sentences: int = 3
@@ -126,21 +126,29 @@ def _find_spans(texts: pa.Array, rule: SpanRule) -> _Spans:
     first_words = np.flatnonzero(opens)
     sentence_bounds = np.searchsorted(first_words, words.bounds)
     text = owners(sentence_bounds)
-
-    def sentences_for(n_words: int) -> np.ndarray:
-        return np.searchsorted(first_words, first_words[:-1] + n_words) - np.arange(len(text))
-
-    sizes = np.tile(np.arange(1, rule.sentences + 1), (len(text), 1))
-    is_span = sizes >= sentences_for(rule.enough_words)[:, None]
-    sizes[:, -1], is_span[:, -1] = np.maximum(sentences_for(rule.min_words), rule.sentences), True
-    remaining = sentence_bounds[text + 1] - np.arange(len(text))
-    first, choice = np.nonzero(is_span & (sizes <= remaining[:, None]))
-    n_sentences = sizes[first, choice]
+    first, end = _runs_by_rule(first_words, rule)
+    in_one_text = end <= sentence_bounds[text[first] + 1]
+    first, n_sentences = first[in_one_text], (end - first)[in_one_text]
     sentences = hash_runs(words.hashes(), first_words[:-1], np.diff(first_words))
     hashes = hash_runs(sentences, first, n_sentences).view(np.int64)
     return _Spans(words, first_words, sentence_bounds, text[first], first, n_sentences, hashes)
 
 
+def _runs_by_rule(first_words: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The first and end sentence of each distinct span, in order, as if all were of one text."""
+    first, width = np.arange(len(first_words) - 1), len(first_words) + rule.sentences
+    onwards = np.searchsorted(first_words, first_words[:-1] + rule.min_words)
+    backwards = np.searchsorted(first_words, first_words[1:] - rule.min_words, side="right") - 1
+    long_from = np.searchsorted(first_words, first_words[:-1] + rule.enough_words) - first
+    runs = [
+        first * width + np.maximum(onwards, first + rule.sentences),
+        np.minimum(backwards, first + 1 - rule.sentences) * width + first + 1,
+        *((first * width + first + n)[n >= long_from] for n in range(1, rule.sentences)),
+    ]
+    codes = distinct(np.concatenate(runs))
+    return np.divmod(codes[codes >= 0], width)
+
+
 def _sentence_ends(words: Words) -> np.ndarray:
     """The positions of the bytes that end a sentence, in no particular order."""
     symbols = np.flatnonzero(words.kinds == SYMBOL)
