@@ -18,7 +18,7 @@ from tinetrack.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_PACKAGE = Path(__file__).parents[1]
+_PACKAGE = Path(__file__).parent
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
