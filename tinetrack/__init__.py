@@ -8,4 +8,4 @@
 * ``streaming``: jobs that keep tables current as data arrives.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
