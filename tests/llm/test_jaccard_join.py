@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     shingles,
 )
 from tests.support import column, data_dir, tuples
-from tinetrack.llm import jobs
+from tinetrack.llm import jaccard_join, jobs
 from tinetrack.llm.components import component_roots
 from tinetrack.llm.frames import read_table
 from tinetrack.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
@@ -53,6 +53,26 @@ def test_groups_chains_and_borderline_pairs_over_many_cells(spark, as_if_large):
     assert tuples(classes) == brute_force(texts)
 
 
+def test_close_copies_are_counted_without_comparing_any_two(spark, monkeypatch):
+    verify, compared = jaccard_join._verify, []
+
+    def counting(candidates, meetings, similarity):
+        compared.append(meetings.count())
+        return verify(candidates, meetings, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    texts = [replace_words(prose("crowd", 120), 1, n % 250) for n in range(300)]
+    classes = jaccard_classes(documents(spark, texts), Similarity(cell_texts=16))
+    assert tuples(classes) == brute_force(texts) == [(n, 0, 299) for n in range(300)]
+    assert compared == [0]
+
+
+def test_texts_larger_than_a_cell_leave_some_cells_empty(spark):
+    texts = [replace_words(prose(n // 3, 200), n % 3, n) for n in range(24)]
+    classes = jaccard_classes(documents(spark, texts), Similarity(cell_bytes=700))
+    assert tuples(classes) == brute_force(texts)
+
+
 def test_the_table_agrees_with_brute_force(spark):
     folder = data_dir("sf0.001")
     texts = column(read_table(spark, folder, "documents"), "text", "doc_id")

@@ -2,10 +2,13 @@
 
 1. Documents with equal shingle sets collapse into one vertex.
 2. An LSH forest tells which vertices may be similar: those under a common node.
-3. The vertices are dealt into cells of bounded size, similar ones mostly into the same. Each pair
-   of cells that meet under some node is one unit of work, which compares exact shingle sets by a
-   matrix product. It returns a count and one edge per vertex, so pairs are never listed.
-4. The edges are closed into classes.
+3. In a large group of near copies, those close to the group's centre form its core. They are all
+   linked, by the triangle inequality, so their links are counted without comparing any two.
+4. The vertices are dealt into cells of bounded size, similar ones mostly into the same. Each pair
+   of cells that meet under some node, unless both are of one core, is one unit of work, which
+   compares exact shingle sets by a matrix product. It returns a count and one edge per vertex, so
+   pairs are never listed.
+5. The edges are closed into classes.
 """
 
 import hashlib
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tinetrack.llm.components import component_roots
@@ -53,18 +56,13 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     only share an id are compared by their texts. A null id ranks last, so ``class_id`` is null
     only for a class without any id. An empty table gives an empty result.
     """
-    signed, sets, verified, roots = _link(docs, similarity)
-    evidence = (
-        sets.where("copies > 1")
-        .selectExpr("first", "copies - 1 AS partners", "first AS root")
-        .union(verified)
-        .union(roots.selectExpr("vertex", "0", "root"))
-    )
-    linked = evidence.groupBy("first").agg(F.sum("partners"), F.min("root")).toDF(*verified.columns)
-    members = signed.join(linked, F.col("set_key") == F.col("first.set_key"), "left")
-    return members.selectExpr(
-        "doc_id", "coalesce(root.doc_id, doc_id) AS class_id", "coalesce(partners, 0) AS n_links"
-    )
+    signed, _, verified, roots = _link(docs, similarity)
+    members = signed.selectExpr("set_key", "row_number", "doc_id", "1L AS partners")
+    evidence = verified.union(roots.selectExpr("vertex", "0", "root"))
+    evidence = evidence.selectExpr("first.set_key", "NULL", "root.doc_id", "partners")
+    summary = F.min("doc_id").alias("class_id"), (F.sum("partners") - 1).alias("n_links")
+    classed = join_group_summary(members.union(evidence), "set_key", "row_number", *summary)
+    return classed.where("row_number IS NOT NULL").select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -95,7 +93,10 @@ def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
     sets = stage(sets.drop("set_key"), "shingle-sets")
 
     nodes = similarity.forest.shared_nodes(sets, similarity.threshold, similarity.target_recall)
-    verified = stage(_verify(docs, _meetings(sets, nodes, similarity), similarity), "links")
+    candidates = stage(_candidates(docs, sets, nodes), "candidates")
+    cores = stage(_cores(candidates, similarity), "cores")
+    compared = _verify(candidates, _meetings(candidates, cores, similarity), similarity)
+    verified = stage(compared.union(_core_links(cores)), "links")
     edges = verified.where("root < first").withColumnRenamed("first", "vertex")
     return signed, sets, verified, component_roots(edges)
 
@@ -115,61 +116,130 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.select("doc_id", "row_key", "n_bytes", "set.*", row_number)
 
 
-def _meetings(sets: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """List each vertex under every pair of cells, ``low`` and ``high``, in which it must appear.
+def _candidates(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The sets that share ``nodes`` with others, with their ``text`` and their ``leader``.
 
-    A vertex follows the least vertex that it shares any node with, and a leader's followers are
-    sliced into cells. So a group of near copies is shipped as one, not once for each tree.
+    A vertex follows the least vertex that it shares any node with. So a group of near copies is
+    shipped as one, not once for each tree.
     """
     least, size = F.min("vertex").alias("least"), F.count("*").alias("size")
     shared = join_group_summary(nodes, "node", "vertex", least, size, having=F.col("size") > 1)
     followers = shared.groupBy("vertex").agg(
         F.min("least").alias("leader"), F.collect_list("node").alias("nodes")
     )
-    followers = stage(followers.join(sets.drop("signature"), "vertex"), "followers")
+    described = followers.join(sets.drop("signature"), "vertex").select("*", "first.row_key")
+    texts = docs.select(row_key(), "text").dropDuplicates(["row_key"])
+    return described.join(texts, "row_key").drop("row_key")
+
+
+def _crowds(candidates: DataFrame, group: str, similarity: Similarity) -> DataFrame:
+    """Each ``group`` that is too large for one cell, and the ``n_cells`` that it needs."""
     load = F.greatest(F.col("n_bytes") / similarity.cell_bytes, F.lit(1 / similarity.cell_texts))
-    crowded = followers.groupBy("leader").agg(F.ceil(F.sum(load)).alias("n_cells"))
-    crowded = stage(crowded.where("n_cells > 1"), "crowded")
+    sizes = candidates.groupBy(group).agg(F.ceil(F.sum(load)).alias("n_cells"))
+    return stage(sizes.where("n_cells > 1"), "crowds")
+
+
+def _own_slice() -> Column:
+    return F.pmod(F.xxhash64("vertex"), "n_cells")
+
+
+def _every_slice(n_cells: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_cells) - 1))
+
+
+def _cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The followers in a crowd that lie within half the greatest linking distance of its centre.
+
+    Jaccard distance is a metric, so any two of them are linked. That holds whatever set the centre
+    is: taking the shingles that most texts of one cell have only makes the core large.
+    """
+
+    def find_centre(rows: pa.Table) -> pa.Table:
+        shingles = np.concatenate(_sets_of(rows, similarity))
+        shingles, holders = np.unique(shingles, return_counts=True)
+        centre = pa.array([shingles[2 * holders > len(rows)].tobytes()])
+        return rows.select(["leader", "n_cells"]).slice(0, 1).append_column("centre", centre)
+
+    def keep_close(rows: pa.Table) -> pa.Table:
+        centre = np.frombuffer(b"".join(rows["centre"].drop_null().to_pylist()), np.uint64)
+        sets = [*_sets_of(rows, similarity), centre]
+        likeness = _jaccard(sets, np.arange(len(rows)), np.array([len(rows)]))[:, 0]
+        return rows.select(member).filter(likeness > (1 + similarity.threshold) / 2)
 
     member = ["vertex", "leader", "first", "copies"]
-    placed = followers.select(*member, F.explode("nodes").alias("node"))
-    hosts = placed.select("node", F.col("leader").alias("host")).distinct()
+    crowded = candidates.join(_crowds(candidates, "leader", similarity), "leader")
+    first_cells = crowded.where(_own_slice() == 0).select("leader", "n_cells", "text")
+    centres = first_cells.groupBy("leader").applyInArrow(
+        find_centre, "leader bigint, n_cells bigint, centre binary"
+    )
+    # A cell gets its centre as one more row. That row has no text, so it is never close.
+    cells = crowded.select(*member, "text", _own_slice().alias("slice")).unionByName(
+        centres.select("leader", "centre", _every_slice("n_cells").alias("slice")),
+        allowMissingColumns=True,
+    )
+    return cells.groupBy("leader", "slice").applyInArrow(keep_close, cells.select(member).schema)
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """For each set of a core: the other rows there, and the first of all as its ``root``."""
+    summary = F.sum("copies").alias("size"), F.min("first").alias("root")
+    linked = join_group_summary(cores, "leader", "vertex", *summary)
+    return linked.selectExpr("first", "size - copies AS partners", "root")
+
+
+def _meetings(candidates: DataFrame, cores: DataFrame, similarity: Similarity) -> DataFrame:
+    """List each vertex under every pair of cells, ``low`` and ``high``, in which it must appear.
+
+    A leader's core is one team, with a negative number, and its other followers are another.
+    Teams are sliced into cells, and a vertex visits every team that it meets under a node.
+    """
+    core_teams = cores.selectExpr("vertex", "-1 - leader AS team")
+    followers = candidates.drop("text").join(core_teams, "vertex", "left")
+    followers = followers.withColumn("team", F.coalesce("team", "leader"))
+    crowds = _crowds(followers, "team", similarity)
+
+    placed = followers.select("vertex", "team", F.explode("nodes").alias("node"))
+    hosts = placed.select("node", F.col("team").alias("host")).distinct()
     visits = (
         placed.join(hosts, "node")
-        .select(*member, "host")
+        .where("team >= 0 OR team != host")
+        .select("vertex", "team", "host")
         .distinct()
-        .join(crowded, "leader", "left")
-        .join(crowded.toDF("host", "host_cells"), "host", "left")
+        .join(crowds, "team", "left")
+        .join(crowds.toDF("host", "host_cells"), "host", "left")
         .fillna(1, ["n_cells", "host_cells"])
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("host_cells") - 1)))
+        .withColumn("slice", _every_slice("host_cells"))
     )
-    own = F.xxhash64("leader", F.pmod(F.xxhash64("vertex"), "n_cells"))
-    other = F.xxhash64("host", "slice")
+    own, other = F.xxhash64("team", _own_slice()), F.xxhash64("host", "slice")
     low, high = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
-    return visits.select(low, high, own.alias("cell"), "first", "copies", "first.row_key")
+    return visits.select(low, high, own.alias("cell"), "vertex")
 
 
-def _verify(docs: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(candidates: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
     """Per pair of cells and linked set: the rows it is linked with, and its ``root`` there."""
 
     def compare(cells: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("first")
         first, cell, copies = rows["first"], rows["cell"].to_numpy(), rows["copies"].to_numpy()
         left, right = (np.flatnonzero(cell == side.as_py()) for side in cells)
-        sets = list(shingle_sets(rows["text"].combine_chunks(), similarity.shingle_words))
-        a, b = np.nonzero(_jaccard(sets, left, right) >= similarity.threshold)
+        a, b = np.nonzero(_jaccard(_sets_of(rows, similarity), left, right) >= similarity.threshold)
         links = np.zeros((len(rows), len(rows)), bool)
         links[left[a], right[b]] = links[right[b], left[a]] = left[a] != right[b]
         partners = links @ copies
         result = pa.table({"first": first, "partners": partners, "root": first.take(_roots(links))})
         return result.filter(partners > 0)
 
-    texts = docs.select(row_key(), "text").dropDuplicates(["row_key"])
-    work = meetings.join(texts, "row_key").drop("row_key").groupBy("low", "high")
-    row = meetings.schema["first"].dataType.simpleString()
+    # Near copies compress so well that the size of their files must not earn them a broadcast.
+    texts = candidates.select("vertex", "first", "copies", "text").hint("merge")
+    work = meetings.join(texts, "vertex").drop("vertex").groupBy("low", "high")
+    row = candidates.schema["first"].dataType.simpleString()
     return work.applyInArrow(compare, f"first {row}, partners bigint, root {row}")
 
 
+def _sets_of(rows: pa.Table, similarity: Similarity) -> list[np.ndarray]:
+    return list(shingle_sets(rows["text"].combine_chunks(), similarity.shingle_words))
+
+
 def _jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of each ``left`` set with each other set on the ``right``."""
     sizes = np.array([len(shingles) for shingles in sets])
