@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, assert_only_adds, documents, odd_documents
-from tests.support import data_dir
+from tests.llm.corpus import ODD_ROWS, assert_only_adds, documents, odd_documents, prose
+from tests.support import column, data_dir
 from tinetrack.llm import jobs
 from tinetrack.llm.frames import read_table
 from tinetrack.llm.quality import fit_draw, fit_draw_to_labels, kth_largest
@@ -32,6 +32,24 @@ def test_the_job_draws_the_labelled_share(spark):
     assert sum(row.keep for row in rows) == round(share * len(rows))
 
 
+def test_the_draw_goes_on_where_the_labelled_share_is_too_low(spark):
+    folder = data_dir("sf0.1")
+    labels = read_table(spark, folder, "labels")
+    rows = jobs.quality_selection(spark, folder).join(labels, "doc_id").collect()
+    good = [row.keep for row in rows if row.quality]
+    assert sum(row.keep for row in rows) == len(good)
+    assert sum(good) >= 0.995 * len(good)
+
+
+@pytest.mark.parametrize("n_good, n_bad, kept", [(30, 90, 200), (0, 5, 0), (5, 0, 300)])
+def test_good_documents_stay_although_junk_was_labelled_more_often(spark, n_good, n_bad, kept):
+    texts = [prose(n, 80) for n in range(200)] + [f"{n} | buy now!! " * 40 for n in range(100)]
+    labels = [(n, 1) for n in range(n_good)] + [(200 + n, 0) for n in range(n_bad)]
+    docs = documents(spark, texts)
+    draw = fit_draw_to_labels(docs, labels_of(spark, *labels))
+    assert column(draw.filter(docs), "doc_id") == list(range(kept))
+
+
 def test_weights_are_count_ratios_and_the_draw_follows_them(spark):
     docs = documents(spark, ["red", "blue"] * 10_000)
     target = documents(spark, ["red"] * 600 + ["blue"] * 400)

@@ -63,13 +63,9 @@ def fit_draw(docs: DataFrame, target: DataFrame, share: float, seed: int = 0) ->
     With an empty target all weights are equal and the draw is uniform. From an empty table
     nothing is drawn.
     """
-    spark = docs.sparkSession
-    counts = concurrently(spark, lambda: ngram_counts(target), lambda: ngram_counts(docs))
-    weight = log_weight(spark, log_ratios(*counts))
-    noise = -F.log(-F.log(uniform(F.lit(seed), "doc_id")))
+    weight, noise = _weight_and_noise(docs, target, seed)
     keys = stage(docs.select((weight + noise).alias("key")), "gumbel-keys")
-    k = round(share * keys.count())
-    return Draw(weight, noise, kth_largest(keys, k) if k else math.inf)
+    return Draw(weight, noise, kth_largest(keys, round(share * keys.count())))
 
 
 def fit_draw_to_labels(
@@ -80,16 +76,21 @@ def fit_draw_to_labels(
 ) -> Draw:
     """Fit a draw towards the documents whose label ``quality`` is 1.
 
-    The target is at most ``max_target_documents`` of them. The share drawn is the share of 1
-    among the labelled documents, so about as many go as there are bad ones. Null labels and labels
-    of absent documents are ignored, and of several labels for one id the highest counts. Without
-    any label there is nothing to reject, and every row is kept.
+    The target is at most ``max_target_documents`` of them. The draw takes the same share of the
+    corpus as is good among the labelled ids. By chance or by choice, bad documents may have been
+    labelled more often, so it then goes on until it holds as many labelled rows as are good.
+
+    Null labels and labels of absent documents are ignored, and of several labels for one id the
+    highest counts. Without any label 0 every row is kept, and with only such labels none is.
     """
     judged = present_labels(docs, labels, "quality")
     share = judged.agg(F.avg("label")).first()[0]
     good = bounded_sample(judged.where("label = 1"), max_target_documents, "doc_id")
     target = docs.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi")
-    return fit_draw(docs, target, 1.0 if share is None else share, seed)
+    weight, noise = _weight_and_noise(docs, target, seed)
+    keys = docs.select("doc_id", (weight + noise).alias("key")).join(judged, "doc_id", "left")
+    keys = stage(keys.drop("doc_id"), "gumbel-keys")
+    return Draw(weight, noise, _cutoff_by_labels(keys, 1.0 if share is None else share))
 
 
 def ngram_counts(docs: DataFrame) -> np.ndarray:
@@ -134,11 +135,13 @@ def log_weight(spark: SparkSession, ratios: np.ndarray) -> Column:
 
 
 def kth_largest(keys: DataFrame, k: int, sortable: int = _SORTABLE_KEYS) -> float:
-    """The exact ``k``-th largest ``key``, without sorting the table.
+    """The exact ``k``-th largest ``key``, without sorting the table; infinite if ``k`` is 0.
 
     Approximate quantiles bracket it, exact counts tell on which side of each it lies, and the
     search goes on among the few keys between them.
     """
+    if not k:
+        return math.inf
     key = F.col("key")
     while (size := keys.count()) > sortable:
         place = 1 - k / size
@@ -154,6 +157,33 @@ def kth_largest(keys: DataFrame, k: int, sortable: int = _SORTABLE_KEYS) -> floa
     return float(np.sort(keys.toArrow()["key"].to_numpy())[-k])
 
 
+def _cutoff_by_labels(keys: DataFrame, share: float) -> float:
+    """The lower of two cut-offs: for ``share`` of all rows, and for the number of good labels.
+
+    The second alone would be too high, because the target's own documents weigh more than others
+    that are as good.
+    """
+    counts = F.count("*"), F.count("label"), F.count_if(F.col("label") == 1)
+    n_rows, n_labelled, n_good = keys.agg(*counts).first()
+    if n_good == n_labelled:
+        return -math.inf
+    labelled = keys.where("label IS NOT NULL")
+    by_share, last_good, first_bad = concurrently(
+        keys.sparkSession,
+        lambda: kth_largest(keys, round(share * n_rows)),
+        lambda: kth_largest(labelled, n_good),
+        lambda: kth_largest(labelled, n_good + 1),
+    )
+    return min(by_share, (last_good + first_bad) / 2)
+
+
+def _weight_and_noise(docs: DataFrame, target: DataFrame, seed: int) -> tuple[Column, Column]:
+    """A row's log weight under the models of ``target`` and ``docs``, and its Gumbel noise."""
+    spark = docs.sparkSession
+    counts = concurrently(spark, lambda: ngram_counts(target), lambda: ngram_counts(docs))
+    return log_weight(spark, log_ratios(*counts)), -F.log(-F.log(uniform(F.lit(seed), "doc_id")))
+
+
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each token's unigram and bigram, in two rows, and the texts' bounds.
 
