@@ -1,10 +1,14 @@
 """Folder lookups through Hadoop's file systems, so that any path Spark can read will do."""
 
+import re
 import string
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What Spark's writers leave in a table's folder: part files, commit marks and their checksums.
+_SPARK_OUTPUT = re.compile(r"\.?(part-\d+-|_SUCCESS|_temporary|__magic).*")
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """Return the JVM's ``FileSystem`` and ``Path`` objects for ``path``."""
@@ -36,6 +40,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a table replace a file, or a folder with anything but Spark's part files."""
+    for name in child_names(spark, path):
+        if not _SPARK_OUTPUT.fullmatch(name):
+            raise FileExistsError(f"{path} is not an earlier output: it holds {name}")
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """Return the length of a file in bytes."""
     file_system, location = hadoop_path(spark, path)

@@ -19,7 +19,7 @@ from tinetrack.operators.labels import judge_labels
 from tinetrack.operators.readings import STORE_ORDER, from_store, listed, with_log_name
 from tinetrack.plans.consolidation import category_path, consolidate_folder
 from tinetrack.plans.ingestion import ingest, typed_store_from_snapshot
-from tinetrack.plans.outputs import output_path, write_output
+from tinetrack.plans.outputs import output_path, unused_output_path, write_output
 from tinetrack.schema import FORKLIFTS
 from tinetrack.scratch import stage
 from tinetrack.sources.consolidated_csv import read_consolidated
@@ -124,7 +124,7 @@ def score_stored_readings(
 ) -> DataFrame:
     """Train on all labelled readings and write the saved model's score for each stored reading."""
     labelled = classifier.labelled_table(_vehicle_features(spark, data_dir))
-    model_path = output_path(spark, output_dir, "model")
+    model_path = unused_output_path(spark, output_dir, "model")
     model = classifier.save_and_reload(classifier.fit(labelled, settings), model_path)
     seen = labelled.selectExpr("vehicle_id AS ffid", "true AS known_vehicle").distinct()
     predictions = (
@@ -180,7 +180,7 @@ def tune_load_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = TUNING
 ) -> DataFrame:
     """Choose tree depth and learning rate on held-out readings and save the chosen model."""
-    model_path = output_path(spark, output_dir, "tuned_model")
+    model_path = unused_output_path(spark, output_dir, "tuned_model")
     return selection.tune(_vehicle_features(spark, data_dir), model_path, settings)
 
 

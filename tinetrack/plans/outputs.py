@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tinetrack import folders
 from tinetrack.scratch import new_folder, save
 
 log = logging.getLogger(__name__)
@@ -15,6 +16,14 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
 
 
+def unused_output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The path of an output that is never replaced, such as a model; an error if it is taken."""
+    path = output_path(spark, output_dir, name)
+    if folders.exists(spark, path):
+        raise FileExistsError(f"{path} exists already; name another output folder")
+    return path
+
+
 def write_output(rows: DataFrame, output_dir: str | None, name: str, **report: str) -> DataFrame:
     """Overwrite the table ``name``, log the SQL aggregates in ``report`` and return the table."""
     path = output_path(rows.sparkSession, output_dir, name)

@@ -42,14 +42,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows`` and return it as read back."""
+    """Replace the Parquet table at ``path`` with ``rows`` and return it as read back.
+
+    A path that holds anything else is left as it is, and is an error.
+    """
+    folders.check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table."""
-    return save(rows, new_folder(rows.sparkSession, label))
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

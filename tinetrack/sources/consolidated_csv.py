@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tinetrack import folders
 from tinetrack.functions.parsing import parse_as
 from tinetrack.operators.ordered import OrderedRows, Ordering, Running
 from tinetrack.schema import CONSOLIDATED_HEADER, READING, ddl
@@ -21,7 +22,11 @@ _HEADINGS = dict(zip(READING, CONSOLIDATED_HEADER))
 
 
 def write_consolidated(readings: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Replace the folder at ``path`` by part files that follow ``order`` in name order."""
+    """Replace the part files at ``path`` by new ones that follow ``order`` in name order.
+
+    A path that holds anything else is left as it is, and is an error.
+    """
+    folders.check_replaceable(readings.sparkSession, path)
     ordered = readings.orderBy(*map(F.asc_nulls_last, order))
     renamed = ordered.selectExpr(*(f"{name} AS {heading}" for name, heading in _HEADINGS.items()))
     renamed.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
