@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import configured, data_dir, physical_plan
+from tests.support import column, configured, data_dir, physical_plan
 from tinetrack.operators.features import training_features
 from tinetrack.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tinetrack.plans import (
@@ -68,15 +68,35 @@ def test_lines_are_split_once_and_unused_fields_are_not_parsed(spark):
     assert not re.search("height|latitude|collected_at", plan)
 
 
+def plan_with_long_series(spark, job, table, key, n_long):
+    sizes = column(read_table(spark, data_dir("sf0.01"), table).groupBy(key).count(), "count")
+    settings = {
+        MIN_SLICE_ROWS_SETTING: str(sizes[-n_long] - 1),
+        "spark.sql.maxMetadataStringLength": "1000",
+    }
+    with configured(spark, settings):
+        return plan_of(spark, job)
+
+
+@pytest.mark.parametrize("n_long", [1, 3])
 @pytest.mark.parametrize("job", [logs.duty_periods, logs.compare_cleaning_modes])
-def test_a_long_log_is_not_parsed_again_for_its_cuts_and_carries(spark, job):
-    sizes = read_table(spark, data_dir("sf0.01"), "log_lines").groupBy("file_name").count()
-    longest = max(size for _, size in sizes.collect())
-    with configured(spark, {MIN_SLICE_ROWS_SETTING: str(longest - 1)}):
-        plan = plan_of(spark, job)
+def test_long_logs_are_not_parsed_again_for_their_cuts_and_carries(spark, job, n_long):
+    plan = plan_with_long_series(spark, job, "log_lines", "file_name", n_long)
     assert "_slice" in plan and plan.count("split(") == 1
 
 
+@pytest.mark.parametrize("n_long", [1, 3])
+def test_smoothing_does_not_scan_the_readings_again_for_its_carries(spark, n_long):
+    job = labels.smooth_labels_until_stable
+    plan = plan_with_long_series(spark, job, "forklift_readings", "vehicle_id", n_long)
+    assert "_slice" in plan and plan.count("forklift_readings.parquet") == 1
+
+
+def test_carries_from_the_table_ask_the_scan_for_the_long_series_only(spark):
+    plan = plan_with_long_series(spark, labels.load_runs, "forklift_readings", "vehicle_id", 3)
+    assert re.search(r"PushedFilters: \[[^\n]*In\(vehicle_id", plan)
+
+
 def test_checking_files_parses_no_rows(spark):
     assert "raw_row" not in plan_of(spark, uploads.validate_uploads)
 

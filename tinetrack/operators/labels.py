@@ -48,7 +48,9 @@ def smooth_until_stable(readings: DataFrame) -> DataFrame:
     between two such steady ones alternate; each pass flips them all and steadies the outer two.
     So a label is flipped as many times as its distance to the nearest steady one.
     """
-    series = vehicle_series(readings, 1)
+    identified = readings.where("vehicle_id IS NOT NULL")
+    # Two rounds of carries read the long series, so those are set aside once.
+    series = OrderedRows.of(identified, VEHICLE_ORDER, 1, sized_by=identified)
     flickers = is_isolated("loaded", 0, series.window) | is_isolated("loaded", 1, series.window)
     steady_place = F.expr("if(flickers, NULL, place)")
     flips = "least(place - steady_before, steady_after - place)"

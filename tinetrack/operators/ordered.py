@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tinetrack.operators.slicing import (
+    SET_ASIDE,
     SLICE,
     Cuts,
     assign_slices,
@@ -25,7 +26,6 @@ from tinetrack.operators.slicing import (
     find_long_series,
     without_copies,
 )
-from tinetrack.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -105,9 +105,7 @@ class OrderedRows:
         """
         long_series = find_long_series(rows if sized_by is None else sized_by, ordering.key)
         if long_series and sized_by is not None:
-            is_long = long_series.predicate
-            others = rows.where(~is_long.eqNullSafe(True))
-            rows = others.union(stage(rows.where(is_long), "long_series"))
+            rows = long_series.set_aside(rows)
         cuts = choose_cuts(rows, ordering.position(), long_series, reach)
         return cls(rows, ordering, cuts).applied_to(rows)
 
@@ -129,7 +127,8 @@ class OrderedRows:
 
         When no series is cut this costs no shuffle.
         """
-        rows, ordering = self.result(), replace(self.ordering, by=by or self.ordering.by)
+        rows = without_copies(self.rows).drop(SLICE)
+        ordering = replace(self.ordering, by=by or self.ordering.by)
         cuts = choose_cuts(rows, ordering.position(), self.cuts.long_series, reach)
         return OrderedRows(rows, ordering, cuts).applied_to(rows)
 
@@ -156,11 +155,12 @@ class OrderedRows:
 
     def result(self) -> DataFrame:
         """Every row once, with the added columns."""
-        return without_copies(self.rows).drop(SLICE)
+        return without_copies(self.rows).drop(SLICE, SET_ASIDE)
 
     def _window(self, direction: Callable[[str], Column]) -> WindowSpec:
         order = [direction(name) for name in self.ordering.by]
-        slices = [SLICE] if SLICE in self.rows.columns else []
+        # The mark divides no series, but only a filter on a window's keys can pass through it.
+        slices = [name for name in (SLICE, SET_ASIDE) if name in self.rows.columns]
         return Window.partitionBy(*self.ordering.keys, *slices).orderBy(*order)
 
     def _add_other_slices(
@@ -168,7 +168,7 @@ class OrderedRows:
     ) -> DataFrame:
         keys = self.ordering.keys
         per_slice = (
-            values.where(self.cuts.long_series.predicate)
+            self.cuts.long_series.among(values)
             .groupBy(*keys, SLICE)
             .agg(*(total.aggregate(name).alias(name) for name, total in totals.items()))
         )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tinetrack.parallel import parallelism
+from tinetrack.scratch import stage
 
 # Series up to this many rows are never cut: finding the cuts would cost more than it saves.
 MIN_SLICE_ROWS_SETTING = "spark.tinetrack.minSliceRows"
@@ -26,6 +27,7 @@ DEFAULT_MIN_SLICE_ROWS = 50_000
 MAX_SLICES = 16_384
 
 SLICE = "_slice"
+SET_ASIDE = "_set_aside"
 
 _HOME = "_home_slice"
 _SLICES_PER_PARTITION = 4
@@ -45,6 +47,19 @@ class LongSeries:
     predicate: Column
     slice_rows: int
 
+    def set_aside(self, rows: DataFrame) -> DataFrame:
+        """All ``rows``, with these series read from a scratch table and marked :data:`SET_ASIDE`.
+
+        The mark is a constant on either side, so a filter on it spares the source another scan.
+        """
+        others = rows.where(~self.predicate.eqNullSafe(True)).withColumn(SET_ASIDE, F.lit(False))
+        staged = stage(rows.where(self.predicate), "long_series")
+        return others.union(staged.withColumn(SET_ASIDE, F.lit(True)))
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that belong to these series."""
+        return rows.where(SET_ASIDE if SET_ASIDE in rows.columns else self.predicate)
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -86,7 +101,7 @@ def choose_cuts(
         return Cuts()
     margin = max(reach, 1)
     spacing = max(2 * margin + 1, min(_SAMPLES_PER_SLICE * margin, long_series.slice_rows))
-    positions = rows.where(long_series.predicate).select(position.alias("position"))
+    positions = long_series.among(rows).select(position.alias("position"))
     # The sample has about ``spacing`` rows per slice, so it fits one task.
     sample = positions.sample(min(1.0, spacing / long_series.slice_rows), seed=0)
     is_mark = f"i >= {spacing - margin} AND i % {spacing} IN ({spacing - margin}, 0, {margin})"

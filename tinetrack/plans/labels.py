@@ -36,8 +36,8 @@ def remove_label_spikes(
 
 def smooth_labels_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reading the label at which repeated gap filling and spike removal settle."""
-    smoothed = labels.smooth_until_stable(read_table(spark, data_dir, "forklift_readings"))
-    return smoothed.select(*_LABEL, "smoothed")
+    readings = read_table(spark, data_dir, "forklift_readings").select(*_LABEL, "ts_ms")
+    return labels.smooth_until_stable(readings).select(*_LABEL, "smoothed")
 
 
 def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
