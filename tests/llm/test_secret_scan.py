@@ -52,6 +52,17 @@ def test_patterns_and_redaction_agree_with_plain_python(spark, model):
         assert re.sub("#+", "#", hidden) == re.sub("#+", "#", masked)
 
 
+def test_matches_at_the_least_length_and_at_the_edges_of_long_tokens(spark, model):
+    filler = "z" * 16
+    texts = [f"token = '{'z.' * 6}'", f"token = '{'z.' * 5}z'", f"token=short other={filler}"]
+    texts += [f"{filler}{HEX[:8]}, {HEX[8:]}{filler}", f"{filler}AKIA.{ACCESS[4:]}{filler}"]
+    texts += [f"{filler}==={HEX}", f"{filler}{HEX}{filler} {HEX[1:]} x{ACCESS} {ACCESS[:-1]}"]
+    found = column(find_secrets(documents(spark, texts), model), "secrets", "doc_id")
+    base = [[tuple(span) for span in spans if span.kind != "random"] for spans in found]
+    assert base == list(map(pattern_spans, texts))
+    assert list(map(len, base)) == [1, 0, 0, 0, 0, 1, 2]
+
+
 def test_held_out_keys_are_flagged_and_identifiers_are_not(spark, model):
     rng = random.Random(2)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tinetrack.llm.arrays import let, running
 from tinetrack.llm.frames import whole_text, with_text
-from tinetrack.llm.markov import RandomnessModel
+from tinetrack.llm.markov import ALPHABET, RandomnessModel
 
 ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -20,7 +20,11 @@ ASSIGNMENT = (
 MIN_ASSIGNED_LENGTH = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = "[0-9a-f]{16,}"
-LONG_TOKEN = "[A-Za-z0-9+/_-]{16,}={0,2}"
+# The JVM looks listed characters up in one table, but would try ranges one after another.
+LONG_TOKEN = f"[{ALPHABET}]{{16,}}={{0,2}}"
+
+# The end of every assignment that is long enough, which is far quicker to search for than its name.
+_ASSIGNED_VALUE = rf"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{{{MIN_ASSIGNED_LENGTH}}}"""
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -69,12 +73,17 @@ def _secrets(text: Column, model: RandomnessModel, min_log_ratio: float) -> Colu
     def random_length(match: Column) -> Column:
         return F.when(model.log_likelihood_ratio(match) >= min_log_ratio, F.length(match))
 
-    found = F.concat(
-        _spans(text, "assign", ASSIGNMENT, assigned_length),
-        _spans(text, "access", ACCESS_KEY, F.length),
-        _spans(text, "hex", HEXADECIMAL, F.length),
-        _spans(text, "random", LONG_TOKEN, random_length),
-    )
+    def search(long_tokens: Column) -> Column:
+        assigning = F.when(text.rlike(_ASSIGNED_VALUE), text).otherwise("")
+        return F.concat(
+            _spans(text, assigning, "assign", ASSIGNMENT, assigned_length),
+            _spans(text, long_tokens, "access", ACCESS_KEY, F.length),
+            _spans(text, long_tokens, "hex", HEXADECIMAL, F.length),
+            _spans(text, long_tokens, "random", LONG_TOKEN, random_length),
+        )
+
+    # Access keys and hexadecimal strings lie within long tokens, so one pass finds three kinds.
+    found = let(F.array_join(F.regexp_extract_all(text, F.lit(LONG_TOKEN), 0), " "), search)
     return F.transform(
         F.sort_array(found),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
@@ -82,10 +91,15 @@ def _secrets(text: Column, model: RandomnessModel, min_log_ratio: float) -> Colu
 
 
 def _spans(
-    text: Column, kind: str, pattern: str, secret_length: Callable[[Column], Column]
+    text: Column,
+    excerpt: Column,
+    kind: str,
+    pattern: str,
+    secret_length: Callable[[Column], Column],
 ) -> Column:
     """Locate the last ``secret_length`` characters of each match for which that is not null.
 
+    ``excerpt`` is searched in place of ``text``, and must have the same matches in the same order.
     Spark has no function for the positions of all matches, so they are added up from the lengths
     of the matches and of the gaps between them. Only a text with a secret is split for its gaps.
     """
@@ -104,7 +118,7 @@ def _spans(
     def measure(match: Column) -> Column:
         return F.struct(F.length(match).alias("whole"), secret_length(match).alias("secret"))
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), measure), locate)
+    return let(F.transform(F.regexp_extract_all(excerpt, F.lit(pattern), 0), measure), locate)
 
 
 def _replace(text: Column, spans: Column, placeholder: str) -> Column:
