@@ -21,9 +21,9 @@ ASSIGN = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z
 RULES = [(f"(?ai){ASSIGN}", 12), ("(AKIA[A-Z0-9]+)", 18), ("([0-9a-f]+)", 16)]
 
 
-def pattern_spans(text: str | None) -> list[tuple]:
+def pattern_spans(text: str | None, group: int = 1) -> list[tuple]:
     spans = [
-        (match.start(1), rank, match.end(1))
+        (match.start(group), rank, match.end(group))
         for rank, (pattern, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -104,10 +104,19 @@ def test_odd_rows_without_python_or_shuffle(spark):
     assert find_secrets(nothing, fit_randomness(labelled_samples(nothing))).collect() == []
 
 
+def test_findings_report_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = [f'🙂 my_Token = "{HEX}"', "password = too.short"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = [b"assign:5:30,hex:14:30", b""]
+    found, none = (hashlib.sha256(spans).hexdigest() for spans in listed)
+    findings = jobs.secret_findings(spark, str(tmp_path)).drop("spans")
+    assert tuples(findings) == [(0, 1, 0, 1, found), (1, 0, 0, 0, none)]
+
+
 def test_findings_in_the_table(spark):
     folder, wanted = data_dir("sf0.01"), []
     for doc in read_table(spark, folder, "documents").orderBy("doc_id").collect():
-        spans = pattern_spans(doc.text)
+        spans = pattern_spans(doc.text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS[:3])
         wanted.append((doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))

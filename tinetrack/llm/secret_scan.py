@@ -35,16 +35,22 @@ PLACEHOLDER = "[SECRET]"
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    *,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every find in the whole text.
 
     Positions count code points from 0, and the end is exclusive. An assignment's span is its
-    value. Spans of one kind never overlap but those of different kinds may; they are sorted by
-    start and then as in :data:`KINDS`. A null or empty text has none. Every row is scanned by
-    itself, whatever its id and however often it occurs.
+    value, or with ``whole_assignments`` runs from its keyword to the end of the value. Spans of
+    one kind never overlap but those of different kinds may; they are sorted by start and then as
+    in :data:`KINDS`. A null or empty text has none. Every row is scanned by itself, whatever its
+    id and however often it occurs.
     """
-    return docs.withColumn("secrets", _secrets(whole_text(), model, min_log_ratio))
+    secrets = _secrets(whole_text(), model, min_log_ratio, whole_assignments)
+    return docs.withColumn("secrets", secrets)
 
 
 def redact_secrets(
@@ -65,10 +71,13 @@ def redact_secrets(
     return with_text(docs, redacted)
 
 
-def _secrets(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column:
+def _secrets(
+    text: Column, model: RandomnessModel, min_log_ratio: float, whole_assignments: bool = False
+) -> Column:
     def assigned_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
-        return F.when(length >= MIN_ASSIGNED_LENGTH, length)
+        reported = F.length(match) if whole_assignments else length
+        return F.when(length >= MIN_ASSIGNED_LENGTH, reported)
 
     def random_length(match: Column) -> Column:
         return F.when(model.log_likelihood_ratio(match) >= min_log_ratio, F.length(match))
