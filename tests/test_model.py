@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tests.odd_fleet import VEHICLES, write_odd_fleet, write_tables
@@ -111,6 +112,36 @@ def test_every_vehicle_of_a_large_fleet_has_a_slot_and_an_unseen_one_none(spark)
     assert list(np.flatnonzero(last.toArray()[:600])) == [599]
 
 
+def fleet_with_visitors(spark):
+    """Only the vehicle tells the label. Loaded rows weigh 1.5, so "edge" just fills a leaf."""
+    names = ["busy"] * 20 + ["edge"] * 2 + ["idle"] * 28 + [f"visitor{n}" for n in range(50)]
+    loaded = [1] * 22 + [0] * 78
+    readings = table(spark, "forklift_readings", vehicle_id=names, loaded=loaded, ts_ms=[1] * 100)
+    return classifier.TrainingSet.of(classifier.labelled_table(unlabelled_features(readings)))
+
+
+def test_slots_too_light_for_a_leaf_are_not_stored_and_change_no_score(spark, tmp_path):
+    training_set = fleet_with_visitors(spark)
+    settings = replace(TINY, row_sampling=1.0, feature_sampling=1.0)
+    wide = training_set.boost(settings, 1.5)
+    narrow = training_set.boost(replace(settings, slots_per_task=1_000), 1.5)
+    narrow = classifier.save_and_reload(narrow, f"{tmp_path}/model")
+    assert (wide.stages[-1].numFeatures, narrow.stages[-1].numFeatures) == (54 + 11, 4 + 11)
+    assert narrow.stages[1].vocabulary == wide.stages[1].vocabulary
+    assert classifier.split_gains(narrow) == pytest.approx(classifier.split_gains(wide))
+    assert classifier.score(narrow, training_set.rows).where("prediction != loaded").isEmpty()
+    scorers = {"probability": classifier.score, "score": classifier.scores_by_tree_count}
+    for name, scorer in scorers.items():
+        got, wanted = (tuples(scorer(m, training_set.rows), "row_id", name) for m in (narrow, wide))
+        np.testing.assert_allclose(got, wanted)
+
+
+def test_many_slots_are_spread_over_more_tasks_with_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, examples: examples)
+    examples = fleet_with_visitors(spark).boost(replace(TINY, slots_per_task=100), 1.5).stages[-1]
+    assert (examples.count(), examples.rdd.getNumPartitions()) == (100, 4)
+
+
 def test_the_trees_get_a_stratified_draw_whatever_the_layout(spark):
     rows = classifier.labelled_table(lifting_fleet(spark, "abcdefghij"))
     training_set = classifier.TrainingSet.of(rows)
