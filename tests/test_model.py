@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.odd_fleet import VEHICLES, write_odd_fleet, write_tables
 from tests.support import assert_matches_sql, column, data_dir, table, tuples, with_vectors
-from tinetrack.model import classifier
+from tinetrack.model import classifier, selection
 from tinetrack.model.history import read_history
 from tinetrack.model.inputs import InputEncoder
 from tinetrack.model.settings import FEATURES, QUICK
 from tinetrack.model.training import history_path, latest_model, production_model, run_training
 from tinetrack.operators import metrics
 from tinetrack.operators.features import training_features, unlabelled_features
+from tinetrack.operators.split import split_by_label
 from tinetrack.plans import models, models_sql
 from tinetrack.plans.features_sql import FLEET_FEATURES
 from tinetrack.sources.tables import read_table
@@ -259,6 +261,27 @@ def test_tuning_saves_the_best_candidate(spark, tmp_path):
     assert (trees.getMaxDepth(), trees.getStepSize()) == (chosen.max_depth, chosen.learning_rate)
 
 
+@pytest.mark.parametrize("slots_per_task", [TINY.slots_per_task, 100])
+def test_candidates_share_one_draw_and_one_evaluation(spark, tmp_path, monkeypatch, slots_per_task):
+    # Only the middle height is loaded, which a single split cannot tell.
+    heights, loaded = ([0.1] * 5 + [2.0] * 5 + [4.0] * 5) * 8, ([0] * 5 + [1] * 5 + [0] * 5) * 8
+    features = training_features(table(spark, "forklift_readings", height=heights, loaded=loaded))
+    settings = replace(TINY, trees=1, max_fit_rows=80, slots_per_task=slots_per_task)
+    draws, evaluations = Mock(wraps=split_by_label), Mock(wraps=metrics.outcome_counts)
+    monkeypatch.setattr(classifier, "split_by_label", draws)
+    monkeypatch.setattr(metrics, "outcome_counts", evaluations)
+    report = selection.tune(features, f"{tmp_path}/model", settings, (1, 3), (0.1,))
+    assert (draws.call_count, evaluations.call_count) == (1, 1)
+    assert column(report, "chosen", "max_depth") == [False, True]
+
+    split = split_by_label(classifier.labelled_table(features))
+    training_set = classifier.TrainingSet.of(split.train)
+    for candidate in report.collect():
+        alone = training_set.boost(replace(settings, max_depth=candidate.max_depth), 2.0)
+        counts = metrics.outcome_counts(classifier.score(alone, split.test)).first()
+        assert all(candidate[n] == counts[n] for n in ("true_pos", "false_pos", "false_neg"))
+
+
 def test_cross_validation_tests_each_vehicle_once(spark):
     folds = models.cross_validate_by_vehicle(spark, data_dir("sf0.01"))
     sizes = folds.drop("true_pos", "false_pos", "f1")
