@@ -3,9 +3,11 @@
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -105,6 +107,30 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the location of every file scan in the plans that a block writes or collects.
+
+    A look at the first rows of a table does not count.
+    """
+    locations, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(rows):
+            if "CollectLimit" not in (plan := physical_plan(rows)):
+                locations.extend(re.findall(r"Location: [^[]*\[([^],]*)", plan))
+            return action(rows)
+
+        return run
+
+    with (
+        configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}),
+        patch.object(frame, "collect", recording(frame.collect)),
+        patch.object(frame, "write", property(recording(frame.write.fget))),
+    ):
+        yield locations
+
+
 def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each fleet table."""
     connection = duckdb.connect()

@@ -9,7 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import column, configured, log_line, table, tuples
+from tests.support import column, configured, log_line, recorded_scans, table, tuples
 from tinetrack.operators import duty, logs
 from tinetrack.operators.readings import listed
 from tinetrack.plans.consolidation import clean_folder, consolidate_folder
@@ -210,3 +210,41 @@ def test_merging_in_any_order_equals_consolidating_everything(spark, tmp_path):
         so_far = listed(logs.usable_readings(lines.where(f"line_id < {end}")), manifest)
         expected = duty.kept_only(duty.mark_kept(so_far))
         assert tuples(consolidated.read()) == tuples(expected, *consolidated.read().columns)
+
+
+def test_a_merge_joins_the_archive_and_the_table_once(spark, tmp_path, both_layouts):
+    lines = table(spark, "log_lines", raw_line=[log_line(1, NEW_YEAR + n) for n in range(30)])
+    manifest = manifest_of(spark, a="Forklifts")
+    consolidated = ConsolidatedLogs(spark, str(tmp_path))
+    consolidated.merge(lines.where("line_id <= 20"), manifest)
+    with recorded_scans(spark) as scans:
+        changes = consolidated.merge(lines.where("line_id > 10"), manifest)
+    assert column(changes, "line_id") == list(range(21, 31))
+    for name, expected in {"/archive/": 1, "/consolidated/": 1, "-arrivals-": 2}.items():
+        assert sum(name in location for location in scans) == expected, name
+
+
+def test_only_an_archived_id_makes_a_line_a_repeat(spark, tmp_path):
+    consolidated = ConsolidatedLogs(spark, str(tmp_path))
+
+    def merge(ids, raw_lines):
+        lines = table(spark, "log_lines", line_id=ids, raw_line=raw_lines)
+        changes = consolidated.merge(lines, manifest_of(spark, a="Forklifts"))
+        return tuples(changes, "line_id", "ts_ms")
+
+    first = [log_line(2, 10), log_line(1, 20), log_line(1, 20), None]
+    assert merge([None, 1, 1, 2], first) == [(1, 20), (1, 20)]
+    second = [*(log_line(1, time) for time in (30, 40, 50, 60)), ""]
+    assert merge([None, 1, 2, 2, 3], second) == [(None, 30), (2, 50), (2, 60)]
+    assert merge([], []) == []
+    assert column(consolidated.read(), "ts_ms") == [20, 20, 30, 50, 60]
+
+
+def test_a_merge_that_died_before_archiving_is_completed_without_repeats(spark, tmp_path):
+    lines = table(spark, "log_lines", raw_line=[log_line(1, NEW_YEAR + n) for n in range(2)])
+    manifest = manifest_of(spark, a="Forklifts")
+    consolidated = ConsolidatedLogs(spark, str(tmp_path))
+    consolidated._kept.append(listed(logs.usable_readings(lines), manifest))
+    consolidated.merge(lines, manifest)
+    assert column(consolidated.read(), "line_id") == [1, 2]
+    assert column(consolidated._archive.read(), "line_id") == [1, 2]

Look up a batch's archived neighbours once per merge

Symptom: stream_consolidate_logs read the archive up to five times per batch, the consolidated table twice and the parsed arrivals five times before it had judged a line.
Evidence: On 2.86 million log lines it read 55.5 million rows in 93 scans and 146 stages. Counting the logs, setting the long ones aside and judging the rest each went back to the archive, and the last two repeated the joins on line_id.
Fix: Reduce the arrivals to their days once, drop resent lines and attach the kept flag in one shuffle by line_id, and judge from that scratch table. A merge with nothing nearby skips the lookup. New lines get the flag too, so repeating a merge that died before archiving no longer adds them twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1914 -> 1508 s, shuffle 5.23 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 4.75 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6783 -> 4220 s, shuffle 33.33 -> 22.16 GB, spill 0.00 -> 0.00 GB, read 33.29 -> 28.60 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2280 -> 2188 s, shuffle 6.86 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 5.44 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -70,10 +70,11 @@ class ConsolidatedLogs:
 
         Every indexed day has a line, so n days to one side reach at least n lines.
         """
-        touched_logs = arrivals.select("file_name").distinct()
+        touched = stage(arrivals.select(*_LOG_DAY).distinct(), "touched_days")
+        touched_logs = touched.select("file_name").distinct()
         indexed = self._days.read().join(touched_logs, "file_name", "left_semi")
         days = (
-            arrivals.selectExpr(*_LOG_DAY, "true AS is_touched")
+            touched.selectExpr(*_LOG_DAY, "true AS is_touched")
             .union(indexed.selectExpr(*_LOG_DAY, "false"))
             .groupBy(*_LOG_DAY)
             .agg(
@@ -90,28 +91,42 @@ class ConsolidatedLogs:
 
     def _judge(self, arrivals: DataFrame, days: DataFrame) -> DataFrame:
         """The lines that are new to the archive or whose fate differs from the table's."""
-        dates = days.selectExpr("day", f"bigint(day) * {DAY_MS} AS ts_ms").distinct()
-        places = self._archive.partitioning.value, self._kept.partitioning.value
-        wanted = dates.selectExpr("day", *places).collect()
-        day_numbers, months, kept_days = ([row[n] for row in wanted] for n in range(3))
-        archived = self._archive.read(months).where(F.col("day").isin(day_numbers))
-        archived = archived.join(days, _LOG_DAY)
-        kept = self._kept.read(kept_days).select("*", _day()).join(days, _LOG_DAY)
-        names = arrivals.select("file_name").union(archived.select("file_name"))
-        old = archived.join(kept.selectExpr("line_id", "true AS was_kept"), "line_id", "left")
-        new = arrivals.join(archived, "line_id", "left_anti")
-        readings = old.selectExpr(*_COLUMNS, "false AS is_new", "is_judged", "was_kept").union(
-            new.selectExpr(*_COLUMNS, "true", "true", "NULL")
-        )
         change_kind = """CASE WHEN kept AND was_kept IS NULL THEN 'added'
                               WHEN NOT kept AND was_kept THEN 'removed' END AS change_kind"""
         return (
-            duty.mark_kept(readings, sized_by=names)
+            duty.mark_kept(self._with_neighbours(arrivals, days))
             .where("is_judged")
             .selectExpr(*_COLUMNS, "is_new", change_kind)
             .where("is_new OR change_kind IS NOT NULL")
         )
 
+    def _with_neighbours(self, arrivals: DataFrame, days: DataFrame) -> DataFrame:
+        """The archived lines of ``days`` and the arrivals that are not among them.
+
+        Judging takes up to three passes, so it gets a scratch table and not the joins behind it.
+        """
+        dates = days.selectExpr("day", f"bigint(day) * {DAY_MS} AS ts_ms").distinct()
+        places = self._archive.partitioning.value, self._kept.partitioning.value
+        wanted = dates.selectExpr("day", *places).collect()
+        day_numbers, months, kept_days = ([row[n] for row in wanted] for n in range(3))
+        archived, kept = self._archive.read(months), self._kept.read(kept_days)
+        arrived = arrivals.selectExpr(*_COLUMNS, "true AS is_new", "true AS is_judged")
+        if archived.select("line_id").union(kept.select("line_id")).first() is None:
+            return arrived.selectExpr("*", "boolean(NULL) AS was_kept")
+
+        archived = archived.where(F.col("day").isin(day_numbers)).join(days, _LOG_DAY)
+        kept = kept.select("*", _day()).join(days, _LOG_DAY)
+        archived_id = "max(if(is_new, NULL, line_id)) OVER (PARTITION BY line_id) AS archived_id"
+        readings = (
+            archived.selectExpr(*_COLUMNS, "false AS is_new", "is_judged")
+            .union(arrived)
+            .selectExpr("*", archived_id)
+            .where("NOT is_new OR archived_id IS NULL")
+            .drop("archived_id")
+            .join(kept.selectExpr("line_id", "true AS was_kept"), "line_id", "left")
+        )
+        return stage(readings, "readings")
+
     def _apply(self, outcome: DataFrame) -> None:
         self._kept.delete(outcome.where("change_kind = 'removed'"), ["line_id"])
         self._kept.append(outcome.where("change_kind = 'added'"))
