@@ -224,6 +224,18 @@ def test_a_merge_joins_the_archive_and_the_table_once(spark, tmp_path, both_layo
         assert sum(name in location for location in scans) == expected, name
 
 
+def test_a_merge_picks_out_its_removals_once(spark, tmp_path):
+    lines = table(spark, "log_lines", raw_line=[log_line(0, 10), log_line(1, 30), log_line(0, 20)])
+    manifest = manifest_of(spark, a="Forklifts")
+    consolidated = ConsolidatedLogs(spark, str(tmp_path))
+    consolidated.merge(lines.where("line_id < 3"), manifest)
+    with recorded_scans(spark) as scans:
+        consolidated.merge(lines.where("line_id = 3"), manifest)
+    assert column(consolidated.read(), "line_id") == [2, 3]
+    # One scan each for the removed, the added and the newly archived lines.
+    assert sum("-merge-" in location for location in scans) == 3
+
+
 def test_only_an_archived_id_makes_a_line_a_repeat(spark, tmp_path):
     consolidated = ConsolidatedLogs(spark, str(tmp_path))
 

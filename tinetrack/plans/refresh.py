Delete displaced lines in one pass over their days

Symptom: refresh_consolidated_logs read and shuffled every day that loses a line twice, and searched the merge's whole outcome for the removals three times.
Evidence: Removing 986 lines read 3.9 million rows and shuffled 131 MB. One anti join only served to find emptied days, and Spark sized the removals by the whole outcome, so it shuffled the table by line_id both times.
Fix: Write the removals to a small table once and run the anti join once. A partition counts as emptied if the overwrite has left its old files in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1495 -> 1266 s, shuffle 5.31 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.84 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6068 -> 4145 s, shuffle 42.14 -> 22.74 GB, spill 0.49 -> 0.00 GB, read 27.96 -> 23.83 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 1575 -> 1245 s, shuffle 5.95 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 4.25 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -128,7 +128,9 @@ class ConsolidatedLogs:
         return stage(readings, "readings")
 
     def _apply(self, outcome: DataFrame) -> None:
-        self._kept.delete(outcome.where("change_kind = 'removed'"), ["line_id"])
+        # In a table of their own, Spark sees when the removals are few enough to broadcast.
+        removed = outcome.where("change_kind = 'removed'").select("line_id", "ts_ms")
+        self._kept.delete(stage(removed, "removed"), ["line_id"])
         self._kept.append(outcome.where("change_kind = 'added'"))
 
 
